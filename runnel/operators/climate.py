@@ -25,13 +25,16 @@ MEASUREMENT = "climate"
 LONG_COMMUNITY = "Fairbanks"
 
 POINT_COLUMNS = SERIES + ["time", "value"]
+# Optional column a caller adds to order rows for resolving repeated point keys.
+ORDER_COL = "_ingest_order"
 
 
 def header_map(df: DataFrame) -> dict[str, str]:
     """Trimmed, lower-cased header -> actual column name (first occurrence wins)."""
     out: dict[str, str] = {}
     for name in df.columns:
-        out.setdefault(name.strip().lower(), name)
+        if name != ORDER_COL:
+            out.setdefault(name.strip().lower(), name)
     return out
 
 
@@ -107,12 +110,13 @@ def _month_cells(df: DataFrame) -> list[tuple[int, str, str]]:
     return cells
 
 
-def unpivot_wide(df: DataFrame, use_decade: bool, order: Column | None = None) -> DataFrame:
+def unpivot_wide(df: DataFrame, use_decade: bool) -> DataFrame:
     """Wide rows to points: one per month cell holding a finite number.
 
-    ``order`` (optional) is carried as ``_order`` with the cell position appended,
-    for resolving repeated point keys by ingest order.
+    An ``ORDER_COL`` column, when present, is carried as ``_order`` with the cell
+    position appended, for resolving repeated point keys by ingest order.
     """
+    order = F.col(ORDER_COL) if ORDER_COL in df.columns else None
     headers = header_map(df)
     cells = _month_cells(df)
     if not cells:
@@ -137,11 +141,12 @@ def unpivot_wide(df: DataFrame, use_decade: bool, order: Column | None = None) -
     return values.where(F.col("value").isNotNull())
 
 
-def unpivot_long(df: DataFrame, order: Column | None = None) -> DataFrame:
+def unpivot_long(df: DataFrame) -> DataFrame:
     """Long rows to points: one per numeric cell of a readable date row."""
+    order = F.col(ORDER_COL) if ORDER_COL in df.columns else None
     headers = header_map(df)
     date_key = next(h for h in DATE_COLUMNS if h in headers)
-    others = [(i, name) for i, name in enumerate(df.columns) if name != headers[date_key]]
+    others = [(i, name) for i, name in enumerate(df.columns) if name not in (headers[date_key], ORDER_COL)]
     if not others:
         return _empty_points(df, order is not None)
     entries = F.array(*[F.struct(F.lit(i).alias("pos"), F.lit(name.strip().lower()).alias("field"),
@@ -164,17 +169,19 @@ def _empty_points(df: DataFrame, ordered: bool) -> DataFrame:
     null = F.lit(None)
     cols = [null.cast("string").alias(c) for c in SERIES] + [null.cast("timestamp").alias("time"),
                                                               null.cast("double").alias("value")]
+    if ordered:
+        cols.append(null.cast("struct<sheet:int,file:string,row:bigint,cell:int>").alias("_order"))
     return df.select(*cols).where(F.lit(False))
 
 
-def sheet_points(df: DataFrame, order: Column | None = None) -> DataFrame:
+def sheet_points(df: DataFrame) -> DataFrame:
     """Points of any supported sheet, by its detected layout."""
     layout = detect_layout(df)
     if layout == "wide":
         # Statistics sheets date rows by daterange alone; bare-month sheets fall back to decade.
         has_stats = any(suffix for _, suffix, _ in _month_cells(df))
-        return unpivot_wide(df, use_decade=not has_stats, order=order)
-    return unpivot_long(df, order=order)
+        return unpivot_wide(df, use_decade=not has_stats)
+    return unpivot_long(df)
 
 
 def undatable_rows(df: DataFrame, sheet: str) -> DataFrame:
@@ -188,7 +195,8 @@ def undatable_rows(df: DataFrame, sheet: str) -> DataFrame:
         headers = header_map(df)
         judged = F.col(f"`{headers[next(h for h in DATE_COLUMNS if h in headers)]}`")
         bad = parse_sheet_date(judged).isNull()
-    return df.select(F.lit(sheet).alias("sheet"), judged.alias("raw_text"), "*").where(bad)
+    row = [F.col(f"`{c}`") for c in df.columns if c != ORDER_COL]
+    return df.select(F.lit(sheet).alias("sheet"), judged.alias("raw_text"), *row).where(bad)
 
 
 def undatable_summary(rows: DataFrame) -> DataFrame:

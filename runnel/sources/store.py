@@ -168,7 +168,8 @@ def append_writes(spark: SparkSession, store_path: str, writes: DataFrame,
     try:
         added = batch.count()
         if added:
-            batch.write.mode("append").partitionBy("month").parquet(store_path)
+            # One writer per month keeps a month's writes in few files.
+            batch.repartition("month").write.mode("append").partitionBy("month").parquet(store_path)
     finally:
         batch.unpersist()
     log.info("store %s: %d writes added", store_path, added)
