@@ -168,8 +168,11 @@ def append_writes(spark: SparkSession, store_path: str, writes: DataFrame,
     try:
         added = batch.count()
         if added:
-            # One writer per month keeps a month's writes in few files.
-            batch.repartition("month").write.mode("append").partitionBy("month").parquet(store_path)
+            # Contiguous (month, write_id) ranges per task: each task writes few month
+            # folders, and a month holding many writes is split over several tasks.
+            n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            (batch.repartitionByRange(n, "month", "write_id")
+             .write.mode("append").partitionBy("month").parquet(store_path))
     finally:
         batch.unpersist()
     log.info("store %s: %d writes added", store_path, added)
