@@ -11,11 +11,7 @@ TABLES = ["web_links", "traffic_counts", "telemetry_messages", "point_writes", "
           "climate_monthly_bare", "climate_daily", "citation_lines", "citation_batch", "patent_nodes"]
 
 
-def _norm(value, digits: int):
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        return float(f"{value:.{digits}g}")
+def _norm(value):
     if isinstance(value, list):
         return tuple(value)
     if isinstance(value, dt.datetime) and value.tzinfo is not None:
@@ -23,9 +19,20 @@ def _norm(value, digits: int):
     return value
 
 
-def rows_of(rows, digits: int = 9):
-    out = [tuple(_norm(v, digits) for v in row) for row in rows]
-    return sorted(out, key=lambda r: tuple((v is None, str(v)) for v in r))
+def _sort_key(row):
+    return tuple((v is None, str(round(v, 4)) if isinstance(v, float) else str(v)) for v in row)
+
+
+def rows_of(rows):
+    return sorted((tuple(_norm(v) for v in row) for row in rows), key=_sort_key)
+
+
+def _same(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    return a == b
 
 
 def duck_rows(sql: str, tables_dir: str):
@@ -36,11 +43,10 @@ def duck_rows(sql: str, tables_dir: str):
     return con.execute(sql).fetchall()
 
 
-def assert_matches_sql(df, sql: str, tables_dir: str, digits: int = 9):
-    got = rows_of(df.collect(), digits)
-    want = rows_of(duck_rows(sql, tables_dir), digits)
+def assert_matches_sql(df, sql: str, tables_dir: str, rel: float = 1e-9):
+    """Same rows, in any order; floats equal within a relative tolerance."""
+    got = rows_of(df.collect())
+    want = rows_of(duck_rows(sql, tables_dir))
     assert len(got) == len(want), (len(got), len(want))
-    if got != want:
-        extra = set(got) - set(want)
-        missing = set(want) - set(got)
-        raise AssertionError(f"only in Spark: {sorted(map(str, extra))[:5]}; only in SQL: {sorted(map(str, missing))[:5]}")
+    bad = [(g, w) for g, w in zip(got, want) if len(g) != len(w) or not all(_same(x, y, rel) for x, y in zip(g, w))]
+    assert not bad, f"{len(bad)} rows differ, e.g. Spark {bad[0][0]} vs SQL {bad[0][1]}"
