@@ -57,22 +57,20 @@ def shortest_paths(adjacency: DataFrame, pairs: DataFrame, max_hops: int = 15) -
     previous = frontier.limit(0)
     found = []
     for hops in range(1, max_hops + 1):
-        if todo.isEmpty():
-            break
         step = _step(frontier, adjacency, keep_path=True)
-        step = (step.join(frontier.select("source", "v"), ["source", "v"], "left_anti")
-                .join(previous.select("source", "v"), ["source", "v"], "left_anti"))
-        step = cut_lineage(step)
-        hit = (step.join(todo, (step["source"] == todo["a"]) & (step["v"] == todo["b"]))
-                   .select("a", "b", F.col("path").alias("linkage_chain"), F.lit(hops).alias("hops")))
-        hit = cut_lineage(hit)
+        step = cut_lineage(step.join(frontier.select("source", "v"), ["source", "v"], "left_anti")
+                           .join(previous.select("source", "v"), ["source", "v"], "left_anti"))
+        if step.isEmpty():
+            break
+        hit = cut_lineage(step.join(todo, (step["source"] == todo["a"]) & (step["v"] == todo["b"]))
+                          .select("a", "b", F.col("path").alias("linkage_chain"), F.lit(hops).alias("hops")))
         found.append(hit)
         todo = cut_lineage(todo.join(hit.select("a", "b"), ["a", "b"], "left_anti"))
-        previous, frontier = frontier, cut_lineage(
-            step.join(todo.select(F.col("a").alias("source")).distinct(), "source", "left_semi"))
-        log.info("hop %d: %d pairs still open", hops, todo.count())
-        if frontier.isEmpty():
+        if todo.isEmpty():
             break
+        open_sources = todo.select(F.col("a").alias("source")).distinct()
+        previous, frontier = frontier, step.join(open_sources, "source", "left_semi")
+        log.info("hop %d done", hops)
     schema = "a bigint, b bigint, linkage_chain array<bigint>, hops int"
     result = spark.createDataFrame([], schema)
     for part in found:

@@ -56,4 +56,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     and a lost executor recomputes one round, not the whole loop.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persist first so the checkpoint write reuses the rows the eager count computed.
+    df = df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
