@@ -150,3 +150,91 @@ WITH picked AS (
 ALIASED_CSV_SCAN_SQL = _PICKED_SQL + """
 SELECT sensor_raw, time_raw, volume_raw, intersection_name, direction, movement, speed_average,
        day_of_week, time_bin FROM picked"""
+
+_WS = r"[ \t\r\n\f\v]"
+
+
+def _strip(c: str) -> str:
+    return f"regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+_NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_EVENTS_SQL = _PICKED_SQL + f"""
+, cells AS (
+  SELECT *, regexp_replace({_strip('time_raw')}, '{_WS}+', ' ', 'g') AS tt, {_strip('volume_raw')} AS vv FROM picked)
+, parsed AS (
+  SELECT *,
+    CASE
+      WHEN regexp_full_match(tt, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}} [AaPp][Mm]')
+        THEN try_strptime(upper(tt), '%m/%d/%Y %I:%M:%S %p')
+      WHEN regexp_full_match(tt, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{1,2}}')
+        THEN try_strptime(tt, '%m/%d/%Y %H:%M')
+      WHEN regexp_full_match(tt, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}T[0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}}')
+        THEN try_strptime(tt, '%Y-%m-%dT%H:%M:%S')
+      WHEN regexp_full_match(tt, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}} [0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}}')
+        THEN try_strptime(tt, '%Y-%m-%d %H:%M:%S')
+      WHEN regexp_full_match(tt, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}T[0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}}[.][0-9]{{1,6}}')
+        THEN try_strptime(split_part(tt, '.', 1), '%Y-%m-%dT%H:%M:%S')
+             + to_microseconds(CAST(rpad(split_part(tt, '.', 2), 6, '0') AS BIGINT))
+    END AS ts,
+    CASE WHEN regexp_full_match(vv, '{_NUMBER}') AND isfinite(TRY_CAST(vv AS DOUBLE))
+         THEN TRY_CAST(trunc(TRY_CAST(vv AS DOUBLE)) AS BIGINT) END AS vol
+  FROM cells)
+, events AS (
+  SELECT coalesce(nullif({_strip('sensor_raw')}, ''), 'unknown') AS sensor_id,
+         strftime(ts, '%Y-%m-%dT%H:%M:%S')
+           || CASE WHEN epoch_us(ts) % 1000000 <> 0 THEN '.' || lpad(CAST(epoch_us(ts) % 1000000 AS VARCHAR), 6, '0') ELSE '' END
+           || '+00:00' AS event_time,
+         epoch_us(ts) // 1000 AS event_ts_ms, vol AS volume,
+         coalesce(intersection_name, '') AS intersection_name, coalesce(direction, '') AS direction,
+         coalesce(movement, '') AS movement, coalesce(speed_average, '') AS speed_average,
+         coalesce(day_of_week, '') AS day_of_week, coalesce(time_bin, '') AS time_bin
+  FROM parsed WHERE ts IS NOT NULL AND vol IS NOT NULL)"""
+NORMALIZE_TELEMETRY_SQL = _EVENTS_SQL + "\nSELECT * FROM events"
+TRAFFIC_TOTALS_FROM_COUNTS_SQL = _EVENTS_SQL + """
+SELECT sensor_id, event_ts_ms - event_ts_ms % 600000 AS window_start_ms,
+       event_ts_ms - event_ts_ms % 600000 + 600000 AS window_end_ms, CAST(sum(volume) AS BIGINT) AS vehicle_total
+FROM events GROUP BY ALL"""
+TRAFFIC_REJECT_REPORT_SQL = _EVENTS_SQL.replace(", events AS (", ", unused AS (") + """
+SELECT record_id, sensor_raw, time_raw, volume_raw, CASE WHEN ts IS NULL THEN 'bad_time' ELSE 'bad_volume' END AS reason
+FROM parsed WHERE ts IS NULL OR vol IS NULL"""
+
+
+def _member_long(path: str) -> str:
+    t = f"json_type(value, '{path}')"
+    return f"""CASE
+      WHEN {t} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(value, '{path}') AS BIGINT)
+      WHEN {t} = 'DOUBLE' THEN TRY_CAST(trunc(CAST(json_extract_string(value, '{path}') AS DOUBLE)) AS BIGINT)
+      WHEN {t} = 'VARCHAR' AND regexp_full_match(json_extract_string(value, '{path}'), '{_WS}*[+-]?[0-9]+{_WS}*')
+        THEN TRY_CAST({_strip(f"json_extract_string(value, '{path}')")} AS BIGINT)
+    END"""
+
+
+_DECODED_SQL = f"""
+WITH valid AS (
+  SELECT partition, "offset", value FROM telemetry_messages WHERE coalesce(json_valid(value), false))
+, objects AS (SELECT * FROM valid WHERE json_type(value) = 'OBJECT')
+, typed AS (
+  SELECT *,
+    coalesce(json_type(value, '$.sensor_id') <> 'NULL', false) AS has_sensor,
+    coalesce(json_type(value, '$.volume') <> 'NULL', false) AS has_volume,
+    coalesce(json_type(value, '$.event_ts_ms') <> 'NULL', false) AS has_ts
+  FROM objects)
+, decoded AS (
+  SELECT *,
+    CASE WHEN has_sensor THEN json_extract_string(value, '$.sensor_id') ELSE 'unknown' END AS sensor_id,
+    CASE WHEN has_volume THEN {_member_long('$.volume')} ELSE 0 END AS volume,
+    CASE WHEN has_ts THEN {_member_long('$.event_ts_ms')} END AS event_ts_ms
+  FROM typed)
+, good AS (SELECT * FROM decoded WHERE has_ts AND volume IS NOT NULL AND event_ts_ms IS NOT NULL)"""
+DECODE_TELEMETRY_SQL = _DECODED_SQL + """
+SELECT partition, "offset", sensor_id, volume, event_ts_ms FROM good"""
+MESSAGE_REJECT_REPORT_SQL = _DECODED_SQL + """
+SELECT m.partition, m."offset", m.key, m.value,
+       CASE WHEN d.partition IS NULL THEN 'not_object' WHEN NOT d.has_ts THEN 'no_event_time' ELSE 'bad_value' END AS reason
+FROM telemetry_messages m LEFT JOIN decoded d ON m.partition = d.partition AND m."offset" = d."offset"
+WHERE d.partition IS NULL OR NOT (d.has_ts AND d.volume IS NOT NULL AND d.event_ts_ms IS NOT NULL)"""
+STREAM_WINDOW_TOTALS_SQL = _DECODED_SQL + """
+SELECT sensor_id, event_ts_ms - event_ts_ms % 600000 AS window_start_ms,
+       event_ts_ms - event_ts_ms % 600000 + 600000 AS window_end_ms, CAST(sum(volume) AS BIGINT) AS vehicle_total
+FROM good GROUP BY ALL"""

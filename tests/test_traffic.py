@@ -156,5 +156,10 @@ def test_quantiles_within_rank_bounds(spark, sf01):
             assert ranks and min(abs(i - exact_rank) for i in ranks) <= slack
 
 
-def test_aliased_scan_matches_sql(spark, sf01):
-    assert_matches_sql(plans.aliased_csv_scan(spark, sf01), plans.ALIASED_CSV_SCAN_SQL, sf01)
+@pytest.mark.parametrize("name", ["aliased_csv_scan", "normalize_telemetry", "traffic_totals_from_counts",
+                                  "traffic_reject_report", "decode_telemetry", "message_reject_report",
+                                  "stream_window_totals"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_traffic_queries_match_sql(spark, data_root, name, scale):
+    tables = os.path.join(data_root, scale)
+    assert_matches_sql(getattr(plans, name)(spark, tables), getattr(plans, name.upper() + "_SQL"), tables)
