@@ -376,3 +376,79 @@ SELECT * FROM (
   SELECT {_S}, CAST(NULL AS VARCHAR) AS rollup, time, value FROM backfill
   UNION ALL SELECT {_S}, rollup, time, value FROM task)
 WHERE time >= TIMESTAMPTZ '2024-07-01 00:00:00+00' - INTERVAL 30 DAY"""
+
+# Sheets. White space is trimmed with the same character set as the Spark rules.
+_WS = r"[ \t\r\n\f\v]"
+
+
+def _strip(c: str) -> str:
+    return f"regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _span_year(c: str) -> str:
+    years = (f"list_transform(list_filter(list_transform(regexp_split_to_array({c}, '[-_]'), lambda x: {_strip('x')}), "
+             f"lambda x: regexp_full_match(x, '[0-9]+')), lambda x: TRY_CAST(x AS BIGINT))")
+    return f"CAST(floor((list_min({years}) + list_max({years})) / 2) AS INTEGER)"
+
+
+def _number(c: str) -> str:
+    t = _strip(c)
+    return (f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+            f"AND isfinite(TRY_CAST({t} AS DOUBLE)) THEN TRY_CAST({t} AS DOUBLE) END")
+
+
+def _tag(c: str, default: str) -> str:
+    return f"CASE WHEN {c} IS NULL OR {c} = '' THEN '{default}' ELSE {c} END"
+
+
+_STEM = f"coalesce(nullif(replace(lower({_strip('type')}), ' ', '_'), ''), 'value')"
+_LABELS = (f"'climate' AS measurement, {_tag('community', 'Fairbanks')} AS community, "
+           f"{_tag('scenario', 'historical')} AS scenario, {_tag('resolution', 'n/a')} AS resolution, "
+           f"{_tag('daterange', 'n/a')} AS daterange")
+_BARE_SPAN = "CASE WHEN daterange IS NULL OR daterange = '' THEN decade ELSE daterange END"
+_MONTHS = climate.MONTHS
+
+DATE_ROWS_BY_SPAN_SQL = f"""
+SELECT * FROM (SELECT *, {_span_year(_BARE_SPAN)} AS year FROM climate_monthly_bare) WHERE year IS NOT NULL"""
+LABEL_SERIES_SQL = f"SELECT id, {_LABELS}, {_STEM} AS field_stem FROM climate_monthly_stats"
+_STATS_CELLS = ", ".join(f"{{'m': {i + 1}, 's': '_{s}', 'v': \"{m}{s.title()}\"}}"
+                         for i, m in enumerate(_MONTHS) for s in climate.STATISTICS)
+UNPIVOT_MONTHLY_STATS_SQL = f"""
+WITH rows AS (SELECT *, {_span_year('daterange')} AS year FROM climate_monthly_stats)
+, cells AS (SELECT {_LABELS}, {_STEM} AS stem, year, unnest([{_STATS_CELLS}]) AS c FROM rows WHERE year IS NOT NULL)
+SELECT measurement, community, scenario, resolution, daterange, stem || c.s AS field,
+       CAST(make_timestamp(year, c.m, 1, 0, 0, 0) AS TIMESTAMPTZ) AS time, {_number('c.v')} AS value
+FROM cells WHERE {_number('c.v')} IS NOT NULL"""
+_BARE_CELLS = ", ".join(f"{{'m': {i + 1}, 'v': \"{m}\"}}" for i, m in enumerate(_MONTHS))
+UNPIVOT_MONTHLY_VALUES_SQL = f"""
+WITH rows AS (SELECT *, {_span_year(_BARE_SPAN)} AS year FROM climate_monthly_bare)
+, cells AS (SELECT {_LABELS}, {_STEM} AS field, year, unnest([{_BARE_CELLS}]) AS c FROM rows WHERE year IS NOT NULL)
+SELECT measurement, community, scenario, resolution, daterange, field,
+       CAST(make_timestamp(year, c.m, 1, 0, 0, 0) AS TIMESTAMPTZ) AS time, {_number('c.v')} AS value
+FROM cells WHERE {_number('c.v')} IS NOT NULL"""
+_D = _strip('date')
+_SHEET_DATE = f"""CASE
+  WHEN regexp_full_match({_D}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') THEN try_strptime({_D}, '%Y-%m-%d')
+  WHEN regexp_full_match({_D}, '[0-9]{{4}}-[0-9]{{1,2}}') THEN try_strptime({_D}, '%Y-%m')
+  WHEN regexp_full_match({_D}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN try_strptime({_D}, '%m/%d/%Y')
+  WHEN regexp_full_match({_D}, '[0-9]{{4}}') THEN try_strptime({_D}, '%Y')
+END"""
+UNPIVOT_DATED_ROWS_SQL = f"""
+WITH rows AS (SELECT *, {_SHEET_DATE} AS t FROM climate_daily)
+, cells AS (
+  SELECT t, unnest([{{'f': 'temperature', 'v': temperature}}, {{'f': 'precipitation', 'v': precipitation}},
+                    {{'f': 'snow_depth', 'v': snow_depth}}, {{'f': 'wind_speed', 'v': wind_speed}},
+                    {{'f': 'remarks', 'v': remarks}}]) AS c
+  FROM rows WHERE t IS NOT NULL)
+SELECT 'climate' AS measurement, 'Fairbanks' AS community, CAST(NULL AS VARCHAR) AS scenario,
+       CAST(NULL AS VARCHAR) AS resolution, CAST(NULL AS VARCHAR) AS daterange, c.f AS field,
+       CAST(t AS TIMESTAMPTZ) AS time, {_number('c.v')} AS value
+FROM cells WHERE {_number('c.v')} IS NOT NULL"""
+CLIMATE_UNDATABLE_ROWS_SQL = f"""
+SELECT 'climate_monthly_stats' AS sheet, daterange AS raw_text, count(*) AS dropped_rows
+FROM climate_monthly_stats WHERE {_span_year('daterange')} IS NULL GROUP BY daterange
+UNION ALL
+SELECT 'climate_monthly_bare', {_BARE_SPAN}, count(*) FROM climate_monthly_bare
+WHERE {_span_year(_BARE_SPAN)} IS NULL GROUP BY {_BARE_SPAN}
+UNION ALL
+SELECT 'climate_daily', date, count(*) FROM climate_daily WHERE ({_SHEET_DATE}) IS NULL GROUP BY date"""

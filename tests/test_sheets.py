@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from runnel.plans import climate
 from runnel.session import shared_dir
 from runnel.sources.csv_files import read_commented_csv
 
+from helpers import assert_matches_sql
+
 
 def test_layout_detection(spark):
     assert sheets.detect_layout(spark.createDataFrame([("1",)], "` JanMean ` string")) == "wide"
@@ -79,3 +82,11 @@ def test_commented_csv(spark, tmp_path):
     (tmp_path / "a.csv").write_text(text, encoding="utf-8")
     rows = [tuple(r) for r in read_commented_csv(spark, str(tmp_path / "a.csv")).collect()]
     assert rows == [("1", ""), ("", " 2 ")]
+
+
+@pytest.mark.parametrize("name", ["date_rows_by_span", "label_series", "unpivot_monthly_stats",
+                                  "unpivot_monthly_values", "unpivot_dated_rows", "climate_undatable_rows"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_sheet_queries_match_sql(spark, data_root, name, scale):
+    tables = os.path.join(data_root, scale)
+    assert_matches_sql(getattr(climate, name)(spark, tables), getattr(climate, name.upper() + "_SQL"), tables)
