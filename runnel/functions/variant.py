@@ -25,15 +25,15 @@ def json_member_kind(obj: Column, name: str) -> Column:
             .otherwise(F.lower(kind)))
 
 
-def json_member_long(obj: Column, name: str) -> Column:
+def json_member_long(obj: Column, name: str, kind: Column | None = None) -> Column:
     """A member converted to a 64-bit integer, NULL when it cannot be.
 
     Numbers are truncated toward zero (7.9 -> 7); strings must hold an optionally
     signed integer ('7' -> 7); booleans, objects, arrays and values beyond 64 bits
     give NULL. Missing and null members give NULL too; callers tell them apart with
-    ``json_member_kind``.
+    ``json_member_kind``, whose result may be passed as ``kind`` when already computed.
     """
     member = _member(obj, name)
-    kind = json_member_kind(obj, name)
+    kind = json_member_kind(obj, name) if kind is None else kind
     return (F.when(kind == "number", F.try_variant_get(member, "$", "bigint"))
             .when(kind == "string", int64_text(F.try_variant_get(member, "$", "string"))))

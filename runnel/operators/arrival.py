@@ -29,12 +29,16 @@ ARRIVAL_ORDER = ("timestamp", "partition", "offset")
 _NONE = np.iinfo(np.int64).min
 
 
-def arrival_watermarks(events: DataFrame, delay_ms: int = LATENESS_MS, order=ARRIVAL_ORDER,
-                       partitions: int | None = None) -> DataFrame:
-    """Add ``watermark_ms`` (NULL for the first arrival) to events with ``event_ts_ms``."""
+def _watermark_pass(events: DataFrame, delay_ms: int, order, partitions: int | None) -> tuple[DataFrame, int | None]:
+    """Events with ``watermark_ms``, and the largest event time of all events."""
     spark = events.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = cut_lineage(events.repartitionByRange(n, *order).sortWithinPartitions(*order))
+    # Decoding is paid once: the range sampler and the shuffle both read this cache.
+    cached = events.persist()
+    try:
+        ranged = cut_lineage(cached.repartitionByRange(n, *order).sortWithinPartitions(*order))
+    finally:
+        cached.unpersist()
     maxima = dict(ranged.groupBy(F.spark_partition_id().alias("pid"))
                   .agg(F.max("event_ts_ms").alias("m")).collect())
     count = ranged.rdd.getNumPartitions()
@@ -58,7 +62,19 @@ def arrival_watermarks(events: DataFrame, delay_ms: int = LATENESS_MS, order=ARR
             pdf["watermark_ms"] = wm
             yield pdf
 
-    return ranged.mapInPandas(continue_max, schema)
+    return ranged.mapInPandas(continue_max, schema), (None if running == _NONE else running)
+
+
+def arrival_watermarks(events: DataFrame, delay_ms: int = LATENESS_MS, order=ARRIVAL_ORDER,
+                       partitions: int | None = None) -> DataFrame:
+    """Add ``watermark_ms`` (NULL for the first arrival) to events with ``event_ts_ms``."""
+    return _watermark_pass(events, delay_ms, order, partitions)[0]
+
+
+def _with_lateness(marked: DataFrame, size_ms: int) -> DataFrame:
+    start = window_start_ms(F.col("event_ts_ms"), size_ms)
+    late = F.coalesce((start + size_ms) <= F.col("watermark_ms"), F.lit(False))
+    return marked.select("*", start.alias("window_start_ms"), late.alias("late"))
 
 
 def classify_lateness(events: DataFrame, delay_ms: int = LATENESS_MS, size_ms: int = WINDOW_MS) -> DataFrame:
@@ -67,10 +83,7 @@ def classify_lateness(events: DataFrame, delay_ms: int = LATENESS_MS, size_ms: i
     An event is late when its window's end is at or below its watermark on arrival;
     an event far behind still counts while its window is open.
     """
-    marked = arrival_watermarks(events, delay_ms)
-    start = window_start_ms(F.col("event_ts_ms"), size_ms)
-    late = F.coalesce((start + size_ms) <= F.col("watermark_ms"), F.lit(False))
-    return marked.select("*", start.alias("window_start_ms"), late.alias("late"))
+    return _with_lateness(arrival_watermarks(events, delay_ms), size_ms)
 
 
 def final_window_totals(events: DataFrame, delay_ms: int = LATENESS_MS, size_ms: int = WINDOW_MS) -> DataFrame:
@@ -79,12 +92,11 @@ def final_window_totals(events: DataFrame, delay_ms: int = LATENESS_MS, size_ms:
     A window is closed at the end of the stream when its end plus the delay is at
     or below the largest event time seen.
     """
-    marked = classify_lateness(events, delay_ms, size_ms)
-    horizon = events.agg(F.max("event_ts_ms").alias("horizon"))
-    totals = (marked.where(~F.col("late"))
+    marked, horizon = _watermark_pass(events, delay_ms, ARRIVAL_ORDER, None)
+    totals = (_with_lateness(marked, size_ms).where(~F.col("late"))
               .groupBy("sensor_id", "window_start_ms")
               .agg(F.sum("volume").cast("bigint").alias("vehicle_total")))
-    return (totals.crossJoin(F.broadcast(horizon))
-            .where(F.col("window_start_ms") + size_ms + delay_ms <= F.col("horizon"))
+    closed = F.lit(False) if horizon is None else (F.col("window_start_ms") + size_ms + delay_ms <= F.lit(horizon))
+    return (totals.where(closed)
             .select("sensor_id", "window_start_ms", (F.col("window_start_ms") + size_ms).alias("window_end_ms"),
                     "vehicle_total"))

@@ -26,6 +26,17 @@ def undirected(edges: DataFrame, left: str = "citing", right: str = "cited") ->
     return forward.unionByName(backward).where(F.col("src") != F.col("dst")).distinct()
 
 
+def materialize_adjacency(adjacency: DataFrame) -> DataFrame:
+    """Checkpoint the adjacency once, hash-partitioned by ``src``.
+
+    Every round joins the frontier with it on ``src``; with the partitioning kept by
+    the checkpoint only the (smaller) frontier is shuffled per round, and the edge
+    list is parsed and de-duplicated once, not once per round.
+    """
+    n = int(adjacency.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cut_lineage(adjacency.select("src", "dst").repartition(n, "src"))
+
+
 def _step(frontier: DataFrame, adjacency: DataFrame, keep_path: bool) -> DataFrame:
     """Neighbours of a frontier ``(source, v[, path])``, one row per (source, neighbour)."""
     hop = frontier.join(adjacency, frontier["v"] == adjacency["src"])
@@ -46,6 +57,7 @@ def shortest_paths(adjacency: DataFrame, pairs: DataFrame, max_hops: int = 15) -
     leave the frontier.
     """
     spark = adjacency.sparkSession
+    adjacency = materialize_adjacency(adjacency)
     vertices = adjacency.select(F.col("src").alias("v")).distinct()
     todo = (pairs.select(F.col("a").cast("bigint").alias("a"), F.col("b").cast("bigint").alias("b"))
             .where(F.col("a") != F.col("b")).distinct()
@@ -91,6 +103,7 @@ def shortest_path(adjacency: DataFrame, a: int, b: int, max_hops: int = 15) -> D
 def hop_distances(adjacency: DataFrame, source: int, max_hops: int = 15) -> DataFrame:
     """``(patent, hops)`` for every vertex within ``max_hops`` of ``source``, itself at 0."""
     spark = adjacency.sparkSession
+    adjacency = materialize_adjacency(adjacency)
     start = (adjacency.where(F.col("src") == F.lit(int(source)))
              .select(F.col("src").alias("source"), F.col("src").alias("v")).distinct())
     frontier = cut_lineage(start)
@@ -118,6 +131,7 @@ def connected_components(adjacency: DataFrame, vertices: DataFrame, max_rounds:
     Labels only decrease and stay inside the component, so the loop ends when a
     round changes nothing (about log of the diameter rounds with jumping).
     """
+    adjacency = materialize_adjacency(adjacency)
     labels = cut_lineage(vertices.select(F.col("patent").alias("v"), F.col("patent").alias("label")))
     for rnd in range(max_rounds):
         spread = (adjacency.join(labels.withColumnRenamed("v", "dst"), "dst")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runnel.operators.common import evaluate_once
 from runnel.functions import (
     epoch_millis,
     iso_utc_text,
@@ -72,8 +73,8 @@ def present_extras(df: DataFrame) -> list[str]:
 
 
 def _cleaned(picked: DataFrame) -> DataFrame:
-    return picked.select("*", parse_reading_time(F.col("time_raw")).alias("_ts"),
-                         truncated_long(F.col("volume_raw")).alias("_volume"))
+    return evaluate_once(picked.select("*", parse_reading_time(F.col("time_raw")).alias("_ts"),
+                                       truncated_long(F.col("volume_raw")).alias("_volume")))
 
 
 def normalize(picked: DataFrame) -> DataFrame:
@@ -105,20 +106,30 @@ def to_messages(events: DataFrame, extras: list[str]) -> DataFrame:
 
 
 def _decoded(messages: DataFrame) -> DataFrame:
-    obj = F.try_parse_json(F.col("value"))
-    is_object = F.coalesce(F.schema_of_variant(obj).startswith("OBJECT"), F.lit(False))
-    ts_kind = json_member_kind(obj, "event_ts_ms")
-    vol_kind = json_member_kind(obj, "volume")
-    sensor_kind = json_member_kind(obj, "sensor_id")
-    sensor = F.when(sensor_kind.isin("missing", "null"), F.lit("unknown")).otherwise(
+    """Messages with ``_sensor, _volume, _ts`` and ``_reason`` (NULL when decodable).
+
+    Stacked projections: the JSON text is parsed once per message and each member's
+    type is read once, rather than once per expression that uses them.
+    """
+    parsed = messages.select("*", F.try_parse_json(F.col("value")).alias("_obj"))
+    obj = F.col("_obj")
+    kinds = parsed.select(
+        "*",
+        F.coalesce(F.schema_of_variant(obj).startswith("OBJECT"), F.lit(False)).alias("_is_object"),
+        json_member_kind(obj, "event_ts_ms").alias("_ts_kind"),
+        json_member_kind(obj, "volume").alias("_vol_kind"),
+        json_member_kind(obj, "sensor_id").alias("_sensor_kind"))
+    sensor = F.when(F.col("_sensor_kind").isin("missing", "null"), F.lit("unknown")).otherwise(
         F.try_variant_get(F.call_function("variant_get", obj, F.lit("$.sensor_id")), "$", "string"))
-    volume = F.when(vol_kind.isin("missing", "null"), F.lit(0).cast("bigint")).otherwise(json_member_long(obj, "volume"))
-    event_ts = json_member_long(obj, "event_ts_ms")
-    reason = (F.when(~is_object, F.lit("not_object"))
-              .when(ts_kind.isin("missing", "null"), F.lit("no_event_time"))
-              .when(volume.isNull() | event_ts.isNull(), F.lit("bad_value")))
-    return messages.select("*", sensor.alias("_sensor"), volume.alias("_volume"), event_ts.alias("_ts"),
-                           reason.alias("_reason"))
+    volume = F.when(F.col("_vol_kind").isin("missing", "null"), F.lit(0).cast("bigint")).otherwise(
+        json_member_long(obj, "volume", F.col("_vol_kind")))
+    values = kinds.select("*", sensor.alias("_sensor"), volume.alias("_volume"),
+                          json_member_long(obj, "event_ts_ms", F.col("_ts_kind")).alias("_ts"))
+    reason = (F.when(~F.col("_is_object"), F.lit("not_object"))
+              .when(F.col("_ts_kind").isin("missing", "null"), F.lit("no_event_time"))
+              .when(F.col("_volume").isNull() | F.col("_ts").isNull(), F.lit("bad_value")))
+    out = [c for c in messages.columns] + ["_sensor", "_volume", "_ts"]
+    return evaluate_once(values.select(*[F.col(f"`{c}`") for c in out], reason.alias("_reason")))
 
 
 def decode_messages(messages: DataFrame, strict: bool = False) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runnel.functions import int64_text, split_ws, strip_ws
+from runnel.operators.common import evaluate_once
 
 
 def parse_edge_lines(lines: DataFrame, line_col: str = "line", id_col: str = "line_no") -> DataFrame:
@@ -16,12 +17,13 @@ def parse_edge_lines(lines: DataFrame, line_col: str = "line", id_col: str = "li
     first two pieces must be signed 64-bit integers; later pieces are ignored.
     Repeated edges and self-loops are kept.
     """
-    pieces = split_ws(F.col(line_col))
+    # At most three pieces: the ids and an untouched rest (a long anchor text stays whole).
+    pieces = F.split(F.col(line_col), "[ \t\r\n\f\x0B]+", 3)
     src = int64_text(F.get(pieces, 0), trim=False)
     dst = int64_text(F.get(pieces, 1), trim=False)
-    return (lines.where(~F.col(line_col).startswith("#"))
-            .select(F.col(id_col).alias("line_no"), src.alias("src"), dst.alias("dst"))
-            .where(F.col("src").isNotNull() & F.col("dst").isNotNull()))
+    parsed = evaluate_once(lines.where(~F.col(line_col).startswith("#"))
+                           .select(F.col(id_col).alias("line_no"), src.alias("src"), dst.alias("dst")))
+    return parsed.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
 
 
 def parse_edge_lines_strict(lines: DataFrame, line_col: str = "line", id_col: str = "line_no") -> DataFrame:
@@ -31,17 +33,17 @@ def parse_edge_lines_strict(lines: DataFrame, line_col: str = "line", id_col: st
     lines of exactly two white-space-separated pieces, as unchecked strings.
     """
     text = F.col(line_col)
-    pieces = split_ws(strip_ws(text))
-    return (lines.where(~text.startswith("#") & (strip_ws(text) != ""))
-            .select(F.col(id_col).alias("line_no"), pieces.alias("p"))
-            .where(F.size("p") == 2)
+    trimmed = evaluate_once(lines.where(~text.startswith("#"))
+                            .select(F.col(id_col).alias("line_no"), strip_ws(text).alias("t")))
+    pieces = evaluate_once(trimmed.where(F.col("t") != "").select("line_no", split_ws(F.col("t")).alias("p")))
+    return (pieces.where(F.size("p") == 2)
             .select("line_no", F.col("p")[0].alias("citing"), F.col("p")[1].alias("cited")))
 
 
 def integer_pairs(pairs: DataFrame, left: str = "citing", right: str = "cited") -> DataFrame:
     """Keep rows whose two cells are signed 64-bit integers (trimmed), as bigint columns."""
     a, b = int64_text(F.col(left)), int64_text(F.col(right))
-    return (pairs.select(a.alias(left), b.alias(right))
+    return (evaluate_once(pairs.select(a.alias(left), b.alias(right)))
             .where(F.col(left).isNotNull() & F.col(right).isNotNull()))
 
 
