@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runnel.functions import finite_number, lower_trimmed, parse_sheet_date, span_year, strip_ws
+from runnel.operators.common import evaluate_once
 from runnel.sources.store import SERIES
 
 # Month column stems in calendar order.
@@ -67,7 +68,7 @@ def wide_span(df: DataFrame, use_decade: bool = True) -> Column:
 
 def date_rows_by_span(df: DataFrame, use_decade: bool = True) -> DataFrame:
     """All columns plus ``year``, the span's midpoint year; rows without one are dropped."""
-    return df.withColumn("year", span_year(wide_span(df, use_decade))).where(F.col("year").isNotNull())
+    return evaluate_once(df.withColumn("year", span_year(wide_span(df, use_decade)))).where(F.col("year").isNotNull())
 
 
 def field_stem(type_cell: Column) -> Column:
@@ -121,7 +122,8 @@ def unpivot_wide(df: DataFrame, use_decade: bool) -> DataFrame:
     cells = _month_cells(df)
     if not cells:
         return _empty_points(df, order is not None)
-    dated = df.select("*", span_year(wide_span(df, use_decade)).alias("_year")).where(F.col("_year").isNotNull())
+    dated = evaluate_once(df.select("*", span_year(wide_span(df, use_decade)).alias("_year"))).where(
+        F.col("_year").isNotNull())
     stem = field_stem(_cell(headers, "type"))
     entries = F.array(*[F.struct(F.lit(i).alias("pos"), F.lit(n).alias("month"), F.lit(suffix).alias("suffix"),
                                  F.col(f"`{col}`").alias("cell"))
@@ -137,8 +139,8 @@ def unpivot_wide(df: DataFrame, use_decade: bool) -> DataFrame:
     ]
     if order is not None:
         cols.append(F.struct(F.col("_order.*"), F.col("c.pos").alias("cell")).alias("_order"))
-    values = base.select(*cols).where(F.col("time").isNotNull())
-    return values.where(F.col("value").isNotNull())
+    values = evaluate_once(base.select(*cols))
+    return values.where(F.col("time").isNotNull() & F.col("value").isNotNull())
 
 
 def unpivot_long(df: DataFrame) -> DataFrame:
@@ -151,7 +153,7 @@ def unpivot_long(df: DataFrame) -> DataFrame:
         return _empty_points(df, order is not None)
     entries = F.array(*[F.struct(F.lit(i).alias("pos"), F.lit(name.strip().lower()).alias("field"),
                                  F.col(f"`{name}`").alias("cell")) for i, name in others])
-    dated = df.select("*", parse_sheet_date(F.col(f"`{headers[date_key]}`")).alias("_time")).where(
+    dated = evaluate_once(df.select("*", parse_sheet_date(F.col(f"`{headers[date_key]}`")).alias("_time"))).where(
         F.col("_time").isNotNull())
     base = dated.select("_time", *([order.alias("_order")] if order is not None else []),
                         F.explode(entries).alias("c"))
@@ -162,7 +164,7 @@ def unpivot_long(df: DataFrame) -> DataFrame:
             finite_number(F.col("c.cell")).alias("value")]
     if order is not None:
         cols.append(F.struct(F.col("_order.*"), F.col("c.pos").alias("cell")).alias("_order"))
-    return base.select(*cols).where(F.col("value").isNotNull())
+    return evaluate_once(base.select(*cols)).where(F.col("value").isNotNull())
 
 
 def _empty_points(df: DataFrame, ordered: bool) -> DataFrame:

@@ -242,13 +242,17 @@ def climate_undatable_rows(spark: SparkSession, tables_dir: str, quarantine_path
     return climate.undatable_summary(spark.read.parquet(quarantine_path))
 
 
-def sheet_ingest_points(spark: SparkSession, tables_dir: str, sheets=SHEETS) -> DataFrame:
-    """Points of all sheets, one per point key, the last in ingest order winning."""
+def _ordered_sheet_points(spark: SparkSession, tables_dir: str, sheets) -> DataFrame:
     points = None
     for sheet_no, name in enumerate(sheets):
         sheet = climate.sheet_points(read_sheet(spark, tables_dir, name, sheet_no))
         points = sheet if points is None else points.unionByName(sheet)
-    return climate.last_by_order(points)
+    return points
+
+
+def sheet_ingest_points(spark: SparkSession, tables_dir: str, sheets=SHEETS) -> DataFrame:
+    """Points of all sheets, one per point key, the last in ingest order winning."""
+    return climate.last_by_order(_ordered_sheet_points(spark, tables_dir, sheets))
 
 
 def climate_sheet_ingest(spark: SparkSession, tables_dir: str, store_path: str | None = None,
@@ -260,11 +264,15 @@ def climate_sheet_ingest(spark: SparkSession, tables_dir: str, store_path: str |
     the same sheets adds nothing. Logs the points each sheet contributes.
     """
     store_path = store_path or shared_dir(spark, "climate_store")
-    for sheet_no, name in enumerate(SHEETS):
-        count = climate.sheet_points(read_sheet(spark, tables_dir, name)).count()
-        log.info("sheet %s: %d points", name, count)
-    points = sheet_ingest_points(spark, tables_dir)
-    store.append_writes(spark, store_path, store.generated_writes(points, POINT_KEY, loaded_at))
+    points = _ordered_sheet_points(spark, tables_dir, SHEETS).persist()
+    try:
+        per_sheet = dict(points.groupBy(F.col("_order.sheet").alias("sheet")).count().collect())
+        for sheet_no, name in enumerate(SHEETS):
+            log.info("sheet %s: %d points", name, per_sheet.get(sheet_no, 0))
+        resolved = climate.last_by_order(points)
+        store.append_writes(spark, store_path, store.generated_writes(resolved, POINT_KEY, loaded_at))
+    finally:
+        points.unpersist()
     return store.read_store(spark, store_path).select(*POINT_COLUMNS)
 
 
