@@ -161,26 +161,40 @@ def hourly_run(writes: DataFrame, now, measurement: str = "climate") -> DataFram
     return means.select(*SERIES, F.lit("hourly_mean").alias("rollup"), "time", "value")
 
 
-def all_hourly_runs(writes: DataFrame, measurement: str = "climate") -> DataFrame:
-    """Every run of the hourly task over a write log, computed at once.
+def last_run_hour(writes: DataFrame) -> DataFrame:
+    """One row ``last_run``: the first whole hour at or after the latest write."""
+    last = writes.agg(F.max("written_at").alias("last"))
+    return last.select(
+        F.when(F.date_trunc("hour", "last") == F.col("last"), F.col("last"))
+        .otherwise(F.date_trunc("hour", "last") + F.expr("INTERVAL 1 HOUR")).alias("last_run"))
+
+
+def hourly_runs(writes: DataFrame, after=None, upto=None, measurement: str = "climate") -> DataFrame:
+    """The rows of the hourly task runs at whole hours h with after < h <= upto.
 
-    The run at whole hour h sees writes made before h and averages points with
-    time in [h - 1h, h). A point belongs to exactly one run, h = its hour's end, so
-    each write is kept when ``written_at < h`` and resolved per key among the kept
-    writes. Runs happen up to the first whole hour at or after the last write.
+    The run at h sees writes made before h and averages points with time in
+    [h - 1h, h). A point belongs to exactly one run, h = its hour's end, so each
+    write is kept when ``written_at < h`` and resolved per key among the kept
+    writes. ``upto`` is a timestamp, or a one-row DataFrame ``last_run``.
     """
     hour_end = (F.date_trunc("hour", "time") + F.expr("INTERVAL 1 HOUR")).alias("h")
-    last_run = writes.agg(F.max("written_at").alias("last"))
-    last_run = last_run.select(
-        F.when(F.date_trunc("hour", "last") == F.col("last"), F.col("last"))
-        .otherwise(F.date_trunc("hour", "last") + F.expr("INTERVAL 1 HOUR")).alias("last_run"))
     kept = (writes.where(F.col("measurement") == measurement)
             .select("*", hour_end)
-            .where(F.col("written_at") < F.col("h"))
-            .crossJoin(F.broadcast(last_run))
-            .where(F.col("h") <= F.col("last_run"))
-            .drop("last_run"))
+            .where(F.col("written_at") < F.col("h")))
+    if after is not None:
+        lo = resolve_bound(after)
+        kept = kept.where(F.col("time") >= ts_literal(lo))
+    if isinstance(upto, DataFrame):
+        kept = kept.crossJoin(F.broadcast(upto)).where(F.col("h") <= F.col("last_run")).drop("last_run")
+    elif upto is not None:
+        kept = kept.where(F.col("time") < ts_literal(resolve_bound(upto)))
     points = latest_points(kept.drop("h"))
     hour = F.date_trunc("hour", "time") + F.expr("INTERVAL 1 HOUR")
     return (points.groupBy(*SERIES, hour.alias("time")).agg(F.avg("value").alias("value"))
             .select(*SERIES, F.lit("hourly_mean").alias("rollup"), "time", "value"))
+
+
+def all_hourly_runs(writes: DataFrame, measurement: str = "climate") -> DataFrame:
+    """Every run of the hourly task over a write log, computed at once: runs happen
+    up to the first whole hour at or after the last write."""
+    return hourly_runs(writes, upto=last_run_hour(writes), measurement=measurement)

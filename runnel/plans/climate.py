@@ -18,7 +18,8 @@ from runnel.operators import climate, timeseries as ts
 from runnel.session import configure, shared_dir
 from runnel.sources import store
 from runnel.sources.store import POINT_KEY, ROLLUP_KEY, SERIES
-from runnel.sources.tables import read_table
+from runnel.sources.tables import read_table, stream_table
+from runnel.streaming import downsample
 
 log = logging.getLogger("runnel.climate")
 
@@ -170,11 +171,19 @@ def downsample_task_run(spark: SparkSession, tables_dir: str, now="2024-06-01T12
     return rows
 
 
-def climate_downsample_task(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_task_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every row of every hourly task run over the whole write log (batch form)."""
     return ts.all_hourly_runs(point_writes(spark, tables_dir))
 
 
+def climate_downsample_task(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The hourly task as a stream over the write log: consumes it until caught up,
+    runs the final hour, and returns the downsampled store's rows."""
+    configure(spark)
+    out_dir = out_dir or shared_dir(spark, "downsample_task")
+    return downsample.run_until_caught_up(stream_table(spark, tables_dir, "point_writes"), out_dir)
+
+
 def downsampled_store_state(spark: SparkSession, tables_dir: str, now="2024-07-01T00:00:00Z",
                             retention=RETENTION) -> DataFrame:
     """The downsampled store after the backfill and all task runs, under its retention.
@@ -185,7 +194,7 @@ def downsampled_store_state(spark: SparkSession, tables_dir: str, now="2024-07-0
     kept_path = shared_dir(spark, "downsampled_store_retained")
     backfill = backfill_rows(spark, tables_dir).withColumn("rollup", F.lit(None).cast("string"))
     write_rollups(spark, backfill, store_path, BACKFILL_STOP)
-    write_rollups(spark, climate_downsample_task(spark, tables_dir), store_path, now)
+    write_rollups(spark, hourly_task_rows(spark, tables_dir), store_path, now)
     expire_store(spark, store_path, kept_path, now, retention)
     return store.read_store(spark, kept_path, key=ROLLUP_KEY).select(*ROLLUP_KEY, "value")
 
