@@ -73,7 +73,7 @@ def arrival_watermarks(events: DataFrame, delay_ms: int = LATENESS_MS, order=ARR
 
 def _with_lateness(marked: DataFrame, size_ms: int) -> DataFrame:
     start = window_start_ms(F.col("event_ts_ms"), size_ms)
-    late = F.coalesce((start + size_ms) <= F.col("watermark_ms"), F.lit(False))
+    late = F.coalesce(F.try_add(start, F.lit(size_ms)) <= F.col("watermark_ms"), F.lit(False))
     return marked.select("*", start.alias("window_start_ms"), late.alias("late"))
 
 
@@ -96,7 +96,6 @@ def final_window_totals(events: DataFrame, delay_ms: int = LATENESS_MS, size_ms:
     totals = (_with_lateness(marked, size_ms).where(~F.col("late"))
               .groupBy("sensor_id", "window_start_ms")
               .agg(F.sum("volume").cast("bigint").alias("vehicle_total")))
-    closed = F.lit(False) if horizon is None else (F.col("window_start_ms") + size_ms + delay_ms <= F.lit(horizon))
-    return (totals.where(closed)
-            .select("sensor_id", "window_start_ms", (F.col("window_start_ms") + size_ms).alias("window_end_ms"),
-                    "vehicle_total"))
+    end = F.try_add(F.col("window_start_ms"), F.lit(size_ms))
+    closed = F.lit(False) if horizon is None else (F.try_add(end, F.lit(delay_ms)) <= F.lit(horizon))
+    return totals.where(closed).select("sensor_id", "window_start_ms", end.alias("window_end_ms"), "vehicle_total")
