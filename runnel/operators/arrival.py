@@ -95,7 +95,7 @@ def final_window_totals(events: DataFrame, delay_ms: int = LATENESS_MS, size_ms:
     marked, horizon = _watermark_pass(events, delay_ms, ARRIVAL_ORDER, None)
     totals = (_with_lateness(marked, size_ms).where(~F.col("late"))
               .groupBy("sensor_id", "window_start_ms")
-              .agg(F.sum("volume").cast("bigint").alias("vehicle_total")))
+              .agg(F.try_sum("volume").cast("bigint").alias("vehicle_total")))
     end = F.try_add(F.col("window_start_ms"), F.lit(size_ms))
     closed = F.lit(False) if horizon is None else (F.try_add(end, F.lit(delay_ms)) <= F.lit(horizon))
     return totals.where(closed).select("sensor_id", "window_start_ms", end.alias("window_end_ms"), "vehicle_total")

@@ -170,7 +170,7 @@ def window_totals(events: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     """
     start = window_start_ms(F.col("event_ts_ms"), size_ms)
     return (events.groupBy("sensor_id", start.alias("window_start_ms"))
-            .agg(F.sum("volume").cast("bigint").alias("vehicle_total"))
+            .agg(F.try_sum("volume").cast("bigint").alias("vehicle_total"))
             .select("sensor_id", "window_start_ms",
                     F.try_add(F.col("window_start_ms"), F.lit(size_ms)).alias("window_end_ms"), "vehicle_total"))
 

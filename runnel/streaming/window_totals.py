@@ -19,17 +19,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from runnel.operators import traffic
 
+MAX_EVENT_MS = 9_223_372_036_854_775
 WINDOW = "10 minutes"
 DELAY = "10 seconds"
 
 
 def totals_stream(records: DataFrame, window: str = WINDOW, delay: str = DELAY) -> DataFrame:
     """``(sensor_id, window_start_ms, window_end_ms, vehicle_total)`` of a record stream."""
-    events = traffic.decode_messages(records)
+    # Event times beyond the timestamp range (about 292 million years) cannot be
+    # windowed as timestamps; the stream skips them.
+    events = traffic.decode_messages(records).where(F.abs("event_ts_ms") < F.lit(MAX_EVENT_MS))
     timed = events.select("sensor_id", "volume", F.timestamp_millis("event_ts_ms").alias("event_time"))
     totals = (timed.withWatermark("event_time", delay)
               .groupBy("sensor_id", F.window("event_time", window).alias("w"))
-              .agg(F.sum("volume").cast("bigint").alias("vehicle_total")))
+              .agg(F.try_sum("volume").cast("bigint").alias("vehicle_total")))
     return totals.select("sensor_id", F.unix_millis("w.start").alias("window_start_ms"),
                          F.unix_millis("w.end").alias("window_end_ms"), "vehicle_total")
 
