@@ -31,10 +31,18 @@ ROLLUP_KEY = SERIES + ["rollup", "time"]
 WRITE_COLUMNS = ["value", "write_id", "written_at"]
 
 
+# Partition grains: column name -> (Spark date pattern, Python strftime pattern).
+GRAINS = {"month": ("yyyy-MM", "%Y-%m"), "year": ("yyyy", "%Y")}
+
+
 def month_of(ts: Column) -> Column:
     return F.date_format(ts, "yyyy-MM")
 
 
+def partition_of(ts: Column, grain: str = "month") -> Column:
+    return F.date_format(ts, GRAINS[grain][0])
+
+
 def latest_points(writes: DataFrame, key: list[str] = POINT_KEY) -> DataFrame:
     """One row per key: the value and write_id of its latest write; ``writes`` counts them.
 
@@ -113,8 +121,8 @@ def ts_literal(moment) -> Column:
     return F.timestamp_micros(F.lit(epoch_micros(moment)))
 
 
-def _month_text(moment: datetime) -> str:
-    return moment.astimezone(timezone.utc).strftime("%Y-%m")
+def _partition_text(moment: datetime, grain: str = "month") -> str:
+    return moment.astimezone(timezone.utc).strftime(GRAINS[grain][1])
 
 
 def time_range(points: DataFrame, start=None, stop=None) -> DataFrame:
@@ -127,13 +135,13 @@ def time_range(points: DataFrame, start=None, stop=None) -> DataFrame:
     return points.where(cond)
 
 
-def month_range(df: DataFrame, start=None, stop=None) -> DataFrame:
-    """Partition filter on ``month`` covering [start, stop)."""
+def month_range(df: DataFrame, start=None, stop=None, grain: str = "month") -> DataFrame:
+    """Partition filter on the ``month`` (or ``year``) column covering [start, stop)."""
     cond = F.lit(True)
     if start is not None:
-        cond = cond & (F.col("month") >= _month_text(start))
+        cond = cond & (F.col(grain) >= _partition_text(start, grain))
     if stop is not None:
-        cond = cond & (F.col("month") <= _month_text(stop - timedelta(microseconds=1)))
+        cond = cond & (F.col(grain) <= _partition_text(stop - timedelta(microseconds=1), grain))
     return df.where(cond)
 
 
@@ -149,21 +157,22 @@ def _read_log(spark: SparkSession, store_path: str) -> DataFrame | None:
 
 
 def append_writes(spark: SparkSession, store_path: str, writes: DataFrame,
-                  key: list[str] = POINT_KEY) -> int:
+                  key: list[str] = POINT_KEY, grain: str = "month") -> int:
     """Merge a batch of writes into the store; returns the number of writes added.
 
     Writes whose ``write_id`` the store already holds (in the same month) are
     skipped, so a rerun adds nothing. Only the months the batch touches are read.
+    ``grain`` "year" partitions by year instead, for logs spread over centuries.
     """
     batch = (writes.select(*key, *WRITE_COLUMNS)
-             .withColumn("month", month_of(F.col("time")))
-             .dropDuplicates(["month", "write_id"]))
+             .withColumn(grain, partition_of(F.col("time"), grain))
+             .dropDuplicates([grain, "write_id"]))
     existing = _read_log(spark, store_path)
     if existing is not None:
-        # The months a batch touches are bounded by its time span, not its size.
-        months = [r["month"] for r in batch.select("month").distinct().collect()]
-        held = existing.where(F.col("month").isin(months)).select("month", "write_id")
-        batch = batch.join(held, ["month", "write_id"], "left_anti")
+        # The partitions a batch touches are bounded by its time span, not its size.
+        parts = [r[grain] for r in batch.select(grain).distinct().collect()]
+        held = existing.where(F.col(grain).isin(parts)).select(grain, "write_id")
+        batch = batch.join(held, [grain, "write_id"], "left_anti")
     batch = batch.persist()
     try:
         added = batch.count()
@@ -171,8 +180,8 @@ def append_writes(spark: SparkSession, store_path: str, writes: DataFrame,
             # Contiguous (month, write_id) ranges per task: each task writes few month
             # folders, and a month holding many writes is split over several tasks.
             n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-            (batch.repartitionByRange(n, "month", "write_id")
-             .write.mode("append").partitionBy("month").parquet(store_path))
+            (batch.repartitionByRange(n, grain, "write_id")
+             .write.mode("append").partitionBy(grain).parquet(store_path))
     finally:
         batch.unpersist()
     log.info("store %s: %d writes added", store_path, added)
@@ -180,14 +189,14 @@ def append_writes(spark: SparkSession, store_path: str, writes: DataFrame,
 
 
 def read_store(spark: SparkSession, store_path: str, start=None, stop=None,
-               key: list[str] = POINT_KEY, now=None) -> DataFrame:
+               key: list[str] = POINT_KEY, now=None, grain: str = "month") -> DataFrame:
     """Current points of a store in [start, stop), reading only the overlapping months.
 
     ``start`` and ``stop`` may be absolute or relative to ``now`` (see ``resolve_bound``).
     """
     lo = resolve_bound(start, now) if start is not None else None
     hi = resolve_bound(stop, now) if stop is not None else None
-    log_df = month_range(spark.read.parquet(store_path), lo, hi)
+    log_df = month_range(spark.read.parquet(store_path), lo, hi, grain)
     return latest_points(time_range(log_df, lo, hi), key)
 
 

@@ -4,7 +4,8 @@ The write log arrives in ``written_at`` order. Once a write made at or after a
 whole hour h has arrived, every write the run at h may see (those made before h)
 is in, so the run at h is due. Each micro-batch:
 
-1. merges its writes into a month-partitioned log store (skipping ids already held);
+1. merges the writes a run can still see into a year-partitioned log store
+   (skipping ids already held);
 2. runs every hour that became due since the last recorded one, over that store;
 3. upserts the rows into the downsampled store (month-partitioned, keyed by
    series, rollup and time);
@@ -32,10 +33,14 @@ from runnel.sources.store import ROLLUP_KEY
 
 log = logging.getLogger("runnel.downsample")
 
+# The task's own write log spans projections decades ahead, so it is kept by year;
+# the downsampled store is partitioned by month.
+LOG_GRAIN = "year"
+
 
 def _paths(out_dir: str) -> dict[str, str]:
     return {"log": f"{out_dir}/writes", "rollups": f"{out_dir}/downsampled", "progress": f"{out_dir}/progress",
-            "checkpoint": f"{out_dir}/_checkpoint"}
+            "seen": f"{out_dir}/seen", "checkpoint": f"{out_dir}/_checkpoint"}
 
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
@@ -49,6 +54,19 @@ def _latest_write(df: DataFrame) -> datetime | None:
     return _from_micros(df.agg(F.max(F.unix_micros("written_at"))).first()[0])
 
 
+def _record_latest(spark: SparkSession, out_dir: str, latest: datetime) -> None:
+    """Remember the latest write time seen (all writes count, stored or not)."""
+    spark.createDataFrame([(store.epoch_micros(latest),)], "written_us bigint").write.mode("append").parquet(
+        _paths(out_dir)["seen"])
+
+
+def _seen_latest(spark: SparkSession, out_dir: str) -> datetime | None:
+    try:
+        return _from_micros(spark.read.parquet(_paths(out_dir)["seen"]).agg(F.max("written_us")).first()[0])
+    except AnalysisException:
+        return None
+
+
 def _last_done(spark: SparkSession, out_dir: str) -> datetime | None:
     try:
         return _from_micros(spark.read.parquet(_paths(out_dir)["progress"]).agg(F.max("hour_us")).first()[0])
@@ -66,10 +84,13 @@ def run_hours(spark: SparkSession, out_dir: str, upto: datetime) -> int:
     done = _last_done(spark, out_dir)
     if done is not None and upto <= done:
         return 0
-    writes = spark.read.parquet(paths["log"])
+    try:
+        writes = spark.read.parquet(paths["log"])
+    except AnalysisException:
+        return 0
     lo = None if done is None else done
     if lo is not None:
-        writes = store.month_range(writes, lo - timedelta(hours=1), upto)
+        writes = store.month_range(writes, lo - timedelta(hours=1), upto, LOG_GRAIN)
     runs = ts.hourly_runs(writes, after=None if lo is None else lo, upto=upto)
     rows = store.generated_writes(runs, ROLLUP_KEY, upto)
     added = store.append_writes(spark, paths["rollups"], rows, key=ROLLUP_KEY)
@@ -78,14 +99,24 @@ def run_hours(spark: SparkSession, out_dir: str, upto: datetime) -> int:
     return added
 
 
+def usable_writes(writes: DataFrame, measurement: str = "climate") -> DataFrame:
+    """The writes some run can see: of the measurement, and made before the end of
+    their point's hour (a later write misses that hour's run for good). Bulk loads
+    of old records and projections are dropped here, before anything is stored."""
+    hour_end = F.date_trunc("hour", "time") + F.expr("INTERVAL 1 HOUR")
+    return writes.where((F.col("measurement") == measurement) & (F.col("written_at") < hour_end))
+
+
 def _process(out_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         paths = _paths(out_dir)
-        store.append_writes(spark, paths["log"], batch)
-        if _latest_write(batch) is None:
+        store.append_writes(spark, paths["log"], usable_writes(batch), grain=LOG_GRAIN)
+        latest = _latest_write(batch)
+        if latest is None:
             return
-        run_hours(spark, out_dir, _floor_hour(_latest_write(spark.read.parquet(paths["log"]))))
+        _record_latest(spark, out_dir, latest)
+        run_hours(spark, out_dir, _floor_hour(_seen_latest(spark, out_dir)))
 
     return handle
 
@@ -101,7 +132,7 @@ def flush(spark: SparkSession, out_dir: str, upto: datetime | None = None) -> in
     """Run the hours still due; by default up to the first whole hour at or after the
     latest write, the last run of a finished log."""
     if upto is None:
-        latest = _latest_write(spark.read.parquet(_paths(out_dir)["log"]))
+        latest = _seen_latest(spark, out_dir)
         if latest is None:
             return 0
         upto = latest if _floor_hour(latest) == latest else _floor_hour(latest) + timedelta(hours=1)
@@ -110,7 +141,11 @@ def flush(spark: SparkSession, out_dir: str, upto: datetime | None = None) -> in
 
 def rollups(spark: SparkSession, out_dir: str) -> DataFrame:
     """The downsampled store's current rows."""
-    return store.read_store(spark, _paths(out_dir)["rollups"], key=ROLLUP_KEY).select(*ROLLUP_KEY, "value")
+    try:
+        return store.read_store(spark, _paths(out_dir)["rollups"], key=ROLLUP_KEY).select(*ROLLUP_KEY, "value")
+    except AnalysisException:
+        empty = ", ".join(f"{c} string" for c in ROLLUP_KEY if c != "time")
+        return spark.createDataFrame([], f"{empty}, time timestamp, value double").select(*ROLLUP_KEY, "value")
 
 
 def run_until_caught_up(writes: DataFrame, out_dir: str) -> DataFrame:
