@@ -26,20 +26,52 @@ def undirected(edges: DataFrame, left: str = "citing", right: str = "cited") ->
     return forward.unionByName(backward).where(F.col("src") != F.col("dst")).distinct()
 
 
-def materialize_adjacency(adjacency: DataFrame) -> DataFrame:
-    """Checkpoint the adjacency once, hash-partitioned by ``src``.
-
-    Every round joins the frontier with it on ``src``; with the partitioning kept by
-    the checkpoint only the (smaller) frontier is shuffled per round, and the edge
-    list is parsed and de-duplicated once, not once per round.
+class Adjacency:
+    """An undirected adjacency ready for repeated frontier joins.
+
+    Rows ``(src, dst, salt)`` are checkpointed once, hash-partitioned by
+    ``(src, salt)``. A vertex whose degree exceeds ``hot_degree`` is a hot key:
+    its rows are spread over ``buckets`` salts by a hash of ``dst``, and frontier
+    rows at that vertex are repeated once per salt, so no single task holds a
+    hub's whole neighbour list. Other vertices use salt 0. The hot ids number at
+    most edges / hot_degree.
     """
-    n = int(adjacency.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return cut_lineage(adjacency.select("src", "dst").repartition(n, "src"))
-
 
-def _step(frontier: DataFrame, adjacency: DataFrame, keep_path: bool) -> DataFrame:
+    def __init__(self, adjacency: DataFrame, hot_degree: int | None = None, buckets: int | None = None):
+        spark = adjacency.sparkSession
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.buckets = buckets or n
+        base = cut_lineage(adjacency.select("src", "dst"))
+        if hot_degree is None:
+            hot_degree = max(10_000, base.count() // (4 * n))
+        degrees = base.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+        self.hot = [r["src"] for r in degrees.where(F.col("deg") > hot_degree).select("src").collect()]
+        salt = (F.when(F.col("src").isin(self.hot), F.pmod(F.xxhash64("dst"), F.lit(self.buckets)))
+                .otherwise(F.lit(0)).cast("int")) if self.hot else F.lit(0)
+        self.df = cut_lineage(base.select("src", "dst", salt.alias("salt")).repartition(n, "src", "salt"))
+
+    def salted(self, frontier: DataFrame) -> DataFrame:
+        """Frontier rows with a ``salt`` column; rows at hot vertices once per salt."""
+        if not self.hot:
+            return frontier.withColumn("salt", F.lit(0))
+        salts = F.when(F.col("v").isin(self.hot), F.sequence(F.lit(0), F.lit(self.buckets - 1))).otherwise(
+            F.array(F.lit(0)))
+        return frontier.withColumn("salt", F.explode(salts))
+
+
+def materialize_adjacency(adjacency, hot_degree: int | None = None) -> Adjacency:
+    """Checkpoint the adjacency once (see ``Adjacency``); every round then shuffles
+    only the frontier, and the edge list is parsed and de-duplicated once."""
+    if isinstance(adjacency, Adjacency):
+        return adjacency
+    return Adjacency(adjacency, hot_degree)
+
+
+def _step(frontier: DataFrame, adjacency: Adjacency, keep_path: bool) -> DataFrame:
     """Neighbours of a frontier ``(source, v[, path])``, one row per (source, neighbour)."""
-    hop = frontier.join(adjacency, frontier["v"] == adjacency["src"])
+    adj = adjacency.df
+    salted = adjacency.salted(frontier)
+    hop = salted.join(adj, (salted["v"] == adj["src"]) & (salted["salt"] == adj["salt"]))
     if not keep_path:
         return hop.select("source", F.col("dst").alias("v")).distinct()
     # All paths to one level have equal length, so the smallest path to a vertex
@@ -48,7 +80,7 @@ def _step(frontier: DataFrame, adjacency: DataFrame, keep_path: bool) -> DataFra
             .groupBy("source", "v").agg(F.min("path").alias("path")))
 
 
-def shortest_paths(adjacency: DataFrame, pairs: DataFrame, max_hops: int = 15) -> DataFrame:
+def shortest_paths(adjacency, pairs: DataFrame, max_hops: int = 15, hot_degree: int | None = None) -> DataFrame:
     """``(a, b, linkage_chain, hops)`` for each distinct pair joined within ``max_hops``.
 
     ``linkage_chain`` lists the vertices from a to b of the lexicographically
@@ -56,9 +88,9 @@ def shortest_paths(adjacency: DataFrame, pairs: DataFrame, max_hops: int = 15) -
     at most ``max_hops`` edges, give no row. Sources whose targets are all found
     leave the frontier.
     """
-    spark = adjacency.sparkSession
-    adjacency = materialize_adjacency(adjacency)
-    vertices = adjacency.select(F.col("src").alias("v")).distinct()
+    adjacency = materialize_adjacency(adjacency, hot_degree)
+    spark = adjacency.df.sparkSession
+    vertices = adjacency.df.select(F.col("src").alias("v")).distinct()
     todo = (pairs.select(F.col("a").cast("bigint").alias("a"), F.col("b").cast("bigint").alias("b"))
             .where(F.col("a") != F.col("b")).distinct()
             .join(vertices.withColumnRenamed("v", "a"), "a", "left_semi")
@@ -91,20 +123,20 @@ def shortest_paths(adjacency: DataFrame, pairs: DataFrame, max_hops: int = 15) -
     return result
 
 
-def shortest_path(adjacency: DataFrame, a: int, b: int, max_hops: int = 15) -> DataFrame:
+def shortest_path(adjacency, a: int, b: int, max_hops: int = 15, hot_degree: int | None = None) -> DataFrame:
     """``(linkage_chain, hops)``: one row for a shortest path from a to b, or none."""
     if a == b:
         raise ValueError("shortest path endpoints must differ")
-    spark = adjacency.sparkSession
-    pair = spark.createDataFrame([(int(a), int(b))], "a bigint, b bigint")
+    adjacency = materialize_adjacency(adjacency, hot_degree)
+    pair = adjacency.df.sparkSession.createDataFrame([(int(a), int(b))], "a bigint, b bigint")
     return shortest_paths(adjacency, pair, max_hops).select("linkage_chain", "hops")
 
 
-def hop_distances(adjacency: DataFrame, source: int, max_hops: int = 15) -> DataFrame:
+def hop_distances(adjacency, source: int, max_hops: int = 15, hot_degree: int | None = None) -> DataFrame:
     """``(patent, hops)`` for every vertex within ``max_hops`` of ``source``, itself at 0."""
-    spark = adjacency.sparkSession
-    adjacency = materialize_adjacency(adjacency)
-    start = (adjacency.where(F.col("src") == F.lit(int(source)))
+    adjacency = materialize_adjacency(adjacency, hot_degree)
+    spark = adjacency.df.sparkSession
+    start = (adjacency.df.where(F.col("src") == F.lit(int(source)))
              .select(F.col("src").alias("source"), F.col("src").alias("v")).distinct())
     frontier = cut_lineage(start)
     previous = frontier.limit(0)
@@ -131,7 +163,7 @@ def connected_components(adjacency: DataFrame, vertices: DataFrame, max_rounds:
     Labels only decrease and stay inside the component, so the loop ends when a
     round changes nothing (about log of the diameter rounds with jumping).
     """
-    adjacency = materialize_adjacency(adjacency)
+    adjacency = cut_lineage(adjacency.select("src", "dst"))
     labels = cut_lineage(vertices.select(F.col("patent").alias("v"), F.col("patent").alias("label")))
     for rnd in range(max_rounds):
         spread = (adjacency.join(labels.withColumnRenamed("v", "dst"), "dst")

@@ -193,7 +193,7 @@ def citation_analysis_job(spark: SparkSession, tables_dir: str, target: int | No
 
     parts = [ranked(helper, "helper_top5"), ranked(top10, "top10")]
     if target is not None:
-        adjacency = paths.undirected(edges)
+        adjacency = paths.materialize_adjacency(paths.undirected(edges))
         nb = graph.neighbours(edges, spark.createDataFrame([(target,)], "patent bigint"))
         parts.append(nb.select(F.lit("references_out").alias("section"), null_int.alias("rank"), "patent",
                                null_long.alias("in_degree"), F.col("references_out").alias("ids"), null_int.alias("hops")))
@@ -212,10 +212,11 @@ def citation_analysis_job(spark: SparkSession, tables_dir: str, target: int | No
     return report
 
 
-def farthest_leaf(adjacency: DataFrame, source: int, max_hops: int = MAX_HOPS) -> int | None:
+def farthest_leaf(adjacency, source: int, max_hops: int = MAX_HOPS) -> int | None:
     """A low-degree endpoint for a linkage path: among degree-one vertices within
     ``max_hops`` of ``source``, the farthest, smallest id first."""
-    degree = adjacency.groupBy(F.col("src").alias("patent")).agg(F.count(F.lit(1)).alias("deg"))
+    adjacency = paths.materialize_adjacency(adjacency)
+    degree = adjacency.df.groupBy(F.col("src").alias("patent")).agg(F.count(F.lit(1)).alias("deg"))
     hops = paths.hop_distances(adjacency, source, max_hops)
     best = (hops.join(degree.where("deg = 1"), "patent")
             .orderBy(F.col("hops").desc(), F.col("patent").asc()).first())

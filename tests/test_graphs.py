@@ -79,7 +79,8 @@ def test_shortest_paths_against_bfs(spark):
         paths.shortest_path(adj, 3, 3)
 
 
-def test_batch_paths_and_distances_against_bfs(spark, sf01):
+@pytest.mark.parametrize("hot_degree", [None, 3])
+def test_batch_paths_and_distances_against_bfs(spark, sf01, hot_degree):
     edges = citations.citation_graph(spark, sf01)
     adj_rows = paths.undirected(edges).collect()
     adj = collections.defaultdict(list)
@@ -90,12 +91,15 @@ def test_batch_paths_and_distances_against_bfs(spark, sf01):
     vertices = sorted(adj)
     pairs_list = [(vertices[i], vertices[-1 - i]) for i in range(0, 40, 4)]
     pairs = spark.createDataFrame(pairs_list, "a bigint, b bigint")
-    got = {(r.a, r.b): (r.linkage_chain, r.hops) for r in paths.shortest_paths(paths.undirected(edges), pairs).collect()}
+    adjacency = paths.materialize_adjacency(paths.undirected(edges), hot_degree)
+    if hot_degree:
+        assert adjacency.hot
+    got = {(r.a, r.b): (r.linkage_chain, r.hops) for r in paths.shortest_paths(adjacency, pairs).collect()}
     for a, b in pairs_list:
         want = _bfs_paths(adj, a, b, 15)
         assert got.get((a, b)) == (None if want is None else (want, len(want) - 1))
     source = vertices[0]
-    dist = {r.patent: r.hops for r in paths.hop_distances(paths.undirected(edges), source).collect()}
+    dist = {r.patent: r.hops for r in paths.hop_distances(adjacency, source).collect()}
     seen, frontier, want = {source}, [source], {source: 0}
     for h in range(1, 16):
         frontier = [u for v in frontier for u in adj[v] if u not in seen and not seen.add(u)]
