@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runnel.session import cut_lineage
+from runnel.session import cut_lineage, cut_lineage_counted
 
 log = logging.getLogger("runnel.paths")
 
@@ -102,15 +102,17 @@ def shortest_paths(adjacency, pairs: DataFrame, max_hops: int = 15, hot_degree:
     found = []
     for hops in range(1, max_hops + 1):
         step = _step(frontier, adjacency, keep_path=True)
-        step = cut_lineage(step.join(frontier.select("source", "v"), ["source", "v"], "left_anti")
-                           .join(previous.select("source", "v"), ["source", "v"], "left_anti"))
-        if step.isEmpty():
+        step, reached = cut_lineage_counted(
+            step.join(frontier.select("source", "v"), ["source", "v"], "left_anti")
+            .join(previous.select("source", "v"), ["source", "v"], "left_anti"))
+        if reached == 0:
             break
-        hit = cut_lineage(step.join(todo, (step["source"] == todo["a"]) & (step["v"] == todo["b"]))
-                          .select("a", "b", F.col("path").alias("linkage_chain"), F.lit(hops).alias("hops")))
+        # Hits are few (at most one per pair); they stay lazy over the checkpointed inputs.
+        hit = (step.join(todo, (step["source"] == todo["a"]) & (step["v"] == todo["b"]))
+               .select("a", "b", F.col("path").alias("linkage_chain"), F.lit(hops).alias("hops")))
         found.append(hit)
-        todo = cut_lineage(todo.join(hit.select("a", "b"), ["a", "b"], "left_anti"))
-        if todo.isEmpty():
+        todo, still_open = cut_lineage_counted(todo.join(hit.select("a", "b"), ["a", "b"], "left_anti"))
+        if still_open == 0:
             break
         open_sources = todo.select(F.col("a").alias("source")).distinct()
         previous, frontier = frontier, step.join(open_sources, "source", "left_semi")
@@ -141,13 +143,15 @@ def hop_distances(adjacency, source: int, max_hops: int = 15, hot_degree: int |
     frontier = cut_lineage(start)
     previous = frontier.limit(0)
     levels = [frontier.select(F.col("v").alias("patent"), F.lit(0).alias("hops"))]
+    size = frontier.count()
     for hops in range(1, max_hops + 1):
-        if frontier.isEmpty():
+        if size == 0:
             break
         step = (_step(frontier, adjacency, keep_path=False)
                 .join(frontier, ["source", "v"], "left_anti")
                 .join(previous, ["source", "v"], "left_anti"))
-        previous, frontier = frontier, cut_lineage(step)
+        previous = frontier
+        frontier, size = cut_lineage_counted(step)
         levels.append(frontier.select(F.col("v").alias("patent"), F.lit(hops).alias("hops")))
     result = spark.createDataFrame([], "patent bigint, hops int")
     for level in levels:

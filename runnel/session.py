@@ -62,3 +62,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True)
     finally:
         df.unpersist()
+
+
+def cut_lineage_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """``cut_lineage`` that also returns the row count, from the same pass.
+
+    The checkpoint is written after the count (its first action), reading the
+    persisted rows, so a loop that needs both pays for one computation.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.persist()
+    try:
+        checkpointed = df.checkpoint(eager=False)
+        return checkpointed, checkpointed.count()
+    finally:
+        df.unpersist()
