@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from runnel.operators import graph, paths
-from runnel.session import configure, shared_dir
+from runnel.session import configure, cut_lineage_counted, shared_dir
 from runnel.sources.edge_lists import integer_pairs, parse_edge_lines_strict
 from runnel.sources.reports import write_csv_report
 from runnel.sources.tables import read_table
@@ -101,12 +101,20 @@ def citation_import_job(spark: SparkSession, tables_dir: str, graph_dir: str | N
     return spark.createDataFrame([counts.first()], "patents bigint, citations bigint")
 
 
-def merge_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Existing patent vertices merged with the batch's endpoints: ``(patent_id, is_new)``."""
+def merge_vertices(spark: SparkSession, tables_dir: str, vertex_path: str | None = None) -> DataFrame:
+    """Existing patent vertices merged with the batch's endpoints: ``(patent_id, is_new)``.
+
+    The new ids are appended to the vertex table at ``vertex_path`` (by default a
+    table of additions in the shared folder); the merge result is returned.
+    """
     configure(spark)
+    vertex_path = vertex_path or shared_dir(spark, "patent_vertices")
     existing = read_table(spark, tables_dir, "patent_nodes").select("patent_id")
     new = graph.endpoints(edge_csv_scan(spark, tables_dir), "citing", "cited", "patent_id")
-    return graph.merge_ids(existing, new)
+    merged, _ = cut_lineage_counted(graph.merge_ids(existing, new))
+    append_new_vertices(merged, vertex_path)
+    log.info("%d new patent ids appended to %s", merged.where("is_new").count(), vertex_path)
+    return merged
 
 
 def append_new_vertices(merged: DataFrame, vertex_path: str) -> None:
@@ -114,9 +122,16 @@ def append_new_vertices(merged: DataFrame, vertex_path: str) -> None:
     merged.where("is_new").select("patent_id").write.mode("append").parquet(vertex_path)
 
 
-def merge_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Existing citation edges merged with the batch: ``(citing, cited, is_new)``."""
-    return graph.merge_pairs(citation_graph(spark, tables_dir), edge_csv_scan(spark, tables_dir))
+def merge_edges(spark: SparkSession, tables_dir: str, edge_path: str | None = None) -> DataFrame:
+    """Existing citation edges merged with the batch: ``(citing, cited, is_new)``.
+
+    The new pairs are appended to the edge table at ``edge_path`` (by default a table
+    of additions in the shared folder); the merge result is returned.
+    """
+    edge_path = edge_path or shared_dir(spark, "citation_edges")
+    merged, _ = cut_lineage_counted(graph.merge_pairs(citation_graph(spark, tables_dir), edge_csv_scan(spark, tables_dir)))
+    append_new_edges(merged, edge_path)
+    return merged
 
 
 def append_new_edges(merged: DataFrame, edge_path: str) -> None:

@@ -164,10 +164,11 @@ def downsampled_check(spark: SparkSession, tables_dir: str, n: int = 10) -> Data
 
 def downsample_task_run(spark: SparkSession, tables_dir: str, now="2024-06-01T12:00:00Z",
                         store_path: str | None = None) -> DataFrame:
-    """One hourly task run at ``now``; its rows are upserted into the downsampled store."""
+    """One hourly task run at ``now``; its rows are upserted into the downsampled store
+    (by default a new one in the shared folder)."""
+    store_path = store_path or shared_dir(spark, "downsampled_store")
     rows = ts.hourly_run(point_writes(spark, tables_dir), now)
-    if store_path is not None:
-        write_rollups(spark, rows, store_path, now)
+    write_rollups(spark, rows, store_path, now)
     return rows
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runnel.operators import arrival, traffic
-from runnel.session import configure, shared_dir
+from runnel.session import configure, cut_lineage_counted, shared_dir
 from runnel.sources import topic
 from runnel.sources.tables import read_table
 from runnel.streaming import window_totals as streaming_totals
@@ -91,8 +91,10 @@ def stream_late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events the watermarked stream drops because their window had closed."""
     events = traffic.decode_messages(telemetry_messages(spark, tables_dir))
     marked = arrival.classify_lateness(events)
-    return marked.where("late").select("partition", "offset", "sensor_id", "event_ts_ms",
-                                       "window_start_ms", "watermark_ms")
+    late, dropped = cut_lineage_counted(marked.where("late").select(
+        "partition", "offset", "sensor_id", "event_ts_ms", "window_start_ms", "watermark_ms"))
+    log.info("%d late events dropped", dropped)
+    return late
 
 
 def window_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
