@@ -90,3 +90,31 @@ def test_commented_csv(spark, tmp_path):
 def test_sheet_queries_match_sql(spark, data_root, name, scale):
     tables = os.path.join(data_root, scale)
     assert_matches_sql(getattr(climate, name)(spark, tables), getattr(climate, name.upper() + "_SQL"), tables)
+
+
+def _with_row_numbers(sql: str, sheet_no: int) -> str:
+    carried = (sql.replace(", year, unnest([", ", year, file_row_number AS rn, unnest([")
+               .replace("SELECT t, unnest([", "SELECT t, file_row_number AS rn, unnest([")
+               .replace("AS value\nFROM cells", f"AS value, rn, {sheet_no} AS sheet_no\nFROM cells"))
+    assert carried.count("file_row_number") == 1 and "sheet_no" in carried
+    return carried
+
+
+def test_ingest_matches_sql_in_storage_order(spark, data_root):
+    import duckdb
+
+    for scale in ("sf0.01", "odd"):
+        tables = os.path.join(data_root, scale)
+        con = duckdb.connect()
+        con.execute("SET TimeZone='UTC'")
+        for name in climate.SHEETS:
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables}/{name}.parquet', "
+                        "file_row_number=true)")
+        parts = [climate.UNPIVOT_MONTHLY_STATS_SQL, climate.UNPIVOT_MONTHLY_VALUES_SQL, climate.UNPIVOT_DATED_ROWS_SQL]
+        union = " UNION ALL ".join(f"SELECT * FROM ({_with_row_numbers(sql, i)})" for i, sql in enumerate(parts))
+        key = "measurement, community, scenario, resolution, daterange, field, time"
+        sql = (f"SELECT {key}, value FROM (SELECT *, row_number() OVER (PARTITION BY {key} "
+               f"ORDER BY sheet_no DESC, rn DESC) AS r FROM ({union})) WHERE r = 1")
+        want = sorted((tuple(r[:6]) + (r[6].replace(tzinfo=None), r[7]) for r in con.execute(sql).fetchall()), key=str)
+        got = sorted(map(tuple, climate.climate_sheet_ingest(spark, tables).collect()), key=str)
+        assert got == want
