@@ -134,12 +134,20 @@ def shortest_path(adjacency, a: int, b: int, max_hops: int = 15, hot_degree: int
     return shortest_paths(adjacency, pair, max_hops).select("linkage_chain", "hops")
 
 
-def hop_distances(adjacency, source: int, max_hops: int = 15, hot_degree: int | None = None) -> DataFrame:
-    """``(patent, hops)`` for every vertex within ``max_hops`` of ``source``, itself at 0."""
+def hop_distances(adjacency, source: int, max_hops: int = 15, hot_degree: int | None = None,
+                  vertices: DataFrame | None = None) -> DataFrame:
+    """``(patent, hops)`` for every vertex within ``max_hops`` of ``source``, itself at 0.
+
+    ``vertices`` (a ``patent`` column) decides whether the source exists; without
+    it, a vertex whose only edges are self-loops (absent from the adjacency) counts
+    as absent.
+    """
     adjacency = materialize_adjacency(adjacency, hot_degree)
     spark = adjacency.df.sparkSession
-    start = (adjacency.df.where(F.col("src") == F.lit(int(source)))
-             .select(F.col("src").alias("source"), F.col("src").alias("v")).distinct())
+    known = (adjacency.df.select(F.col("src").alias("patent")) if vertices is None
+             else vertices.select("patent"))
+    start = (known.where(F.col("patent") == F.lit(int(source)))
+             .select(F.col("patent").alias("source"), F.col("patent").alias("v")).distinct())
     frontier = cut_lineage(start)
     previous = frontier.limit(0)
     levels = [frontier.select(F.col("v").alias("patent"), F.lit(0).alias("hops"))]

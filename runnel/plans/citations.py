@@ -174,7 +174,9 @@ def shortest_paths_batch(spark: SparkSession, tables_dir: str, pairs: DataFrame,
 
 def citation_hop_distances(spark: SparkSession, tables_dir: str, source: int,
                            max_hops: int = MAX_HOPS) -> DataFrame:
-    return paths.hop_distances(citation_adjacency(spark, tables_dir), source, max_hops)
+    edges = citation_graph(spark, tables_dir)
+    return paths.hop_distances(paths.undirected(edges), source, max_hops,
+                               vertices=graph.citation_vertices(edges))
 
 
 def citation_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -107,6 +107,13 @@ def test_batch_paths_and_distances_against_bfs(spark, sf01, hot_degree):
     assert dist == want
 
 
+def test_self_citing_source_is_at_distance_zero(spark):
+    edges = spark.createDataFrame([(7, 7), (1, 2)], "citing bigint, cited bigint")
+    got = paths.hop_distances(paths.undirected(edges), 7, vertices=graph.citation_vertices(edges)).collect()
+    assert [(r.patent, r.hops) for r in got] == [(7, 0)]
+    assert paths.hop_distances(paths.undirected(edges), 99, vertices=graph.citation_vertices(edges)).count() == 0
+
+
 def test_components_against_union_find(spark, sf01):
     edges = citations.citation_graph(spark, sf01)
     parent = {}
