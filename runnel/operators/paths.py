@@ -181,13 +181,14 @@ def connected_components(adjacency: DataFrame, vertices: DataFrame, max_rounds:
         spread = (adjacency.join(labels.withColumnRenamed("v", "dst"), "dst")
                   .groupBy(F.col("src").alias("v")).agg(F.min("label").alias("nbr")))
         relaxed = (labels.join(spread, "v", "left")
-                   .select("v", F.least("label", F.coalesce("nbr", "label")).alias("label")))
-        jumped = (relaxed.join(relaxed.select(F.col("v").alias("label"), F.col("label").alias("via")), "label", "left")
-                  .select("v", F.least("label", F.coalesce("via", "label")).alias("label")))
-        jumped = cut_lineage(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "v").where(F.col("label") != F.col("old"))
-        labels = jumped
-        if changed.isEmpty():
+                   .select("v", "label", F.least("label", F.coalesce("nbr", "label")).alias("new")))
+        jumps = relaxed.select(F.col("v").alias("new"), F.col("new").alias("via"))
+        # The previous label rides along, so "did anything change" reads the checkpoint.
+        jumped = cut_lineage(relaxed.join(jumps, "new", "left")
+                             .select("v", F.least("new", F.coalesce("via", "new")).alias("label"),
+                                     F.col("label").alias("old")))
+        labels = jumped.select("v", "label")
+        if jumped.where(F.col("label") != F.col("old")).isEmpty():
             log.info("components settled after %d rounds", rnd + 1)
             break
     else:
