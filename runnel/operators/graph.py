@@ -25,10 +25,15 @@ def distinct_in_degree(edges: DataFrame, src: str = "src", dst: str = "dst") ->
     return in_degree(edges.select(src, dst).distinct(), dst)
 
 
-def degree_distribution(degrees: DataFrame) -> DataFrame:
-    """``(in_degree, num_nodes)`` in ascending order of in_degree; no zero row."""
-    return (degrees.groupBy("in_degree").agg(F.count(F.lit(1)).alias("num_nodes"))
-            .orderBy("in_degree"))
+def out_degree(edges: DataFrame, src: str = "src") -> DataFrame:
+    """``(src, out_degree)``: outgoing edges per source, repeats counted."""
+    return edges.groupBy(src).agg(F.count(F.lit(1)).alias("out_degree"))
+
+
+def degree_distribution(degrees: DataFrame, degree_col: str = "in_degree") -> DataFrame:
+    """``(<degree>, num_nodes)`` in ascending order of the degree; no zero row."""
+    return (degrees.groupBy(degree_col).agg(F.count(F.lit(1)).alias("num_nodes"))
+            .orderBy(degree_col))
 
 
 def top_k(degrees: DataFrame, k: int, id_col: str = "dst", degree_col: str = "in_degree") -> DataFrame:

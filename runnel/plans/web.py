@@ -40,6 +40,12 @@ def top_destinations(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> Da
     return graph.top_k(graph.in_degree(web_edges(spark, tables_dir)), k)
 
 
+def web_out_degree_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(out_degree, num_nodes)``: how many source vertices link to each number of
+    destinations (repeats counted), ascending; the companion of the in-degree report."""
+    return graph.degree_distribution(graph.out_degree(web_edges(spark, tables_dir)), "out_degree")
+
+
 def hub_edges(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
     edges = web_edges(spark, tables_dir)
     hubs = graph.top_k(graph.in_degree(edges), k)
@@ -137,3 +143,6 @@ WEB_TOP_DESTINATIONS_DISTINCT_SQL = _EDGES_SQL + """
 SELECT dst, in_degree, CAST(row_number() OVER (ORDER BY in_degree DESC, dst) AS INTEGER) AS rank
 FROM (SELECT dst, count(*) AS in_degree FROM (SELECT DISTINCT src, dst FROM e) GROUP BY dst)
 ORDER BY in_degree DESC, dst LIMIT 50"""
+WEB_OUT_DEGREE_DISTRIBUTION_SQL = _EDGES_SQL + """
+SELECT out_degree, count(*) AS num_nodes FROM (SELECT src, count(*) AS out_degree FROM e GROUP BY src)
+GROUP BY out_degree ORDER BY out_degree"""

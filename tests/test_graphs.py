@@ -164,7 +164,7 @@ def test_approximations_within_bounds(spark, sf01):
 
 
 @pytest.mark.parametrize("name", ["edge_list_scan", "in_degree", "degree_distribution", "hub_edges", "hub_edge_share",
-                                  "web_graph_counts", "web_top_destinations_distinct"])
+                                  "web_graph_counts", "web_top_destinations_distinct", "web_out_degree_distribution"])
 def test_web_queries_match_sql(spark, sf01, name):
     assert_matches_sql(getattr(web, name)(spark, sf01), getattr(web, name.upper() + "_SQL"), sf01)
 
