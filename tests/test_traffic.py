@@ -134,10 +134,17 @@ def test_published_keys_share_partition(spark, sf01):
     assert published.count() == plans.normalize_telemetry(spark, sf01).count()
 
 
-def test_event_stream_source_delivers_every_record(spark, sf01):
-    got = plans.event_stream_source(spark, sf01)
-    assert got.count() == spark.read.parquet(f"{sf01}/telemetry_messages.parquet").count()
+def test_event_stream_source_delivers_every_record_once(spark, sf01):
+    from runnel.session import shared_dir
+    base = shared_dir(spark, "test_topic_copy")
+    sink, checkpoint = f"{base}/records", f"{base}/checkpoint"
+    got = plans.event_stream_source(spark, sf01, sink_path=sink, checkpoint_path=checkpoint)
+    total = spark.read.parquet(f"{sf01}/telemetry_messages.parquet").count()
+    assert got.count() == total
     assert got.groupBy("partition", "offset").count().where("count > 1").count() == 0
+    # A restart from the same checkpoint resumes after the last record: nothing twice.
+    again = plans.event_stream_source(spark, sf01, sink_path=sink, checkpoint_path=checkpoint)
+    assert again.count() == total
 
 
 def test_quantiles_within_rank_bounds(spark, sf01):
