@@ -1,4 +1,5 @@
 import collections
+import os
 
 import pytest
 
@@ -165,8 +166,10 @@ def test_approximations_within_bounds(spark, sf01):
 
 @pytest.mark.parametrize("name", ["edge_list_scan", "in_degree", "degree_distribution", "hub_edges", "hub_edge_share",
                                   "web_graph_counts", "web_top_destinations_distinct", "web_out_degree_distribution"])
-def test_web_queries_match_sql(spark, sf01, name):
-    assert_matches_sql(getattr(web, name)(spark, sf01), getattr(web, name.upper() + "_SQL"), sf01)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_web_queries_match_sql(spark, data_root, name, scale):
+    tables = os.path.join(data_root, scale)
+    assert_matches_sql(getattr(web, name)(spark, tables), getattr(web, name.upper() + "_SQL"), tables)
 
 
 def test_indegree_job_matches_sql(spark, sf01):
@@ -178,5 +181,7 @@ def test_indegree_job_matches_sql(spark, sf01):
     ("edge_csv_scan", "EDGE_CSV_SCAN_SQL"), ("citation_import_job", "CITATION_IMPORT_SQL"),
     ("merge_vertices", "MERGE_VERTICES_SQL"), ("merge_edges", "MERGE_EDGES_SQL"),
     ("duplicate_vertex_ids", "DUPLICATE_VERTEX_IDS_SQL"), ("top_cited", "TOP_CITED_SQL")])
-def test_citation_queries_match_sql(spark, sf01, name, sql):
-    assert_matches_sql(getattr(citations, name)(spark, sf01), getattr(citations, sql), sf01)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_citation_queries_match_sql(spark, data_root, name, sql, scale):
+    tables = os.path.join(data_root, scale)
+    assert_matches_sql(getattr(citations, name)(spark, tables), getattr(citations, sql), tables)
