@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,9 +97,11 @@ def test_task_runs_match_single_runs(spark, sf01):
     "climate_moving_average_job", "climate_anomaly_job", "anomalies_vs_baseline", "series_linear_trend",
     "climate_backfill_job", "downsampled_check", "downsample_task_run", "climate_downsample_task",
     "downsampled_store_state"])
-def test_store_queries_match_sql(spark, sf01, name):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_store_queries_match_sql(spark, data_root, name, scale):
+    tables = os.path.join(data_root, scale)
     sql_name = {"climate_hourly_mean_job": "CLIMATE_HOURLY_MEAN_SQL",
                 "climate_moving_average_job": "CLIMATE_MOVING_AVERAGE_SQL",
                 "climate_anomaly_job": "CLIMATE_ANOMALY_SQL",
                 "climate_backfill_job": "CLIMATE_BACKFILL_SQL"}.get(name, name.upper() + "_SQL")
-    assert_matches_sql(getattr(climate, name)(spark, sf01), getattr(climate, sql_name), sf01)
+    assert_matches_sql(getattr(climate, name)(spark, tables), getattr(climate, sql_name), tables)
