@@ -167,32 +167,43 @@ def hop_distances(adjacency, source: int, max_hops: int = 15, hot_degree: int |
     return result
 
 
-def connected_components(adjacency: DataFrame, vertices: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """``(patent, component, component_size)``: component = smallest id in the component.
-
-    Min-label propagation with pointer jumping: each round a vertex takes the
-    smallest label among itself and its neighbours, then the label of its label.
-    Labels only decrease and stay inside the component, so the loop ends when a
-    round changes nothing (about log of the diameter rounds with jumping).
+def component_roots(links: DataFrame, left: str = "src", right: str = "dst") -> DataFrame:
+    """``(v, root)`` for every vertex with a link to another: the smallest id it reaches.
+
+    Alternates two steps on edges held as (larger, smaller) pairs: first every edge
+    moves its smaller end to that end's smallest neighbour, then all smaller
+    neighbours of a vertex are tied to the smallest one. Both keep components intact
+    and contract paths, so the rounds grow with the log of the graph's size, whatever
+    its diameter. The loop ends when a round changes nothing: each vertex is then tied
+    to its root alone. A hub is only ever the many-rows side of a join against one
+    row per vertex, which adaptive execution can split.
     """
-    adjacency = cut_lineage(adjacency.select("src", "dst"))
-    labels = cut_lineage(vertices.select(F.col("patent").alias("v"), F.col("patent").alias("label")))
-    for rnd in range(max_rounds):
-        spread = (adjacency.join(labels.withColumnRenamed("v", "dst"), "dst")
-                  .groupBy(F.col("src").alias("v")).agg(F.min("label").alias("nbr")))
-        relaxed = (labels.join(spread, "v", "left")
-                   .select("v", "label", F.least("label", F.coalesce("nbr", "label")).alias("new")))
-        jumps = relaxed.select(F.col("v").alias("new"), F.col("new").alias("via"))
-        # The previous label rides along, so "did anything change" reads the checkpoint.
-        jumped = cut_lineage(relaxed.join(jumps, "new", "left")
-                             .select("v", F.least("new", F.coalesce("via", "new")).alias("label"),
-                                     F.col("label").alias("old")))
-        labels = jumped.select("v", "label")
-        if jumped.where(F.col("label") != F.col("old")).isEmpty():
-            log.info("components settled after %d rounds", rnd + 1)
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return (labels.join(sizes, "label")
-            .select(F.col("v").alias("patent"), F.col("label").alias("component"), "component_size"))
+    high, low = F.greatest(left, right).alias("v"), F.least(left, right).alias("root")
+    edges = cut_lineage(links.select(high, low).where(F.col("v") != F.col("root")).distinct())
+    mark = _edge_mark(edges)
+    while True:
+        lowest = edges.groupBy(F.col("v").alias("root")).agg(F.min("root").alias("next"))
+        edges = cut_lineage(edges.join(lowest, "root", "left")
+                            .select("v", F.coalesce("next", "root").alias("root")).distinct())
+        lowest = edges.groupBy("v").agg(F.min("root").alias("next"))
+        tied = edges.join(lowest, "v").select(F.inline(F.array(
+            F.struct("v", F.col("next").alias("root")),
+            F.struct(F.col("root").alias("v"), F.col("next").alias("root")))))
+        edges = cut_lineage(tied.where(F.col("v") != F.col("root")).distinct())
+        before, mark = mark, _edge_mark(edges)
+        if mark == before:
+            return edges
+
+
+def _edge_mark(edges: DataFrame) -> tuple:
+    """Row count and order-free hash of a distinct edge set, to see whether it changed."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("v", "root"))).first())
+
+
+def connected_components(adjacency: DataFrame, vertices: DataFrame) -> DataFrame:
+    """``(patent, component, component_size)``: component = smallest id in the component."""
+    roots = component_roots(adjacency).withColumnRenamed("v", "patent")
+    labels = vertices.join(roots, "patent", "left").select(
+        "patent", F.coalesce("root", "patent").alias("component"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select("patent", "component", "component_size")
