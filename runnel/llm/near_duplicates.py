@@ -92,10 +92,10 @@ def _tie(prints: np.ndarray, max_bits: int) -> tuple[list, list]:
     return left, right
 
 
-def _meet(max_bits: int):
+def _meet(max_bits: int, crowded: int):
     """Ties fingerprints within each run of equal block keys; the input is sorted by key.
 
-    A run of more than ``CROWDED`` fingerprints is not compared here: its members come
+    A run of more than ``crowded`` fingerprints is not compared here: its members come
     out without a partner, for ``_crowded_links``. Memory stays at one batch and one run.
     """
     def tied(keys: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
@@ -103,7 +103,7 @@ def _meet(max_bits: int):
         left, right, alone = [], [], [np.empty(0, np.int64)]
         several = np.flatnonzero(np.diff(bounds) > 1)
         for lo, hi in zip(bounds[several].tolist(), bounds[several + 1].tolist()):
-            if hi - lo > CROWDED:
+            if hi - lo > crowded:
                 alone.append(prints[lo:hi])
             else:
                 a, b = _tie(prints[lo:hi], max_bits)
@@ -121,8 +121,8 @@ def _meet(max_bits: int):
                 yield tied(keys[:open_run], prints[:open_run])
                 keys, prints = keys[open_run:], prints[open_run:]
                 # Of a crowded run that goes on, one row more than the limit tells the rest.
-                yield _links([], [], prints[CROWDED + 1:])
-                keys, prints = keys[:CROWDED + 1], prints[:CROWDED + 1]
+                yield _links([], [], prints[crowded + 1:])
+                keys, prints = keys[:crowded + 1], prints[:crowded + 1]
         yield tied(keys, prints)
     return run
 
@@ -159,7 +159,8 @@ def _crowded_links(prints: DataFrame, max_bits: int) -> DataFrame:
             .select("a", anchor.alias("b")).where(F.col("a") != F.col("b")).distinct())
 
 
-def close_links(prints: DataFrame, max_bits: int = MAX_BITS, shared: int = SHARED_BLOCKS) -> DataFrame:
+def close_links(prints: DataFrame, max_bits: int = MAX_BITS, shared: int = SHARED_BLOCKS,
+                crowded: int = CROWDED) -> DataFrame:
     """Links ``(a, b)`` that connect all distinct fingerprints within ``max_bits`` of each other.
 
     Not every close pair is listed, but any two are joined by links.
@@ -168,9 +169,9 @@ def close_links(prints: DataFrame, max_bits: int = MAX_BITS, shared: int = SHARE
             for i, mask in enumerate(_block_sets(max_bits, shared))]
     blocks = prints.select(F.explode(F.array(*keys)).alias("key"), "fingerprint")
     found = cut_lineage(blocks.repartition("key").sortWithinPartitions("key")
-                        .mapInArrow(_meet(max_bits), "a bigint, b bigint").distinct())
-    crowded = found.where(F.col("b").isNull()).select("a")
-    return found.where(F.col("b").isNotNull()).unionByName(_crowded_links(crowded, max_bits))
+                        .mapInArrow(_meet(max_bits, crowded), "a bigint, b bigint").distinct())
+    rest = found.where(F.col("b").isNull()).select("a")
+    return found.where(F.col("b").isNotNull()).unionByName(_crowded_links(rest, max_bits))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -190,6 +191,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     return prints.join(groups.join(named, "root").select("fingerprint", "component_id"), "fingerprint")
 
 
+def keep_first(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """The document of smallest ``doc_id`` of each group of near-duplicates, with all its columns.
+
+    Rows that share an id are one document and leave one row. Rows without an id can't
+    be told apart and all stay. The few ids that go are joined, not the many that stay.
+    """
+    groups = cut_lineage(near_duplicates(docs.select("doc_id", "text"), shingle_words, max_bits)
+                         .select("doc_id", "component_id").where(F.col("doc_id").isNotNull()))
+    gone = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
+    kept = docs.join(gone, "doc_id", "left_anti")
+    if groups.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return kept
+    own = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    return kept.withColumn("_row", own).dropDuplicates(["doc_id", "_row"]).drop("_row")
+
+
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runnel.llm.words import Words, in_fold, measure_texts
+from runnel.llm.words import Words, in_fold, keep_texts, measure_texts
 from runnel.sources.tables import read_table
 
 WORD_SLOTS = 1 << 14
@@ -162,6 +162,13 @@ def score(docs: DataFrame, machine: Machine, metadata: tuple[str, ...] = (), kee
     return measure_texts(docs, judge, "score double, predicted int")
 
 
+def keep_good(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM) -> DataFrame:
+    """The documents that score ``keep_from`` or more by a machine learnt from ``labels``, with all their columns."""
+    metadata = ["n_chars"]
+    machine = train(docs, labels, metadata=tuple(metadata))
+    return keep_texts(docs, lambda batch: machine.score(*describe(batch, metadata)) >= keep_from)
+
+
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, learnt from the labels outside the held-out fold."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "n_chars")

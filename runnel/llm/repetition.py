@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from runnel.llm.words import Words, measure_texts, mix, span_hashes
+from runnel.llm.words import Words, keep_texts, measure_texts, mix, span_hashes
 from runnel.sources.tables import read_table
 
 # The most of a text's word characters that may lie in repeated n-grams of each length.
@@ -101,6 +101,11 @@ def repetition_rules(docs: DataFrame) -> DataFrame:
     return measure_texts(docs, lambda batch: _measure(batch.column("text")), MEASURES)
 
 
+def keep_varied(docs: DataFrame) -> DataFrame:
+    """The documents that the rules keep, with all their columns."""
+    return keep_texts(docs, lambda batch: _measure(batch.column("text"))["kept"].to_numpy(zero_copy_only=False))
+
+
 def repetition_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's repetition measures and whether it is kept."""
     return repetition_rules(read_table(spark, tables_dir, "documents").select("doc_id", "text"))

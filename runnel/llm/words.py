@@ -136,6 +136,16 @@ def measure_texts(docs: DataFrame, measure: Callable[[pa.RecordBatch], dict[str,
     return docs.mapInArrow(run, schema)
 
 
+def keep_texts(docs: DataFrame, keep: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """The rows of ``docs``, unchanged, for which ``keep`` is true; one pass without a shuffle."""
+    def run(batches):
+        for batch in batches:
+            for part in chunks(batch):
+                yield part.filter(pa.array(keep(part), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def in_fold(key: str, folds: int, fold: int) -> Column:
     """Whether a row belongs to one of ``folds`` parts, by the CRC-32 of its key as text; false for a null key."""
     crc = F.crc32(F.col(key).cast("string").cast("binary"))
