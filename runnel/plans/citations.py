@@ -66,30 +66,36 @@ def citation_subset_job(spark: SparkSession, tables_dir: str, n: int = 5000, out
     return subset
 
 
+def held_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None before its first write."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def import_citations(spark: SparkSession, pairs: DataFrame, graph_dir: str) -> DataFrame:
     """Merge integer citation pairs into the vertex and edge tables under ``graph_dir``.
 
     Each id becomes one vertex and each directed pair one edge; ids and pairs the
-    tables already hold are skipped (anti-joins), so re-importing changes nothing.
-    Raises if the vertex table ends up holding an id twice. Returns one row
+    tables already hold are skipped (anti-joins), so re-importing changes nothing, also
+    after a stop between the two writes. Raises, before writing anything, if the vertex
+    table holds an id twice. Returns one row
     ``(patents, citations)`` with the table sizes.
     """
     vertex_path, edge_path = f"{graph_dir}/patents", f"{graph_dir}/citations"
     new_edges = pairs.select("citing", "cited").distinct()
     new_vertices = graph.endpoints(new_edges, "citing", "cited", "patent_id").distinct()
-    try:
-        held_vertices = spark.read.parquet(vertex_path)
-        held_edges = spark.read.parquet(edge_path)
+    held_vertices, held_edges = held_table(spark, vertex_path), held_table(spark, edge_path)
+    if held_vertices is not None:
+        if not graph.duplicate_ids(held_vertices).isEmpty():
+            raise RuntimeError(f"patent ids are not unique in {vertex_path}")
         new_vertices = new_vertices.join(held_vertices, "patent_id", "left_anti")
+    if held_edges is not None:
         new_edges = new_edges.join(held_edges, ["citing", "cited"], "left_anti")
-    except AnalysisException:
-        pass
     new_vertices.write.mode("append").parquet(vertex_path)
     new_edges.write.mode("append").parquet(edge_path)
-    vertices = spark.read.parquet(vertex_path)
-    if not graph.duplicate_ids(vertices).isEmpty():
-        raise RuntimeError(f"patent ids are not unique in {vertex_path}")
-    edges = spark.read.parquet(edge_path)
+    vertices, edges = spark.read.parquet(vertex_path), spark.read.parquet(edge_path)
     return (vertices.agg(F.count(F.lit(1)).alias("patents"))
             .crossJoin(edges.agg(F.count(F.lit(1)).alias("citations"))))
 
@@ -105,11 +111,15 @@ def merge_vertices(spark: SparkSession, tables_dir: str, vertex_path: str | None
     """Existing patent vertices merged with the batch's endpoints: ``(patent_id, is_new)``.
 
     The new ids are appended to the vertex table at ``vertex_path`` (by default a
-    table of additions in the shared folder); the merge result is returned.
+    table of additions in the shared folder), whose ids count as existing; the merge
+    result is returned.
     """
     configure(spark)
     vertex_path = vertex_path or shared_dir(spark, "patent_vertices")
     existing = read_table(spark, tables_dir, "patent_nodes").select("patent_id")
+    added = held_table(spark, vertex_path)
+    if added is not None:
+        existing = existing.unionByName(added)
     new = graph.endpoints(edge_csv_scan(spark, tables_dir), "citing", "cited", "patent_id")
     merged, _ = cut_lineage_counted(graph.merge_ids(existing, new))
     append_new_vertices(merged, vertex_path)
@@ -126,10 +136,14 @@ def merge_edges(spark: SparkSession, tables_dir: str, edge_path: str | None = No
     """Existing citation edges merged with the batch: ``(citing, cited, is_new)``.
 
     The new pairs are appended to the edge table at ``edge_path`` (by default a table
-    of additions in the shared folder); the merge result is returned.
+    of additions in the shared folder), whose pairs count as existing; the merge result
+    is returned.
     """
     edge_path = edge_path or shared_dir(spark, "citation_edges")
-    merged, _ = cut_lineage_counted(graph.merge_pairs(citation_graph(spark, tables_dir), edge_csv_scan(spark, tables_dir)))
+    existing, added = citation_graph(spark, tables_dir), held_table(spark, edge_path)
+    if added is not None:
+        existing = existing.unionByName(added)
+    merged, _ = cut_lineage_counted(graph.merge_pairs(existing, edge_csv_scan(spark, tables_dir)))
     append_new_edges(merged, edge_path)
     return merged
 
