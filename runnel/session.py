@@ -13,6 +13,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # A JSON object may name a member twice; the last one counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -17,7 +17,8 @@ def read_commented_csv(spark: SparkSession, path: str) -> DataFrame:
     space) or blank, giving string columns named by the trimmed, lower-cased header.
 
     Cells are kept as written (untrimmed); empty cells are empty strings. Each file's
-    first kept line is its header. Lines are read as text and parsed with
+    first kept line is its header; files may order their columns differently, but must
+    name the same ones. Lines are read as text and parsed with
     ``from_csv``, so indented comments, which the CSV reader's ``comment`` option
     misses, are dropped before parsing. Records must not span lines.
     """
@@ -29,10 +30,17 @@ def read_commented_csv(spark: SparkSession, path: str) -> DataFrame:
     headers = kept.groupBy("file").agg(F.min_by("line", "pos").alias("header"), F.min("pos").alias("pos")).collect()
     if not headers:
         raise ValueError(f"no header line in {path}")
-    names = [h.strip().lower() for h in next(csv.reader([headers[0]["header"]]))]
-    header_rows = spark.createDataFrame([(h["file"], h["pos"]) for h in headers], "file string, pos bigint")
-    body = kept.join(F.broadcast(header_rows), ["file", "pos"], "left_anti")
+    layouts = [[name.strip().lower() for name in next(csv.reader([h["header"]]))] for h in headers]
+    names = layouts[0]
+    if any(sorted(layout) != sorted(names) for layout in layouts):
+        raise ValueError(f"the files in {path} have different columns")
+    header_rows = spark.createDataFrame(
+        [(h["file"], h["pos"], [layout.index(name) for name in names]) for h, layout in zip(headers, layouts)],
+        "file string, header_pos bigint, places array<int>")
+    body = kept.join(header_rows, "file").where(F.col("pos") != F.col("header_pos"))
     schema = ", ".join(f"`c{i}` string" for i in range(len(names)))
-    parsed = body.select(F.from_csv("line", schema, {"nullValue": "\u0000", "emptyValue": ""}).alias("r"))
+    options = {"nullValue": "\u0000", "emptyValue": "", "escape": '"'}
+    parsed = body.select("places", F.from_csv("line", schema, options).alias("r"))
+    cells = F.array(*[f"r.c{i}" for i in range(len(names))])
     # The parser yields NULL only for an empty cell (the null marker never occurs).
-    return parsed.select(*[F.coalesce(F.col(f"r.c{i}"), F.lit("")).alias(name) for i, name in enumerate(names)])
+    return parsed.select(*[F.coalesce(F.get(cells, F.col("places")[i]), F.lit("")).alias(name) for i, name in enumerate(names)])
