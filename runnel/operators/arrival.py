@@ -17,12 +17,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from runnel.operators.traffic import LATENESS_MS, WINDOW_MS, window_start_ms
+from runnel.operators.traffic import LATENESS_MS, WINDOW_MS, vehicle_total, window_start_ms
 from runnel.session import cut_lineage
 
 ARRIVAL_ORDER = ("timestamp", "partition", "offset")
@@ -36,10 +35,11 @@ def _watermark_pass(events: DataFrame, delay_ms: int, order, partitions: int | N
     # Decoding is paid once: the range sampler and the shuffle both read this cache.
     cached = events.persist()
     try:
-        ranged = cut_lineage(cached.repartitionByRange(n, *order).sortWithinPartitions(*order))
+        ranged = cut_lineage(cached.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                             .withColumn("_part", F.spark_partition_id()))
     finally:
         cached.unpersist()
-    maxima = dict(ranged.groupBy(F.spark_partition_id().alias("pid"))
+    maxima = dict(ranged.groupBy(F.col("_part").alias("pid"))
                   .agg(F.max("event_ts_ms").alias("m")).collect())
     count = ranged.rdd.getNumPartitions()
     prefix, running = [], _NONE
@@ -48,13 +48,16 @@ def _watermark_pass(events: DataFrame, delay_ms: int, order, partitions: int | N
         if maxima.get(pid) is not None:
             running = max(running, int(maxima[pid]))
 
-    schema = StructType(ranged.schema.fields + [StructField("watermark_ms", LongType(), True)])
+    schema = StructType(ranged.drop("_part").schema.fields + [StructField("watermark_ms", LongType(), True)])
 
     def continue_max(batches):
-        carry = prefix[TaskContext.get().partitionId()]
+        carry = None
         for pdf in batches:
+            part = pdf.pop("_part")
+            if carry is None and len(part):
+                carry = prefix[part.iat[0]]
             ts = pdf["event_ts_ms"].to_numpy(dtype=np.int64)
-            before = np.maximum.accumulate(np.concatenate(([carry], ts)))[:-1]
+            before = np.maximum.accumulate(np.concatenate(([_NONE if carry is None else carry], ts)))[:-1]
             if len(ts):
                 carry = max(carry, int(ts.max()))
             wm = pd.array(np.where(before == _NONE, 0, before - delay_ms), dtype="Int64")
@@ -95,7 +98,7 @@ def final_window_totals(events: DataFrame, delay_ms: int = LATENESS_MS, size_ms:
     marked, horizon = _watermark_pass(events, delay_ms, ARRIVAL_ORDER, None)
     totals = (_with_lateness(marked, size_ms).where(~F.col("late"))
               .groupBy("sensor_id", "window_start_ms")
-              .agg(F.try_sum("volume").cast("bigint").alias("vehicle_total")))
+              .agg(vehicle_total()))
     end = F.try_add(F.col("window_start_ms"), F.lit(size_ms))
     closed = F.lit(False) if horizon is None else (F.try_add(end, F.lit(delay_ms)) <= F.lit(horizon))
     return totals.where(closed).select("sensor_id", "window_start_ms", end.alias("window_end_ms"), "vehicle_total")

@@ -140,11 +140,12 @@ def decode_messages(messages: DataFrame, strict: bool = False) -> DataFrame:
     """
     decoded = _decoded(messages)
     if strict:
-        decoded = decoded.select("*", F.when(F.col("_reason").isNotNull(),
-                                             F.raise_error(F.concat(F.lit("undecodable message: "), F.col("_reason"))))
-                                 .alias("_check")).drop("_check")
+        failure = F.raise_error(F.concat(F.lit("undecodable message: "), F.col("_reason"))).cast("boolean")
+        decoded = decoded.where(F.when(F.col("_reason").isNull(), True).otherwise(failure))
+    else:
+        decoded = decoded.where(F.col("_reason").isNull())
     extra = [c for c in ("timestamp",) if c in messages.columns]
-    return (decoded.where(F.col("_reason").isNull())
+    return (decoded
             .select("partition", "offset", *extra, F.col("_sensor").alias("sensor_id"),
                     F.col("_volume").alias("volume"), F.col("_ts").alias("event_ts_ms")))
 
@@ -160,7 +161,13 @@ def message_rejects(messages: DataFrame) -> DataFrame:
 
 
 def window_start_ms(ts_ms: Column, size_ms: int = WINDOW_MS) -> Column:
-    return (ts_ms - F.pmod(ts_ms, F.lit(size_ms))).cast("bigint")
+    """Start of the window an event time falls in; NULL if that start lies below 64 bits."""
+    return F.try_subtract(ts_ms, F.pmod(ts_ms, F.lit(size_ms)).cast("bigint"))
+
+
+def vehicle_total() -> Column:
+    """Sum of the volumes, exact in any order; NULL only if the sum itself exceeds 64 bits."""
+    return F.sum(F.col("volume").cast("decimal(19,0)")).try_cast("bigint").alias("vehicle_total")
 
 
 def window_totals(events: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
@@ -170,7 +177,7 @@ def window_totals(events: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     """
     start = window_start_ms(F.col("event_ts_ms"), size_ms)
     return (events.groupBy("sensor_id", start.alias("window_start_ms"))
-            .agg(F.try_sum("volume").cast("bigint").alias("vehicle_total"))
+            .agg(vehicle_total())
             .select("sensor_id", "window_start_ms",
                     F.try_add(F.col("window_start_ms"), F.lit(size_ms)).alias("window_end_ms"), "vehicle_total"))
 

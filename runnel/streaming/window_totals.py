@@ -18,23 +18,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from runnel.operators import traffic
+from runnel.sources.store import parse_duration
 
-MAX_EVENT_MS = 9_223_372_036_854_775
-WINDOW = "10 minutes"
+# Stream timestamps reach about 285,000 years either way.
+MAX_EVENT_MS = 9_000_000_000_000_000
+WINDOW = "10m"
 DELAY = "10 seconds"
 
 
 def totals_stream(records: DataFrame, window: str = WINDOW, delay: str = DELAY) -> DataFrame:
     """``(sensor_id, window_start_ms, window_end_ms, vehicle_total)`` of a record stream."""
-    # Event times beyond the timestamp range (about 292 million years) cannot be
-    # windowed as timestamps; the stream skips them.
-    events = traffic.decode_messages(records).where(F.abs("event_ts_ms") < F.lit(MAX_EVENT_MS))
-    timed = events.select("sensor_id", "volume", F.timestamp_millis("event_ts_ms").alias("event_time"))
+    # An event time beyond the timestamp range moves the watermark to the range's end,
+    # and is totalled under its own window start.
+    size_ms = int(parse_duration(window).total_seconds() * 1000)
+    at = F.greatest(F.least("event_ts_ms", F.lit(MAX_EVENT_MS)), F.lit(-MAX_EVENT_MS))
+    timed = traffic.decode_messages(records).select(
+        "sensor_id", "volume", traffic.window_start_ms(F.col("event_ts_ms"), size_ms).alias("window_start_ms"),
+        F.timestamp_millis(at).alias("event_time"))
     totals = (timed.withWatermark("event_time", delay)
-              .groupBy("sensor_id", F.window("event_time", window).alias("w"))
-              .agg(F.try_sum("volume").cast("bigint").alias("vehicle_total")))
-    return totals.select("sensor_id", F.unix_millis("w.start").alias("window_start_ms"),
-                         F.unix_millis("w.end").alias("window_end_ms"), "vehicle_total")
+              .groupBy("sensor_id", "window_start_ms", F.window("event_time", f"{size_ms} milliseconds"))
+              .agg(traffic.vehicle_total()))
+    return totals.select("sensor_id", "window_start_ms",
+                         F.try_add("window_start_ms", F.lit(size_ms)).alias("window_end_ms"), "vehicle_total")
 
 
 def start(records: DataFrame, out_dir: str, trigger: dict | None = None, console: bool = False) -> list[StreamingQuery]:
