@@ -78,6 +78,13 @@ def series_stats(points: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("points"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"))
 
 
+def _spread(name: str) -> list[Column]:
+    """Mean and sample deviation of ``value``, free of rounding where all values are equal."""
+    constant = F.min("value") == F.max("value")
+    return [F.when(constant, F.min("value")).otherwise(F.avg("value")).alias(f"{name}_mean"),
+            F.when(constant & (F.count("value") > 1), F.lit(0.0)).otherwise(F.stddev_samp("value")).alias(f"{name}_stddev")]
+
+
 def anomalies_by(points: DataFrame, by=("field",), k: float = 2.0) -> DataFrame:
     """Points more than k sample standard deviations from the mean of their group.
 
@@ -86,7 +93,7 @@ def anomalies_by(points: DataFrame, by=("field",), k: float = 2.0) -> DataFrame:
     nothing.
     """
     by = list(by)
-    stats = points.groupBy(*by).agg(F.avg("value").alias("field_mean"), F.stddev_samp("value").alias("field_stddev"))
+    stats = points.groupBy(*by).agg(*_spread("field"))
     joined = points.join(stats, by)
     return joined.where(F.abs(F.col("value") - F.col("field_mean")) > F.lit(k) * F.col("field_stddev"))
 
@@ -94,8 +101,7 @@ def anomalies_by(points: DataFrame, by=("field",), k: float = 2.0) -> DataFrame:
 def baseline_series_stats(points: DataFrame) -> DataFrame:
     """Mean and sample deviation of the smallest series key (NULLs first, code-point order)."""
     order = [F.col(c).asc_nulls_first() for c in SERIES]
-    first = points.groupBy(*SERIES).agg(F.avg("value").alias("baseline_mean"),
-                                        F.stddev_samp("value").alias("baseline_stddev"))
+    first = points.groupBy(*SERIES).agg(*_spread("baseline"))
     return first.orderBy(*order).limit(1).select("baseline_mean", "baseline_stddev")
 
 

@@ -143,9 +143,7 @@ def write_rollups(spark: SparkSession, rows: DataFrame, store_path: str, written
     """Upsert computed rows into the downsampled store (key includes ``rollup``)."""
     if "rollup" not in rows.columns:
         rows = rows.withColumn("rollup", F.lit(None).cast("string"))
-    return store.append_writes(spark, store_path,
-                               store.generated_writes(rows, ROLLUP_KEY, store.resolve_bound(written_at)),
-                               key=ROLLUP_KEY)
+    return store.upsert_rows(rows, store_path, store.resolve_bound(written_at), ROLLUP_KEY)
 
 
 def climate_backfill_job(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
@@ -270,8 +268,7 @@ def climate_sheet_ingest(spark: SparkSession, tables_dir: str, store_path: str |
     """Ingest the climate sheets into a point store and return its points.
 
     Each sheet's layout is detected from its header (unknown layouts raise); the
-    points are upserted with write ids derived from key and value, so re-ingesting
-    the same sheets adds nothing. Logs the points each sheet contributes.
+    points replace those of equal keys, and re-ingesting the same sheets adds nothing. Logs the points each sheet contributes.
     """
     store_path = store_path or shared_dir(spark, "climate_store")
     points = _ordered_sheet_points(spark, tables_dir, SHEETS).persist()
@@ -280,7 +277,7 @@ def climate_sheet_ingest(spark: SparkSession, tables_dir: str, store_path: str |
         for sheet_no, name in enumerate(SHEETS):
             log.info("sheet %s: %d points", name, per_sheet.get(sheet_no, 0))
         resolved = climate.last_by_order(points)
-        store.append_writes(spark, store_path, store.generated_writes(resolved, POINT_KEY, loaded_at))
+        store.upsert_rows(resolved, store_path, loaded_at)
     finally:
         points.unpersist()
     return store.read_store(spark, store_path).select(*POINT_COLUMNS)

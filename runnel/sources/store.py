@@ -18,6 +18,8 @@ from __future__ import annotations
 import logging
 import re
 from datetime import datetime, timedelta, timezone
+from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,11 +50,13 @@ def latest_points(writes: DataFrame, key: list[str] = POINT_KEY) -> DataFrame:
 
     Key parts compare exactly and NULL tags equal NULL (grouping semantics). The
     aggregate is partial, so a key written many times is combined before the shuffle.
+    Time and id of a write form one number, so that Spark can hash the keys; ordering
+    by a struct would make it sort them.
     """
-    last = F.max_by(F.struct(*[F.col(c) for c in WRITE_COLUMNS]), F.struct("written_at", "write_id"))
-    return (writes.groupBy(*key)
-            .agg(last.alias("_w"), F.count(F.lit(1)).alias("writes"))
-            .select(*key, "_w.value", "_w.write_id", "_w.written_at", "writes"))
+    at = F.coalesce(F.unix_micros("written_at"), F.lit(-10 ** 17)).cast("decimal(18,0)")
+    place = at * F.lit(Decimal(2 ** 64)) + F.coalesce("write_id", F.lit(-2 ** 63)).cast("decimal(19,0)")
+    return (writes.select(*key, *WRITE_COLUMNS, place.alias("_place")).groupBy(*key)
+            .agg(*[F.max_by(c, "_place").alias(c) for c in WRITE_COLUMNS], F.count(F.lit(1)).alias("writes")))
 
 
 # ---------------------------------------------------------------------------
@@ -173,14 +177,19 @@ def append_writes(spark: SparkSession, store_path: str, writes: DataFrame,
         parts = [r[grain] for r in batch.select(grain).distinct().collect()]
         held = existing.where(F.col(grain).isin(parts)).select(grain, "write_id")
         batch = batch.join(held, [grain, "write_id"], "left_anti")
+    return _append(batch, store_path, grain)
+
+
+def _append(batch: DataFrame, store_path: str, grain: str) -> int:
+    """Append writes that carry their partition column; returns how many."""
     batch = batch.persist()
     try:
         added = batch.count()
         if added:
-            # Contiguous (month, write_id) ranges per task: each task writes few month
+            # Contiguous (month, time) ranges per task: each task writes few month
             # folders, and a month holding many writes is split over several tasks.
-            n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-            (batch.repartitionByRange(n, grain, "write_id")
+            n = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            (batch.repartitionByRange(n, grain, "time", "write_id")
              .write.mode("append").partitionBy(grain).parquet(store_path))
     finally:
         batch.unpersist()
@@ -188,6 +197,28 @@ def append_writes(spark: SparkSession, store_path: str, writes: DataFrame,
     return added
 
 
+def upsert_rows(rows: DataFrame, store_path: str, written_at: datetime, key: list[str] = POINT_KEY,
+                grain: str = "month") -> int:
+    """Give computed rows (rollups, sheet points) to the store; returns the number written.
+
+    ``rows`` holds one ``value`` per key. A row replaces the current value of its key, and
+    one whose value the store holds already is skipped, so a rerun adds nothing. Every
+    load's writes rank after all earlier ones, whatever ``written_at`` says.
+    """
+    batch = rows.select(*key, "value").withColumn(grain, partition_of(F.col("time"), grain))
+    held, load, at = _read_log(rows.sparkSession, store_path), 1, epoch_micros(written_at)
+    if held is not None:
+        last_id, last_at = held.agg(F.max("write_id"), F.max(F.unix_micros("written_at"))).first()
+        load, at = max(last_id or 0, 0) + 1, max(last_at or at, at)
+        parts = [r[grain] for r in batch.select(grain).distinct().collect()]
+        current = latest_points(held.where(F.col(grain).isin(parts)), key)
+        current = current.select(*[F.col(c).alias(f"held_{c}") for c in (*key, "value")])
+        same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"held_{c}")) for c in (*key, "value")])
+        batch = batch.join(current, same, "left_anti")
+    return _append(batch.withColumns({"write_id": F.lit(load).cast("bigint"), "written_at": F.timestamp_micros(F.lit(at))}),
+                   store_path, grain)
+
+
 def read_store(spark: SparkSession, store_path: str, start=None, stop=None,
                key: list[str] = POINT_KEY, now=None, grain: str = "month") -> DataFrame:
     """Current points of a store in [start, stop), reading only the overlapping months.
@@ -198,21 +229,3 @@ def read_store(spark: SparkSession, store_path: str, start=None, stop=None,
     hi = resolve_bound(stop, now) if stop is not None else None
     log_df = month_range(spark.read.parquet(store_path), lo, hi, grain)
     return latest_points(time_range(log_df, lo, hi), key)
-
-
-def write_points_table(points: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write points as a table partitioned by month of time."""
-    points.withColumn("month", month_of(F.col("time"))).write.mode(mode).partitionBy("month").parquet(path)
-
-
-def generated_writes(rows: DataFrame, key: list[str], written_at: datetime) -> DataFrame:
-    """Give computed rows (rollups, ingested sheet points) store write columns.
-
-    ``write_id`` is a hash of the key and value, so writing the same rows again is
-    recognised and skipped; ``written_at`` orders them after earlier writes.
-    """
-    return rows.select(
-        *key, "value",
-        F.xxhash64(*[F.col(c) for c in key], F.col("value")).alias("write_id"),
-        ts_literal(written_at).alias("written_at"),
-    )

@@ -14,7 +14,8 @@ is in, so the run at h is due. Each micro-batch:
 Every step is idempotent (writes and rows are keyed), so a micro-batch replayed
 after a failure neither repeats nor skips an hour, and a restarted query resumes
 from its checkpoint and the progress table. ``flush`` runs the remaining hours up
-to a given hour, for the end of a stream or a clock tick.
+to a given hour, for the end of a stream or a clock tick. It does not record them as
+done: if more writes to such an hour arrive, its next run replaces the rows.
 """
 
 from __future__ import annotations
@@ -78,8 +79,11 @@ def _floor_hour(moment: datetime) -> datetime:
     return moment.replace(minute=0, second=0, microsecond=0)
 
 
-def run_hours(spark: SparkSession, out_dir: str, upto: datetime) -> int:
-    """Run every hour after the last recorded one up to ``upto``; returns rows stored."""
+def run_hours(spark: SparkSession, out_dir: str, upto: datetime, complete: bool = True) -> int:
+    """Run every hour after the last recorded one up to ``upto``; returns rows stored.
+
+    Only ``complete`` hours, whose writes are all in, are recorded as done.
+    """
     paths = _paths(out_dir)
     done = _last_done(spark, out_dir)
     if done is not None and upto <= done:
@@ -92,9 +96,9 @@ def run_hours(spark: SparkSession, out_dir: str, upto: datetime) -> int:
     if lo is not None:
         writes = store.month_range(writes, lo - timedelta(hours=1), upto, LOG_GRAIN)
     runs = ts.hourly_runs(writes, after=None if lo is None else lo, upto=upto)
-    rows = store.generated_writes(runs, ROLLUP_KEY, upto)
-    added = store.append_writes(spark, paths["rollups"], rows, key=ROLLUP_KEY)
-    spark.createDataFrame([(store.epoch_micros(upto),)], "hour_us bigint").write.mode("append").parquet(paths["progress"])
+    added = store.upsert_rows(runs, paths["rollups"], upto, ROLLUP_KEY)
+    if complete:
+        spark.createDataFrame([(store.epoch_micros(upto),)], "hour_us bigint").write.mode("append").parquet(paths["progress"])
     log.info("downsampled hours up to %s: %d rows", upto.isoformat(), added)
     return added
 
@@ -136,7 +140,7 @@ def flush(spark: SparkSession, out_dir: str, upto: datetime | None = None) -> in
         if latest is None:
             return 0
         upto = latest if _floor_hour(latest) == latest else _floor_hour(latest) + timedelta(hours=1)
-    return run_hours(spark, out_dir, upto)
+    return run_hours(spark, out_dir, upto, complete=False)
 
 
 def rollups(spark: SparkSession, out_dir: str) -> DataFrame:
