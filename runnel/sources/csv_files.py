@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from runnel.functions.text import WHITESPACE
 
 _BOM = "\ufeff"
+BROADCAST_FILES = 50_000
 
 
 def read_commented_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -37,6 +38,8 @@ def read_commented_csv(spark: SparkSession, path: str) -> DataFrame:
     header_rows = spark.createDataFrame(
         [(h["file"], h["pos"], [layout.index(name) for name in names]) for h, layout in zip(headers, layouts)],
         "file string, header_pos bigint, places array<int>")
+    if len(headers) <= BROADCAST_FILES:
+        header_rows = F.broadcast(header_rows)
     body = kept.join(header_rows, "file").where(F.col("pos") != F.col("header_pos"))
     schema = ", ".join(f"`c{i}` string" for i in range(len(names)))
     options = {"nullValue": "\u0000", "emptyValue": "", "escape": '"'}
