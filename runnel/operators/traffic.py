@@ -144,7 +144,7 @@ def decode_messages(messages: DataFrame, strict: bool = False) -> DataFrame:
         decoded = decoded.where(F.when(F.col("_reason").isNull(), True).otherwise(failure))
     else:
         decoded = decoded.where(F.col("_reason").isNull())
-    extra = [c for c in ("timestamp",) if c in messages.columns]
+    extra = [c for c in ("timestamp", "number") if c in messages.columns]
     return (decoded
             .select("partition", "offset", *extra, F.col("_sensor").alias("sensor_id"),
                     F.col("_volume").alias("volume"), F.col("_ts").alias("event_ts_ms")))

@@ -17,6 +17,7 @@ from runnel.operators import arrival, traffic
 from runnel.session import configure, cut_lineage_counted, shared_dir
 from runnel.sources import topic
 from runnel.sources.tables import read_table
+from runnel.streaming import arrival_totals
 from runnel.streaming import window_totals as streaming_totals
 
 log = logging.getLogger("runnel.traffic")
@@ -80,11 +81,34 @@ def stream_window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.window_totals(decode_telemetry(spark, tables_dir))
 
 
-def traffic_window_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final totals of the watermarked stream, with each event judged by the
-    watermark it meets on arrival (in timestamp, partition, offset order)."""
-    events = traffic.decode_messages(telemetry_messages(spark, tables_dir))
-    return arrival.final_window_totals(events)
+def traffic_window_totals_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Consume the topic as a stream until caught up; returns each closed window's final total.
+
+    Events are judged by the watermark they meet on arrival. Report lines are written
+    under ``out_dir`` as windows close, and a later call with the same ``out_dir`` resumes.
+    """
+    configure(spark)
+    out_dir = out_dir or shared_dir(spark, "window_totals")
+    return arrival_totals.run_until_caught_up(topic.read_topic_stream(spark, tables_dir), out_dir)
+
+
+def traffic_window_totals_microbatch(spark: SparkSession, tables_dir: str, batch_size: int = 200) -> DataFrame:
+    """Window totals when lateness is judged per batch of records, to compare with the per-event rule."""
+    records = telemetry_messages(spark, tables_dir).select("timestamp", "partition", "offset", "value")
+    return arrival.batch_window_totals(records, traffic.decode_messages, batch_size)
+
+
+def traffic_replay_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the cleaned counts in order of event time, then consume that topic as a stream.
+
+    Offsets of the published topic rise with event time over all partitions, so they give
+    the order of arrival and no event is late.
+    """
+    out_dir = out_dir or shared_dir(spark, "traffic_replay")
+    topic_path = f"{out_dir}/topic"
+    traffic_publish_job(spark, tables_dir, topic_path)
+    records = spark.readStream.schema(spark.read.parquet(topic_path).schema).parquet(topic_path)
+    return arrival_totals.run_until_caught_up(records, f"{out_dir}/totals", place=F.col("offset"))
 
 
 def stream_late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,6 +122,7 @@ def stream_late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def window_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines the streaming job writes as windows close, with the window each describes."""
     return traffic.report_lines(traffic_window_totals_job(spark, tables_dir))
 
 
