@@ -95,6 +95,37 @@ def label_series(df: DataFrame) -> DataFrame:
                      field_stem(_cell(headers, "type")).alias("field_stem"))
 
 
+def projection_changes(df: DataFrame, first_projected: int = 2020) -> DataFrame:
+    """Projected monthly means against the historical mean of the same place, quantity and month.
+
+    Rows equal in every column count once. A row is historical when its span's year lies
+    before ``first_projected`` or its span reads 'historical'; other undated rows are left
+    out. Returns ``(community, field_stem, scenario, year, month, historical_mean,
+    projected_mean, change)``, the last three rounded to nine decimals.
+    """
+    headers = header_map(df)
+    span = _cell(headers, "daterange")
+    cells = F.array(*[F.struct(F.lit(n).alias("month"), _cell(headers, m + "mean").alias("cell"))
+                      for n, m in enumerate(MONTHS, start=1)])
+    dated = evaluate_once(df.distinct().select(
+        *[c for c in series_labels(df)[1:3]], field_stem(_cell(headers, "type")).alias("field_stem"),
+        span_year(span).alias("year"), F.coalesce(lower_trimmed(span) == "historical", F.lit(False)).alias("named"),
+        cells.alias("cells")))
+    past = F.col("named") | (F.col("year") < first_projected)
+    values = evaluate_once(
+        dated.where(F.col("named") | F.col("year").isNotNull())
+        .select("community", "scenario", "field_stem", "year", past.alias("past"), F.inline("cells"))
+        .select("community", "scenario", "field_stem", "year", "past", "month", finite_number(F.col("cell")).alias("value"))
+    ).where(F.col("value").isNotNull())
+    place = ["community", "field_stem", "month"]
+    historical = values.where("past").groupBy(*place).agg(F.avg("value").alias("historical"))
+    projected = values.where("not past").groupBy(*place, "scenario", "year").agg(F.avg("value").alias("projected"))
+    return projected.join(historical, place).select(
+        "community", "field_stem", "scenario", "year", "month", F.round("historical", 9).alias("historical_mean"),
+        F.round("projected", 9).alias("projected_mean"),
+        F.round(F.col("projected") - F.col("historical"), 9).alias("change"))
+
+
 def _month_cells(df: DataFrame) -> list[tuple[int, str, str]]:
     """(month number, field suffix, column) per month cell.
 

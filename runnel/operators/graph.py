@@ -151,10 +151,10 @@ def neighbours(edges: DataFrame, targets: DataFrame) -> DataFrame:
     """``(patent, references_out, cited_by)`` for each target that is a vertex.
 
     Each direction is aggregated separately (no out x in row product); lists are
-    sorted and distinct, empty rather than NULL.
+    sorted and distinct, empty rather than NULL. A target is a vertex if either list
+    has an entry, so only the targets' own edges are shuffled.
     """
     wanted = targets.select(F.col(targets.columns[0]).cast("bigint").alias("patent")).distinct()
-    present = wanted.join(citation_vertices(edges), "patent", "left_semi")
     out = (edges.join(wanted.withColumnRenamed("patent", "citing"), "citing", "left_semi")
            .groupBy(F.col("citing").alias("patent"))
            .agg(F.sort_array(F.collect_set("cited")).alias("references_out")))
@@ -162,7 +162,7 @@ def neighbours(edges: DataFrame, targets: DataFrame) -> DataFrame:
            .groupBy(F.col("cited").alias("patent"))
            .agg(F.sort_array(F.collect_set("citing")).alias("cited_by")))
     empty = F.array().cast("array<bigint>")
-    return (present.join(out, "patent", "left").join(inc, "patent", "left")
+    return (out.join(inc, "patent", "full")
             .select("patent",
                     F.coalesce("references_out", empty).alias("references_out"),
                     F.coalesce("cited_by", empty).alias("cited_by")))

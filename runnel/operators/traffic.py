@@ -78,13 +78,16 @@ def _cleaned(picked: DataFrame) -> DataFrame:
 
 
 def normalize(picked: DataFrame) -> DataFrame:
-    """Typed events from picked columns; rows with an unreadable time or volume are dropped."""
+    """Typed events from picked columns; rows with an unreadable time or volume are dropped.
+
+    Extras that ``picked`` lacks are left out.
+    """
     sensor = strip_ws(F.col("sensor_raw"))
     sensor = F.when(sensor.isNull() | (sensor == ""), F.lit("unknown")).otherwise(sensor)
     return (_cleaned(picked).where(F.col("_ts").isNotNull() & F.col("_volume").isNotNull())
             .select(sensor.alias("sensor_id"), iso_utc_text(F.col("_ts")).alias("event_time"),
                     epoch_millis(F.col("_ts")).alias("event_ts_ms"), F.col("_volume").alias("volume"),
-                    *[F.coalesce(F.col(n), F.lit("")).alias(n) for n in EXTRA_NAMES]))
+                    *[F.coalesce(F.col(n), F.lit("")).alias(n) for n in EXTRA_NAMES if n in picked.columns]))
 
 
 def rejects(picked: DataFrame, id_col: str = "record_id") -> DataFrame:
@@ -135,18 +138,20 @@ def _decoded(messages: DataFrame) -> DataFrame:
 def decode_messages(messages: DataFrame, strict: bool = False) -> DataFrame:
     """``(partition, offset, sensor_id, volume, event_ts_ms)`` of decodable messages.
 
+    Place columns (partition, offset, timestamp, number) are kept where the input has them.
+
     Defaults: a missing or null sensor is 'unknown' and a missing or null volume 0.
     With ``strict`` an undecodable message fails the job instead of being dropped.
     """
-    decoded = _decoded(messages)
+    keys = [c for c in ("partition", "offset", "timestamp", "number") if c in messages.columns]
+    decoded = _decoded(messages.select(*keys, "value"))
     if strict:
         failure = F.raise_error(F.concat(F.lit("undecodable message: "), F.col("_reason"))).cast("boolean")
         decoded = decoded.where(F.when(F.col("_reason").isNull(), True).otherwise(failure))
     else:
         decoded = decoded.where(F.col("_reason").isNull())
-    extra = [c for c in ("timestamp", "number") if c in messages.columns]
     return (decoded
-            .select("partition", "offset", *extra, F.col("_sensor").alias("sensor_id"),
+            .select(*keys, F.col("_sensor").alias("sensor_id"),
                     F.col("_volume").alias("volume"), F.col("_ts").alias("event_ts_ms")))
 
 
@@ -182,6 +187,63 @@ def window_totals(events: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
                     F.try_add(F.col("window_start_ms"), F.lit(size_ms)).alias("window_end_ms"), "vehicle_total"))
 
 
+QUARTER_MS = 900_000
+DAY_QUARTERS = 96
+
+
+def peak_hours(events: DataFrame) -> DataFrame:
+    """``(sensor_id, day, peak_start, peak_total, day_total, peak_hour_factor)``.
+
+    The busiest hour of each sensor's UTC day, starting at any quarter-hour; ties go to
+    the earliest. The factor compares it with four times its busiest quarter-hour and is
+    NULL where that is zero. Events are summed per quarter-hour before anything else.
+    """
+    ts = F.col("event_ts_ms")
+    quarters = (events.groupBy("sensor_id", F.floor(ts / F.lit(QUARTER_MS)).alias("quarter"))
+                .agg(F.sum(F.col("volume").cast("decimal(38,0)")).alias("total")))
+    slot = F.pmod("quarter", F.lit(DAY_QUARTERS)).cast("int")
+    last_start = F.least(slot, F.lit(DAY_QUARTERS - 4))
+    hours = (quarters.select("sensor_id", F.floor(F.col("quarter") / F.lit(DAY_QUARTERS)).cast("int").alias("day"), "total",
+                             last_start.alias("last_start"),
+                             F.explode(F.sequence(F.greatest(slot - 3, F.lit(0)), last_start)).alias("start"))
+             .groupBy("sensor_id", "day", "start")
+             .agg(F.sum("total").alias("total"), F.max("total").alias("top"), F.count(F.lit(1)).alias("held"),
+                  # Each quarter-hour adds to the day's total once.
+                  F.sum(F.when(F.col("start") == F.col("last_start"), F.col("total"))).alias("own")))
+    top = F.when(F.col("held") < 4, F.greatest("top", F.lit(0).cast("decimal(38,0)"))).otherwise(F.col("top"))
+    best = F.max(F.struct("total", (-F.col("start")).alias("early"), top.alias("top")))
+    days = hours.groupBy("sensor_id", "day").agg(best.alias("best"), F.sum("own").alias("day_total"))
+    day = F.date_from_unix_date("day")
+    minutes = F.col("day").cast("bigint") * 1440 - F.col("best.early") * 15
+    return days.select("sensor_id", day.alias("day"), F.timestamp_seconds(minutes * 60).alias("peak_start"),
+                       F.col("best.total").try_cast("bigint").alias("peak_total"),
+                       F.col("day_total").try_cast("bigint").alias("day_total"),
+                       F.when(F.col("best.top") != 0, F.col("best.total").cast("double")
+                              / (4 * F.col("best.top").cast("double"))).alias("peak_hour_factor"))
+
+
+def hourly_forecast(events: DataFrame, cutoff: str, days: int = 7, weight: float = 8.0) -> DataFrame:
+    """``(sensor_id, hour, actual, baseline, forecast)`` for the days that follow ``cutoff``.
+
+    A sensor's forecast is its mean hourly total, moved towards its mean at that hour of
+    the week as far as the number of such hours seen outweighs ``weight``. Only events
+    before the cutoff are learned from; hours without events have no total.
+    """
+    hours = (events.groupBy("sensor_id", F.floor(F.col("event_ts_ms") / F.lit(3_600_000)).alias("hour"))
+             .agg(F.sum(F.col("volume").cast("decimal(38,0)")).alias("total")))
+    first = F.unix_seconds(F.lit(cutoff).cast("timestamp")) / F.lit(3600)
+    past, due = hours.where(F.col("hour") < first), hours.where(
+        (F.col("hour") >= first) & (F.col("hour") < first + F.lit(24 * days)))
+    of_week = F.pmod("hour", F.lit(168)).alias("of_week")
+    slots = past.groupBy("sensor_id", of_week).agg(F.sum("total").cast("double").alias("sum"), F.count(F.lit(1)).alias("n"))
+    baselines = slots.groupBy("sensor_id").agg((F.sum("sum") / F.sum("n")).alias("baseline"))
+    learned = (F.coalesce("sum", F.lit(0.0)) + F.lit(weight) * F.col("baseline")) / (F.coalesce("n", F.lit(0)) + F.lit(weight))
+    return (due.select("sensor_id", "hour", of_week, "total").join(baselines, "sensor_id")
+            .join(slots, ["sensor_id", "of_week"], "left")
+            .select("sensor_id", F.timestamp_seconds(F.col("hour") * 3600).alias("hour"),
+                    F.col("total").try_cast("bigint").alias("actual"), "baseline", learned.alias("forecast")))
+
+
 def report_lines(totals: DataFrame) -> DataFrame:
     """``(sensor_id, window_start_ms, line)`` in the printed report format."""
     line = F.format_string("sensor=%s  window=[%d .. %d]  vehicle_total=%d",

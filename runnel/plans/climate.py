@@ -220,6 +220,11 @@ def label_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return climate.label_series(read_sheet(spark, tables_dir, "climate_monthly_stats"))
 
 
+def climate_projection_change_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each projected monthly mean departs from the historical one of the same place."""
+    return climate.projection_changes(read_sheet(spark, tables_dir, "climate_monthly_stats"))
+
+
 def unpivot_monthly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     sheet = read_sheet(spark, tables_dir, "climate_monthly_stats")
     return climate.unpivot_wide(sheet, use_decade=False)

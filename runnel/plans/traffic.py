@@ -58,7 +58,23 @@ def traffic_publish_job(spark: SparkSession, tables_dir: str, topic_path: str |
 
 
 def traffic_totals_from_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return traffic.window_totals(normalize_telemetry(spark, tables_dir))
+    return traffic.window_totals(sensor_events(spark, tables_dir))
+
+
+def sensor_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned counts without their descriptive text, which then is never read."""
+    picked = traffic.pick_columns(traffic_counts(spark, tables_dir))
+    return traffic.normalize(picked.select("sensor_raw", "time_raw", "volume_raw"))
+
+
+def traffic_peak_hour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sensor's busiest hour of every day, for sizing roads and signals."""
+    return traffic.peak_hours(sensor_events(spark, tables_dir))
+
+
+def traffic_forecast_job(spark: SparkSession, tables_dir: str, cutoff="2024-06-24T00:00:00Z") -> DataFrame:
+    """Hourly traffic of the week after ``cutoff``, forecast from the counts before it."""
+    return traffic.hourly_forecast(sensor_events(spark, tables_dir), cutoff)
 
 
 def telemetry_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,7 +83,7 @@ def telemetry_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return traffic.decode_messages(telemetry_messages(spark, tables_dir)).drop("timestamp")
+    return traffic.decode_messages(telemetry_messages(spark, tables_dir).drop("timestamp"))
 
 
 def message_reject_report(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
@@ -78,7 +94,7 @@ def message_reject_report(spark: SparkSession, tables_dir: str, quarantine_path:
 
 def stream_window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Totals over every decoded event, however late (batch form)."""
-    return traffic.window_totals(decode_telemetry(spark, tables_dir))
+    return traffic.window_totals(traffic.decode_messages(telemetry_messages(spark, tables_dir).select("value")))
 
 
 def traffic_window_totals_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runnel.operators import graph
+from runnel.operators import graph, structure
 from runnel.session import configure, shared_dir
 from runnel.sources.edge_lists import parse_edge_lines
 from runnel.sources.reports import write_csv_report
@@ -23,27 +23,33 @@ def web_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_edge_lines(read_table(spark, tables_dir, "web_links"))
 
 
+def web_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(src, dst)`` alone, for jobs that don't need the place of a line."""
+    configure(spark)
+    return parse_edge_lines(read_table(spark, tables_dir, "web_links"), id_col=None)
+
+
 def edge_list_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return web_edges(spark, tables_dir)
 
 
 def in_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph.in_degree(web_edges(spark, tables_dir))
+    return graph.in_degree(web_links(spark, tables_dir))
 
 
 def degree_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph.degree_distribution(graph.in_degree(web_edges(spark, tables_dir)))
+    return graph.degree_distribution(graph.in_degree(web_links(spark, tables_dir)))
 
 
 def top_destinations(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
     """The ranked top-k destinations, repeated edges counted."""
-    return graph.top_k(graph.in_degree(web_edges(spark, tables_dir)), k)
+    return graph.top_k(graph.in_degree(web_links(spark, tables_dir)), k)
 
 
 def web_out_degree_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(out_degree, num_nodes)``: how many source vertices link to each number of
     destinations (repeats counted), ascending; the companion of the in-degree report."""
-    return graph.degree_distribution(graph.out_degree(web_edges(spark, tables_dir)), "out_degree")
+    return graph.degree_distribution(graph.out_degree(web_links(spark, tables_dir)), "out_degree")
 
 
 def hub_edges(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
@@ -53,28 +59,38 @@ def hub_edges(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame
 
 
 def hub_edge_share(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
-    degrees = graph.in_degree(web_edges(spark, tables_dir))
+    degrees = graph.in_degree(web_links(spark, tables_dir))
     return graph.hub_edge_share(degrees, graph.top_k(degrees, k))
 
 
 def web_graph_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph.graph_counts(web_edges(spark, tables_dir))
+    return graph.graph_counts(web_links(spark, tables_dir))
 
 
 def web_top_destinations_distinct(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
-    return graph.top_k(graph.distinct_in_degree(web_edges(spark, tables_dir)), k)
+    return graph.top_k(graph.distinct_in_degree(web_links(spark, tables_dir)), k)
 
 
 def web_distinct_vertices_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph.approx_vertex_count(web_edges(spark, tables_dir))
+    return graph.approx_vertex_count(web_links(spark, tables_dir))
 
 
 def in_degree_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph.degree_quantiles(graph.in_degree(web_edges(spark, tables_dir)))
+    return graph.degree_quantiles(graph.in_degree(web_links(spark, tables_dir)))
 
 
 def top_destinations_approx(spark: SparkSession, tables_dir: str, fraction: float = 0.001) -> DataFrame:
-    return graph.heavy_destinations(graph.in_degree(web_edges(spark, tables_dir)), fraction)
+    return graph.heavy_destinations(graph.in_degree(web_links(spark, tables_dir)), fraction)
+
+
+def web_pagerank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of every page: links from important pages weigh more than plain in-degree shows."""
+    return structure.pagerank(web_links(spark, tables_dir))
+
+
+def web_clustering_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How tightly each page's neighbours link to each other."""
+    return structure.clustering(web_links(spark, tables_dir))
 
 
 def web_indegree_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None, k: int = TOP_K) -> DataFrame:
@@ -86,7 +102,7 @@ def web_indegree_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     destination, far smaller than the edge list.
     """
     out_dir = out_dir or shared_dir(spark, "web_indegree")
-    edges = web_edges(spark, tables_dir)
+    edges = web_links(spark, tables_dir)
     degrees = graph.in_degree(edges).persist()
     try:
         top = graph.top_k(degrees, k)

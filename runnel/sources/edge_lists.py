@@ -9,20 +9,20 @@ from runnel.functions import int64_text, split_ws, strip_ws
 from runnel.operators.common import evaluate_once
 
 
-def parse_edge_lines(lines: DataFrame, line_col: str = "line", id_col: str = "line_no") -> DataFrame:
+def parse_edge_lines(lines: DataFrame, line_col: str = "line", id_col: str | None = "line_no") -> DataFrame:
     """Link-list lines to integer edges ``(line_no, src, dst)``.
 
     Lines starting with '#' are comments. A line is split at runs of white space,
     keeping a leading empty piece, so an indented line has no valid source. The
     first two pieces must be signed 64-bit integers; later pieces are ignored.
-    Repeated edges and self-loops are kept.
+    Repeated edges and self-loops are kept. Without an ``id_col``, only the ids are read.
     """
     # At most three pieces: the ids and an untouched rest (a long anchor text stays whole).
     pieces = F.split(F.col(line_col), "[ \t\r\n\f\x0B]+", 3)
     src = int64_text(F.get(pieces, 0), trim=False)
     dst = int64_text(F.get(pieces, 1), trim=False)
     parsed = evaluate_once(lines.where(~F.col(line_col).startswith("#"))
-                           .select(F.col(id_col).alias("line_no"), src.alias("src"), dst.alias("dst")))
+                           .select(*([F.col(id_col).alias("line_no")] if id_col else []), src.alias("src"), dst.alias("dst")))
     return parsed.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
 
 
