@@ -69,12 +69,14 @@ def time_range_scan(spark: SparkSession, tables_dir: str, start="2024-03-01T00:0
                     store_path: str | None = None) -> DataFrame:
     """Store points with start <= time < stop; bounds absolute or relative to ``now``.
 
-    The write log is first merged into a month-partitioned store; the read then
-    lists only the months overlapping the range.
+    With ``store_path``, a store kept by ``climate_store_upsert`` is read as it stands.
+    Without it, the write log is first put into a new one. Either way only the months
+    that overlap the range are read from the store.
     """
-    store_path = store_path or shared_dir(spark, "point_store")
-    store.append_writes(spark, store_path, point_writes(spark, tables_dir))
-    return store.read_store(spark, store_path, start, stop, now=now).select(*POINT_COLUMNS)
+    if store_path is None:
+        store_path = shared_dir(spark, "point_store")
+        store.append_writes(spark, store_path, point_writes(spark, tables_dir))
+    return store.read_store(configure(spark), store_path, start, stop, now=now).select(*POINT_COLUMNS)
 
 
 def expire_store(spark: SparkSession, store_path: str, out_path: str, now, retention=RETENTION) -> None:
