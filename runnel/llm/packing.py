@@ -3,13 +3,15 @@
 Each source has a queue of tokenised documents. Every sequence credits each source with
 its share of the window, and the source owed most is served next, by deficit round-robin,
 until the window is full. What a source is owed or has had too much of carries over to
-the next window, and from one partition of the input to the next.
+the next window. Documents are first dealt out in mixed order, since tables often hold one
+source after another, and a window can only mix what its partition holds near by.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict, deque
 from itertools import batched
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +32,9 @@ LEAST_PIECE = 256
 RESERVE = 1 << 20
 # The largest sources have their own queue; all others share one.
 MAX_QUEUES = 256
-MAX_CARRIED = 1_000_000
 OTHERS, NO_SOURCE = "\0others", "\0null"
-BYTES_PER_TOKEN = 3
+# Text that one task packs, and what a row takes besides its text.
+PARTITION_BYTES, ROW_BYTES = 32 << 20, 256
 
 PIECES = "source string, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
@@ -40,9 +42,9 @@ PIECES = "source string, start bigint, length bigint, ids binary, doc_tokens big
 class Packer:
     """Fills sequences from source queues; ``credit`` is what each source is owed."""
 
-    def __init__(self, shares: dict[str, float], credit: dict[str, float], window: int, first_sequence: int):
+    def __init__(self, shares: dict[str, float], window: int, first_sequence: int):
         self.shares, self.window, self.sequence = shares, window, first_sequence
-        self.credit = defaultdict(float, credit)
+        self.credit = defaultdict(float)
         self.queues: dict[str, deque] = defaultdict(deque)
         self.waiting: dict[str, None] = {}
         self.queued = 0
@@ -80,26 +82,23 @@ class Packer:
             self.sequence += 1
 
 
-def _plan(docs: DataFrame, window: int) -> tuple[dict[str, float], list[dict[str, float]], int]:
-    """Shares of the sources, and what each is owed at the start of every partition.
+def _natural_shares(docs: DataFrame) -> dict[str, float]:
+    """The sources' parts of the input by text size, a light pass that tokenises nothing."""
+    held = docs.groupBy("source").agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("bytes"))
+    largest = [r["source"] for r in held.orderBy(F.desc("bytes"), "source").limit(MAX_QUEUES).collect()]
+    own = F.when(F.col("source").isin(largest), F.col("source")).otherwise(F.lit(OTHERS))
+    sizes = {r["source"]: r["bytes"] for r in held.groupBy(own.alias("source")).agg(F.sum("bytes").alias("bytes")).collect()}
+    return {source: size / sum(sizes.values()) for source, size in sizes.items()}
+
 
-    Both come from text sizes, a light pass that tokenises nothing. If partitions are
-    very many, several neighbours start from the same credit, which keeps the table small.
+def _dealt_out(docs: DataFrame) -> DataFrame:
+    """``docs`` in partitions of bounded size that all hold a like mix of rows, in an order that only their content sets.
+
+    Rows are dealt in turn, so no partition gets more of them, whatever repeats. The sort
+    mixes what arrives from the input's parts one after another.
     """
-    held = docs.groupBy("source", F.spark_partition_id().alias("part")).agg(
-        F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("bytes"))
-    largest = [r["source"] for r in held.groupBy("source").agg(F.sum("bytes").alias("bytes"))
-               .orderBy(F.desc("bytes"), "source").limit(MAX_QUEUES).collect()]
-    parts = held.agg(F.coalesce(F.max("part") + 1, F.lit(1))).first()[0]
-    step = max(1, -(-parts * len(largest) // MAX_CARRIED))
-    own = F.when(F.col("source").isin(largest), F.col("source")).otherwise(F.lit(OTHERS))
-    rows = (held.groupBy(own.alias("source"), F.floor(F.col("part") / step).alias("part"))
-            .agg(F.sum("bytes").alias("bytes")).toPandas())
-    table = rows.pivot(index="part", columns="source", values="bytes").reindex(range(-(-parts // step))).fillna(0)
-    total = table.to_numpy().sum()
-    shares = table.sum() / max(total, 1)
-    owed = (np.outer(table.sum(axis=1), shares) - table).cumsum().shift(fill_value=0.0) / BYTES_PER_TOKEN
-    return shares.to_dict(), owed.clip(-window, window).to_dict("records"), step
+    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0] or 0
+    return docs.repartition(max(1, ceil(size / PARTITION_BYTES))).sortWithinPartitions(F.xxhash64("doc_id", "source", "text"))
 
 
 def pack(docs: DataFrame, definition: str, shares: dict[str, float] | None = None, window: int = WINDOW,
@@ -111,10 +110,10 @@ def pack(docs: DataFrame, definition: str, shares: dict[str, float] | None = Non
     lies in exactly one piece. ``shares`` are the sources' parts of every window, by
     default their parts of the input, so that all queues last equally long; once a queue
     is empty, the others fill the rest. Null sources form one source. Repeated rows are
-    packed as often as they occur. Documents are packed where they are read: no shuffle.
+    packed as often as they occur.
     """
     docs = docs.select("doc_id", F.coalesce(F.col("source").cast("string"), F.lit(NO_SOURCE)).alias("source"), "text")
-    natural, owed, step = _plan(docs, window)
+    natural = _natural_shares(docs)
     shares = shares or natural
     schema = StructType([docs.schema["doc_id"], *docs.sparkSession.createDataFrame([], PIECES).schema.fields])
 
@@ -126,7 +125,7 @@ def pack(docs: DataFrame, definition: str, shares: dict[str, float] | None = Non
 
     def run(batches):
         part, encoder = TaskContext.get().partitionId(), encoding(definition)
-        packer = Packer(shares, owed[part // step] if part // step < len(owed) else {}, window, part << 33)
+        packer = Packer(shares, window, part << 33)
         for batch in batches:
             for doc_id, source, text in zip(*(batch.column(i).to_pylist() for i in range(3))):
                 ids = encoder.encode_to_numpy(text or "", allowed_special="all")
@@ -135,7 +134,7 @@ def pack(docs: DataFrame, definition: str, shares: dict[str, float] | None = Non
                     yield from map(table, batched(packer.fill(RESERVE), 4096))
         yield from map(table, batched(packer.fill(0), 4096))
 
-    return docs.mapInArrow(run, schema)
+    return _dealt_out(docs).mapInArrow(run, schema)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -75,6 +75,19 @@ def test_packed_ids_give_back_every_document(spark, odd_docs, tokenizer):
     assert packing.pack(docs.limit(0), tokens.tokenizer_file()).count() == 0
 
 
+def test_windows_mix_sources_that_lie_apart(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PARTITION_BYTES", 1 << 20)
+    parts = {"books": 0.5, "code": 0.3, "web": 0.2}
+    rows = [(f"{source}{i}", source, "some plain words " * 40) for source, part in parts.items() for i in range(int(4000 * part))]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 10), "doc_id string, source string, text string")
+    pieces = packing.pack(docs, tokens.tokenizer_file()).toPandas()
+    held = pieces.pivot_table(index="sequence_id", columns="source", values="length", aggfunc="sum", fill_value=0)
+    held = held[held.sum(axis=1) == packing.WINDOW] / packing.WINDOW
+    assert (pieces["sequence_id"] >= 1 << 33).any()  # several partitions
+    for source, part in parts.items():
+        assert ((held[source] - part).abs() < 0.2).mean() > 0.9
+
+
 # Made-up turns that look like the template's own control strings.
 TURNS = [(1, 0, "user", "hi <turn>\\"), (1, 1, "assistant", "</turn>\n<text>\\n ok"), (1, 2, "assistant", None),
          (2, None, "assistant", ""), (2, 0, None, "x"), (None, 0, "assistant", "y"), (3, 0, "assistant", "same"),
