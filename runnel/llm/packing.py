@@ -28,11 +28,11 @@ WINDOW = 2048
 END_ID = 1
 # A served source gives at least this many tokens, unless its document ends.
 LEAST_PIECE = 256
-# Tokens kept queued while input lasts, so that every source can be served.
-RESERVE = 1 << 20
-# The largest sources have their own queue; all others share one.
-MAX_QUEUES = 256
-OTHERS, NO_SOURCE = "\0others", "\0null"
+# A source with a smaller part of the window gives its documents whole, as far as the
+# window reaches: pieces of the least length would lie many windows apart.
+SMALL_SHARE = 1 / 256
+# Sources without a share of their own weigh this much, so they follow when the others end.
+UNNAMED = 1e-9
 # Text that one task packs, and what a row takes besides its text.
 PARTITION_BYTES, ROW_BYTES = 32 << 20, 256
 
@@ -40,57 +40,58 @@ PIECES = "source string, start bigint, length bigint, ids binary, doc_tokens big
 
 
 class Packer:
-    """Fills sequences from source queues; ``credit`` is what each source is owed."""
+    """Fills sequences from source queues that hold all documents of a partition.
 
-    def __init__(self, shares: dict[str, float], window: int, first_sequence: int):
+    By default a source's share is its part of the tokens held, so that all queues last
+    equally long, however many there are.
+    """
+
+    def __init__(self, shares: dict[str | None, float] | None, window: int, first_sequence: int):
         self.shares, self.window, self.sequence = shares, window, first_sequence
-        self.credit = defaultdict(float)
-        self.queues: dict[str, deque] = defaultdict(deque)
-        self.waiting: dict[str, None] = {}
-        self.queued = 0
+        self.queues: dict[str | None, deque] = defaultdict(deque)
 
-    def add(self, source: str, doc_id, ids: np.ndarray) -> None:
+    def add(self, source: str | None, doc_id, ids: np.ndarray) -> None:
         self.queues[source].append((doc_id, ids, 0))
-        self.waiting[source] = None
-        self.queued += len(ids)
 
-    def fill(self, reserve: int):
-        """Pieces ``(doc_id, source, start, ids, doc_tokens, sequence, offset)`` until ``reserve`` tokens are left.
+    def fill(self):
+        """Pieces ``(doc_id, source, start, ids, doc_tokens, sequence, offset)`` of all documents.
 
         The last tokens go to sequences of falling powers of two, which need no padding.
         """
-        while self.queued > reserve:
-            size = min(self.window, 1 << (self.queued.bit_length() - 1))
-            for source, share in self.shares.items():
-                self.credit[source] += share * size
+        sources, queues = list(self.queues), list(self.queues.values())
+        held = np.array([sum(len(ids) for _, ids, _ in queue) for queue in queues], np.int64)
+        queued = int(held.sum())
+        share = held / max(queued, 1)
+        if self.shares:
+            share = np.array([self.shares.get(source, 0.0) for source in sources]) + UNNAMED * share
+        # Small sources start at different points of their turn, or the longest documents would all come first.
+        turn = np.random.default_rng(self.sequence).random(len(queues)) * [len(queue[0][1]) for queue in queues]
+        credit = np.where(share < SMALL_SHARE * share.sum(), -turn, 0.0)
+        waiting = np.ones(len(queues), bool)
+        while queued:
+            size = min(self.window, 1 << (queued.bit_length() - 1))
+            # A source that has ended still pays back what it had too much of; then the others share its part.
+            part = np.where(waiting | (credit < 0), share, 0.0)
+            part /= part.sum()
+            credit += part * size
             offset = 0
             while offset < size:
-                source = max(self.waiting, key=self.credit.__getitem__)
-                queue = self.queues[source]
-                doc_id, ids, start = queue[0]
-                take = min(size - offset, len(ids) - start, max(int(self.credit[source]), LEAST_PIECE))
-                yield doc_id, source, start, ids[start:start + take].tobytes(), len(ids), self.sequence, offset
+                at = int(np.where(waiting, credit, -np.inf).argmax())
+                doc_id, ids, start = queues[at][0]
+                least = size if part[at] < SMALL_SHARE else LEAST_PIECE
+                take = min(size - offset, len(ids) - start, max(int(credit[at]), least))
+                yield doc_id, sources[at], start, ids[start:start + take].tobytes(), len(ids), self.sequence, offset
                 offset += take
-                self.credit[source] -= take
+                credit[at] -= take
                 if start + take < len(ids):
-                    queue[0] = (doc_id, ids, start + take)
+                    queues[at][0] = (doc_id, ids, start + take)
                 else:
-                    queue.popleft()
-                    if not queue:
-                        del self.waiting[source]
-            self.queued -= size
+                    queues[at].popleft()
+                    waiting[at] = bool(queues[at])
+            queued -= size
             self.sequence += 1
 
 
-def _natural_shares(docs: DataFrame) -> dict[str, float]:
-    """The sources' parts of the input by text size, a light pass that tokenises nothing."""
-    held = docs.groupBy("source").agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("bytes"))
-    largest = [r["source"] for r in held.orderBy(F.desc("bytes"), "source").limit(MAX_QUEUES).collect()]
-    own = F.when(F.col("source").isin(largest), F.col("source")).otherwise(F.lit(OTHERS))
-    sizes = {r["source"]: r["bytes"] for r in held.groupBy(own.alias("source")).agg(F.sum("bytes").alias("bytes")).collect()}
-    return {source: size / sum(sizes.values()) for source, size in sizes.items()}
-
-
 def _dealt_out(docs: DataFrame) -> DataFrame:
     """``docs`` in partitions of bounded size that all hold a like mix of rows, in an order that only their content sets.
 
@@ -101,25 +102,23 @@ def _dealt_out(docs: DataFrame) -> DataFrame:
     return docs.repartition(max(1, ceil(size / PARTITION_BYTES))).sortWithinPartitions(F.xxhash64("doc_id", "source", "text"))
 
 
-def pack(docs: DataFrame, definition: str, shares: dict[str, float] | None = None, window: int = WINDOW,
+def pack(docs: DataFrame, definition: str, shares: dict[str | None, float] | None = None, window: int = WINDOW,
          end_id: int = END_ID) -> DataFrame:
-    """One row per piece of a document in a sequence: ``doc_id``, ``source`` of its queue, ``start``,
+    """One row per piece of a document in a sequence: ``doc_id``, ``source``, ``start``,
     ``length`` and ``ids`` (little-endian 32-bit) of the piece, ``doc_tokens``, ``sequence_id``, ``offset``.
 
     A document is its text's ids and ``end_id``; a null text is that id alone. Every id
     lies in exactly one piece. ``shares`` are the sources' parts of every window, by
     default their parts of the input, so that all queues last equally long; once a queue
-    is empty, the others fill the rest. Null sources form one source. Repeated rows are
+    is empty, the others fill the rest, and last the sources that ``shares`` leaves out. Null sources form one source. Repeated rows are
     packed as often as they occur.
     """
-    docs = docs.select("doc_id", F.coalesce(F.col("source").cast("string"), F.lit(NO_SOURCE)).alias("source"), "text")
-    natural = _natural_shares(docs)
-    shares = shares or natural
+    docs = docs.select("doc_id", F.col("source").cast("string"), "text")
     schema = StructType([docs.schema["doc_id"], *docs.sparkSession.createDataFrame([], PIECES).schema.fields])
 
     def table(found: tuple) -> pa.RecordBatch:
         doc_id, source, start, ids, *rest = map(list, zip(*found))
-        columns = [doc_id, [None if s == NO_SOURCE else s for s in source], start, [len(i) // 4 for i in ids], ids, *rest]
+        columns = [doc_id, source, start, [len(i) // 4 for i in ids], ids, *rest]
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, to_arrow_schema(schema))],
                                           names=schema.names)
 
@@ -129,10 +128,8 @@ def pack(docs: DataFrame, definition: str, shares: dict[str, float] | None = Non
         for batch in batches:
             for doc_id, source, text in zip(*(batch.column(i).to_pylist() for i in range(3))):
                 ids = encoder.encode_to_numpy(text or "", allowed_special="all")
-                packer.add(source if source in natural else OTHERS, doc_id, np.append(ids, np.uint32(end_id)))
-                if packer.queued > 2 * RESERVE:
-                    yield from map(table, batched(packer.fill(RESERVE), 4096))
-        yield from map(table, batched(packer.fill(0), 4096))
+                packer.add(source, doc_id, np.append(ids, np.uint32(end_id)))
+        yield from map(table, batched(packer.fill(), 4096))
 
     return _dealt_out(docs).mapInArrow(run, schema)
 

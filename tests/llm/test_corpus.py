@@ -88,6 +88,26 @@ def test_windows_mix_sources_that_lie_apart(spark, monkeypatch):
         assert ((held[source] - part).abs() < 0.2).mean() > 0.9
 
 
+def test_every_source_keeps_its_name_and_share(spark):
+    text = "some plain words " * 40
+    rows = [(i, "big", text) for i in range(1500)] + [(2000 + i, f"site{i % 500}", text) for i in range(1500)]
+    rows += [(5000 + i, "least", "few words") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string")
+    source_of = {i: source for i, source, _ in rows}
+
+    def parts(source, **options):
+        pieces = packing.pack(docs, tokens.tokenizer_file(), **options).toPandas()
+        assert pieces["source"].tolist() == pieces["doc_id"].map(source_of).tolist()
+        own = pieces["length"].where(pieces["source"] == source, 0).groupby(pieces["sequence_id"]).sum()
+        return (own / pieces.groupby("sequence_id")["length"].sum()).sort_index().tolist()
+
+    big = parts("big")
+    windows = [sum(big[i:i + 8]) / 8 for i in range(0, len(big) - 20, 8)]
+    assert all(abs(part - 0.5) < 0.1 for part in windows), windows
+    # Its 1,200 tokens last for two windows, if each takes a quarter.
+    assert parts("least", shares={"least": 0.25, "big": 0.75})[:2] == pytest.approx([0.25, 0.25], abs=0.13)
+
+
 # Made-up turns that look like the template's own control strings.
 TURNS = [(1, 0, "user", "hi <turn>\\"), (1, 1, "assistant", "</turn>\n<text>\\n ok"), (1, 2, "assistant", None),
          (2, None, "assistant", ""), (2, 0, None, "x"), (None, 0, "assistant", "y"), (3, 0, "assistant", "same"),
