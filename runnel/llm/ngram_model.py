@@ -27,8 +27,6 @@ from runnel.sources.tables import read_table
 ROWS_PER_CHUNK_BITS = 11
 RANGE_BYTES = 24 << 20
 MAX_RANGE_BITS = 14
-# Mixture weights are learnt on one in so many chunks of the corpus.
-LEARNING_CHUNKS = 8
 RATIO_STEPS = 8
 
 FOLDS, HELD_OUT_FOLD = 5, 1
@@ -169,9 +167,8 @@ def fit(docs: DataFrame, learn: Column) -> tuple[Model, DataFrame]:
         cells, n = np.unique(_bucket(context) * 100_000 + level + 50_000, return_counts=True)
         return pa.table({"bucket": cells // 100_000, "level": cells % 100_000 - 50_000, "n": n})
 
-    part = F.pmod(F.xxhash64("chunk"), F.lit(LEARNING_CHUNKS)) == 0
-    rows = _by_chunk(_chunked(docs, learn).where(part | (F.col("chunk") == 0)), answers.where(part | (F.col("chunk") == 0)))
-    cells = (rows.applyInArrow(histogram, "bucket bigint, level bigint, n bigint")
+    cells = (_by_chunk(_chunked(docs, learn), answers)
+             .applyInArrow(histogram, "bucket bigint, level bigint, n bigint")
              .groupBy("bucket", "level").agg(F.sum("n").alias("n")).toPandas())
     for bucket, own in cells.groupby("bucket"):
         ratio = np.where(own["level"] > -10_000, 2.0 ** (own["level"] / RATIO_STEPS), 0.0)
@@ -180,6 +177,9 @@ def fit(docs: DataFrame, learn: Column) -> tuple[Model, DataFrame]:
             weight = float(np.average(weight * ratio / (weight * ratio + 1 - weight), weights=own["n"]))
             weight = min(max(weight, 1e-6), 1 - 1e-6)
         model.weights[bucket] = weight
+    # Without its judged token, a context may fall into the bucket below and leave its own without a weight.
+    for bucket in range(2, len(model.weights)):
+        model.weights[bucket] = model.weights[bucket] or model.weights[bucket - 1]
     return model, answers
 
 

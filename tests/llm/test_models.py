@@ -90,3 +90,11 @@ def test_word_estimates_match_plain_counts_and_context_helps(spark, odd_docs):
     odd = ngram_model.score(odd_docs, F.coalesce(F.col("doc_id") > 3, F.lit(False)))
     assert odd.count() == odd_docs.count() and "size" in odd.columns
     assert ngram_model.score(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_contexts_of_every_part_are_trusted(spark):
+    # Each part has contexts of its own frequency, in pairs that always recur.
+    rows = [(part, " ".join(f"left{part} right{part}" for _ in range(2 ** (part + 3)))) for part in range(6)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 6), "doc_id bigint, text string")
+    for row in ngram_model.score(docs, F.lit(True)).collect():
+        assert row["score"] > 0.7 * row["base_score"], row
