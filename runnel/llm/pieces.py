@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from runnel.llm.words import chunks, measure_texts
+from runnel.llm.words import measure_texts
 from runnel.sources.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"  # how pieces write a space
-CACHED_CHARACTERS = 20_000_000
+CACHED_CHARACTERS = 1_000_000
+CHUNK_BYTES = 1 << 20
 
 ENCODED = "ids array<int>, starts array<int>, ends array<int>"
 
@@ -214,7 +215,7 @@ def encode(docs: DataFrame, model: Model) -> DataFrame:
         found = _encoder(model).encode([t or "" for t in batch.column("text").to_pylist()])
         return dict(zip(("ids", "starts", "ends"), map(_lists, found)))
 
-    return measure_texts(docs, measure, ENCODED)
+    return measure_texts(docs, measure, ENCODED, limit=CHUNK_BYTES)
 
 
 def decode(encoded: DataFrame, model: Model) -> DataFrame:
@@ -224,8 +225,8 @@ def decode(encoded: DataFrame, model: Model) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            ids = [own.tolist() if own is not None else [] for own in batch.column("ids").to_numpy(zero_copy_only=False)]
-            texts = [_decoder(model.file).decode(own) if own else "" for own in ids]
+            ids = batch.column("ids").to_numpy(zero_copy_only=False)
+            texts = ["" if own is None else _decoder(model.file).decode(own.tolist()) for own in ids]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in rest), pa.array(texts, pa.string())], names=schema.names)
 
     return encoded.select(*rest).mapInArrow(run, schema)
