@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runnel.session import cut_lineage, cut_lineage_counted
+from runnel.session import cut_lineage, cut_lineage_counted, cut_lineage_in_place
 
 log = logging.getLogger("runnel.paths")
 
@@ -27,10 +27,10 @@ def undirected(edges: DataFrame, left: str = "citing", right: str = "cited") ->
 
 
 class Adjacency:
-    """An undirected adjacency ready for repeated frontier joins.
+    """Edges ready for repeated frontier joins.
 
-    Rows ``(src, dst, salt)`` are checkpointed once, hash-partitioned by
-    ``(src, salt)``. A vertex whose degree exceeds ``hot_degree`` is a hot key:
+    Rows ``(src, dst)`` are checkpointed once, dealt out and sorted by ``src``, and stay
+    in place in every join. A vertex whose degree exceeds ``hot_degree`` is a hot key:
     its rows are spread over ``buckets`` salts by a hash of ``dst``, and frontier
     rows at that vertex are repeated once per salt, so no single task holds a
     hub's whole neighbour list. Other vertices use salt 0. The hot ids number at
@@ -41,22 +41,24 @@ class Adjacency:
         spark = adjacency.sparkSession
         n = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.buckets = buckets or n
-        base = cut_lineage(adjacency.select("src", "dst"))
+        base, size = cut_lineage_counted(adjacency.select("src", "dst"))
         if hot_degree is None:
-            hot_degree = max(10_000, base.count() // (4 * n))
+            hot_degree = max(10_000, size // (4 * n))
         degrees = base.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
         self.hot = [r["src"] for r in degrees.where(F.col("deg") > hot_degree).select("src").collect()]
-        salt = (F.when(F.col("src").isin(self.hot), F.pmod(F.xxhash64("dst"), F.lit(self.buckets)))
-                .otherwise(F.lit(0)).cast("int")) if self.hot else F.lit(0)
-        self.df = cut_lineage(base.select("src", "dst", salt.alias("salt")).repartition(n, "src", "salt"))
+        if not self.hot:
+            self.df = cut_lineage_in_place(base, "src")
+            return
+        salt = F.when(F.col("src").isin(self.hot), F.pmod(F.xxhash64("dst"), F.lit(self.buckets))).otherwise(F.lit(0))
+        self.df = cut_lineage_in_place(base.select("src", "dst", salt.cast("int").alias("salt")), "src", "salt")
 
-    def salted(self, frontier: DataFrame) -> DataFrame:
-        """Frontier rows with a ``salt`` column; rows at hot vertices once per salt."""
+    def step(self, frontier: DataFrame) -> DataFrame:
+        """Each frontier row ``(v, ...)`` with every edge that leaves its vertex; rows at hot vertices meet each salt."""
         if not self.hot:
-            return frontier.withColumn("salt", F.lit(0))
-        salts = F.when(F.col("v").isin(self.hot), F.sequence(F.lit(0), F.lit(self.buckets - 1))).otherwise(
-            F.array(F.lit(0)))
-        return frontier.withColumn("salt", F.explode(salts))
+            return frontier.join(self.df, frontier["v"] == self.df["src"])
+        salts = F.when(F.col("v").isin(self.hot), F.sequence(F.lit(0), F.lit(self.buckets - 1))).otherwise(F.array(F.lit(0)))
+        salted = frontier.withColumn("salt", F.explode(salts))
+        return salted.join(self.df, (salted["v"] == self.df["src"]) & (salted["salt"] == self.df["salt"])).drop("salt")
 
 
 def materialize_adjacency(adjacency, hot_degree: int | None = None) -> Adjacency:
@@ -69,9 +71,7 @@ def materialize_adjacency(adjacency, hot_degree: int | None = None) -> Adjacency
 
 def _step(frontier: DataFrame, adjacency: Adjacency, keep_path: bool) -> DataFrame:
     """Neighbours of a frontier ``(source, v[, path])``, one row per (source, neighbour)."""
-    adj = adjacency.df
-    salted = adjacency.salted(frontier)
-    hop = salted.join(adj, (salted["v"] == adj["src"]) & (salted["salt"] == adj["salt"]))
+    hop = adjacency.step(frontier)
     if not keep_path:
         return hop.select("source", F.col("dst").alias("v")).distinct()
     # All paths to one level have equal length, so the smallest path to a vertex

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runnel.operators.graph import endpoints
-from runnel.operators.paths import undirected
-from runnel.session import cut_lineage
+from runnel.operators.paths import Adjacency, undirected
+from runnel.session import cut_lineage, cut_lineage_counted
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.0005) -> DataFrame:
@@ -15,29 +15,29 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.0005)
 
     Vertices without outgoing edges spread their score over all vertices. Rounds go on
     until no score moves by more than ``tolerance`` of the smallest possible score, which
-    bounds every score's relative error by ``tolerance``, however large the graph.
+    bounds every score's relative error by ``tolerance``, however large the graph. The edges
+    stay in place; a round moves one number per vertex and one per destination and task.
     """
-    pairs = cut_lineage(edges.select("src", "dst").distinct())
-    leaving = pairs.groupBy("src").agg((F.lit(1.0) / F.count(F.lit(1))).alias("share"))
-    links = cut_lineage(pairs.join(leaving, "src"))
-    vertices = cut_lineage(endpoints(pairs, name="vertex").distinct()
-                           .join(leaving.withColumnRenamed("src", "vertex"), "vertex", "left")
-                           .select("vertex", F.col("share").isNull().alias("dangling")))
-    n = vertices.count()
+    adjacency = Adjacency(edges.select("src", "dst").distinct())
+    leaving = adjacency.df.groupBy(F.col("src").alias("vertex")).agg((F.lit(1.0) / F.count(F.lit(1))).alias("share"))
+    vertices, n = cut_lineage_counted(endpoints(adjacency.df, name="vertex").distinct().join(leaving, "vertex", "left"))
     if n == 0:
         return vertices.select("vertex", F.lit(0.0).alias("score"))
     scores = vertices.select("*", F.lit(1.0 / n).alias("score"))
-    loose = vertices.where("dangling").count() / n
-    smallest = (1 - damping) / n
+    loose = vertices.where(F.col("share").isNull()).count() / n
+    smallest, before = (1 - damping) / n, float("inf")
     while True:
-        received = (links.join(scores.select(F.col("vertex").alias("src"), "score"), "src")
-                    .groupBy(F.col("dst").alias("vertex")).agg(F.sum(F.col("score") * F.col("share")).alias("received")))
+        given = scores.where(F.col("share").isNotNull()).select(F.col("vertex").alias("v"), (F.col("score") * F.col("share")).alias("given"))
+        received = adjacency.step(given).groupBy(F.col("dst").alias("vertex")).agg(F.sum("given").alias("received"))
         new = smallest + damping * (F.coalesce("received", F.lit(0.0)) + F.lit(loose / n))
         scores = cut_lineage(scores.withColumnRenamed("score", "before").join(received, "vertex", "left")
-                             .select("vertex", "dangling", new.alias("score"), F.abs(new - F.col("before")).alias("moved")))
-        moved, loose = scores.agg(F.max("moved"), F.coalesce(F.sum(F.when(F.col("dangling"), F.col("score"))), F.lit(0.0))).first()
-        if moved <= tolerance * smallest:
+                             .select("vertex", "share", new.alias("score"), F.abs(new - F.col("before")).alias("moved")))
+        most, moved, loose = scores.agg(F.max("moved"), F.sum("moved"), F.coalesce(
+            F.sum(F.when(F.col("share").isNull(), F.col("score"))), F.lit(0.0))).first()
+        # All changes together shrink in every round, until they are rounding errors.
+        if most <= tolerance * smallest or moved >= before:
             return scores.select("vertex", "score")
+        before = moved
 
 
 def clustering(edges: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from runnel.operators import graph, paths
+from runnel.operators import cocitation, graph, paths
 from runnel.session import configure, cut_lineage_counted, shared_dir
 from runnel.sources.edge_lists import integer_pairs, parse_edge_lines_strict
 from runnel.sources.reports import write_csv_report
@@ -168,6 +168,11 @@ def top_cited(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     return graph.top_k(degrees, k, id_col="patent").select("patent", "in_degree", F.col("rank").cast("int"))
 
 
+def related_patents_job(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Related prior art: for every patent, the ``k`` patents that most later ones cite together with it."""
+    return cocitation.cited_together(citation_graph(spark, tables_dir), k).withColumnRenamed("item", "patent")
+
+
 def vertex_neighbours(spark: SparkSession, tables_dir: str, targets: DataFrame) -> DataFrame:
     """Distinct out- and in-neighbours of each target patent that is a vertex."""
     return graph.neighbours(citation_graph(spark, tables_dir), targets)
@@ -297,3 +302,9 @@ TOP_CITED_SQL = _GRAPH_SQL + """
 SELECT cited AS patent, count(*) AS in_degree,
        CAST(row_number() OVER (ORDER BY count(*) DESC, cited) AS INTEGER) AS rank
 FROM g GROUP BY cited ORDER BY in_degree DESC, patent LIMIT 10"""
+RELATED_PATENTS_SQL = _GRAPH_SQL + """, pairs AS (
+SELECT x.cited AS patent, y.cited AS related, count(*) AS shared
+FROM g x JOIN g y ON x.citing = y.citing AND x.cited <> y.cited GROUP BY x.cited, y.cited)
+SELECT patent, related, shared,
+       CAST(row_number() OVER (PARTITION BY patent ORDER BY shared DESC, related) AS INTEGER) AS rank
+FROM pairs QUALIFY rank <= 10"""

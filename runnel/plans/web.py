@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runnel.operators import graph, structure
+from runnel.operators import graph, reachability, structure
 from runnel.session import configure, shared_dir
 from runnel.sources.edge_lists import parse_edge_lines
 from runnel.sources.reports import write_csv_report
@@ -93,6 +93,12 @@ def web_clustering_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return structure.clustering(web_links(spark, tables_dir))
 
 
+def web_bow_tie_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's place in the link graph's bow-tie: its strongly connected core, what leads
+    there, what can be reached from there, and the rest."""
+    return reachability.bow_tie(web_links(spark, tables_dir))
+
+
 def web_indegree_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None, k: int = TOP_K) -> DataFrame:
     """The batch in-degree job: writes the degree distribution and the ranked top-k as
     headed CSV reports (replacing earlier ones), logs the edge count and the hub share,

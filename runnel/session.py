@@ -79,3 +79,21 @@ def cut_lineage_counted(df: DataFrame) -> tuple[DataFrame, int]:
         return checkpointed, checkpointed.count()
     finally:
         df.unpersist()
+
+
+def cut_lineage_in_place(df: DataFrame, *keys: str) -> DataFrame:
+    """``cut_lineage`` that keeps the rows dealt out and sorted by ``keys``.
+
+    Later joins and aggregates on all ``keys`` read them where they lie, without moving
+    or sorting them again. Adaptive planning leaves a plan's partitioning open, so it is
+    off while this one is made; keys that may be hot need a salt among ``keys``.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return df.repartition(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
