@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from runnel.operators import arrival, traffic
 from runnel.session import configure, cut_lineage_counted, shared_dir
-from runnel.sources import topic
-from runnel.sources.tables import read_table
+from runnel.sources import topic, topic_log
+from runnel.sources.tables import read_table, table_path
 from runnel.streaming import arrival_totals
 from runnel.streaming import window_totals as streaming_totals
 
@@ -97,7 +97,8 @@ def stream_window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.window_totals(traffic.decode_messages(telemetry_messages(spark, tables_dir).select("value")))
 
 
-def traffic_window_totals_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def traffic_window_totals_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                              records_per_batch: int = topic_log.RECORDS_PER_BATCH) -> DataFrame:
     """Consume the topic as a stream until caught up; returns each closed window's final total.
 
     Events are judged by the watermark they meet on arrival. Report lines are written
@@ -105,7 +106,9 @@ def traffic_window_totals_job(spark: SparkSession, tables_dir: str, out_dir: str
     """
     configure(spark)
     out_dir = out_dir or shared_dir(spark, "window_totals")
-    return arrival_totals.run_until_caught_up(topic.read_topic_stream(spark, tables_dir), out_dir)
+    records = topic_log.read_in_order(spark, table_path(tables_dir, topic.TOPIC_TABLE), f"{out_dir}/_read",
+                                      records_per_batch=records_per_batch)
+    return arrival_totals.run_until_caught_up(records, out_dir)
 
 
 def traffic_window_totals_microbatch(spark: SparkSession, tables_dir: str, batch_size: int = 200) -> DataFrame:
@@ -114,7 +117,8 @@ def traffic_window_totals_microbatch(spark: SparkSession, tables_dir: str, batch
     return arrival.batch_window_totals(records, traffic.decode_messages, batch_size)
 
 
-def traffic_replay_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def traffic_replay_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                       records_per_batch: int = topic_log.RECORDS_PER_BATCH) -> DataFrame:
     """Publish the cleaned counts in order of event time, then consume that topic as a stream.
 
     Offsets of the published topic rise with event time over all partitions, so they give
@@ -123,7 +127,7 @@ def traffic_replay_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     out_dir = out_dir or shared_dir(spark, "traffic_replay")
     topic_path = f"{out_dir}/topic"
     traffic_publish_job(spark, tables_dir, topic_path)
-    records = spark.readStream.schema(spark.read.parquet(topic_path).schema).parquet(topic_path)
+    records = topic_log.read_in_order(spark, topic_path, f"{out_dir}/_read", "offset", records_per_batch)
     return arrival_totals.run_until_caught_up(records, f"{out_dir}/totals", place=F.col("offset"))
 
 

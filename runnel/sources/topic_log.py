@@ -1,0 +1,154 @@
+"""A topic kept as Parquet files, streamed in its own order and in batches of bounded size.
+
+Spark's file stream takes files as they come, which may be any order. This source plans each
+micro-batch as the next stretch of the topic by append time or offset, from the files' footers
+alone, and every task reads one file's share of it. So batches follow each other in order of
+arrival, however the files were written.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.dataset as ds
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+
+RECORDS = "topic string, partition int, offset bigint, timestamp timestamp, key string, value string"
+COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
+TYPES = [pa.string(), pa.int32(), pa.int64(), pa.timestamp("us", "UTC"), pa.string(), pa.string()]
+RECORDS_PER_BATCH = 5_000_000
+_BEGINNING = -(1 << 63)
+
+
+class Stretch(NamedTuple):
+    """Part of a file whose records lie between two places of the order, with how many it holds."""
+
+    path: str
+    group: int
+    first: int
+    last: int
+    records: int
+
+
+def _located(path: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
+
+
+def _place(value) -> int:
+    """A timestamp in microseconds, or an offset, as a whole number."""
+    return value if isinstance(value, int) else pa.scalar(value, pa.timestamp("us", "UTC")).value
+
+
+class Share(InputPartition):
+    """What one task reads: some row groups of a file, and the bounds of the batch."""
+
+    def __init__(self, path: str, groups: list[int], after: int, upto: int):
+        self.path, self.groups, self.after, self.upto = path, groups, after, upto
+
+
+class OrderedTopicReader(DataSourceStreamReader):
+    """Plans and reads batches. The end of the last planned batch is kept in a file of its own,
+    because Spark doesn't tell a source where a resumed query stands when it asks for new data."""
+
+    def __init__(self, options: dict[str, str]):
+        self.path, self.order = options["path"], options.get("order", "timestamp")
+        self.size, self.progress = int(options["recordsperbatch"]), options["progress"]
+        self.known: dict[str, list[Stretch]] = {}
+
+    def _files(self) -> ds.Dataset:
+        files, path = _located(self.path)
+        return ds.dataset(path, filesystem=files, format="parquet", partitioning="hive")
+
+    def _stretches(self) -> list[Stretch]:
+        for fragment in self._files().get_fragments():
+            if fragment.path not in self.known:
+                found = [(group, group.statistics.get(self.order)) for group in fragment.row_groups if group.num_rows]
+                if any(held is None for _, held in found):
+                    raise ValueError(f"{fragment.path} keeps no statistics of {self.order}")
+                self.known[fragment.path] = [Stretch(fragment.path, group.id, _place(held["min"]), _place(held["max"]), group.num_rows)
+                                             for group, held in found]
+        return [stretch for own in self.known.values() for stretch in own]
+
+    def _planned(self) -> int:
+        files, path = _located(self.progress)
+        if files.get_file_info(path).type == fs.FileType.NotFound:
+            return _BEGINNING
+        with files.open_input_stream(path) as f:
+            return json.loads(f.read())["upto"]
+
+    def initialOffset(self) -> dict:
+        return {"upto": _BEGINNING}
+
+    def latestOffset(self) -> dict:
+        """The end of the next batch: as far as about the wanted number of records reach."""
+        after = self._planned()
+        ahead = [s for s in self._stretches() if s.last > after]
+        if not ahead:
+            return {"upto": after}
+
+        def held(upto: int) -> float:  # records spread evenly over each stretch, as far as the footers tell
+            return sum(s.records * min(1.0, (upto - max(s.first, after + 1) + 1) / (s.last - max(s.first, after + 1) + 1))
+                       for s in ahead if s.first <= upto)
+        low, high = max(after + 1, min(s.first for s in ahead)), max(s.last for s in ahead)
+        while low < high:
+            middle = (low + high + 1) // 2
+            low, high = (middle, high) if held(middle) <= self.size else (low, middle - 1)
+        return {"upto": low}
+
+    def partitions(self, start: dict, end: dict) -> list[Share]:
+        after, upto = start["upto"], end["upto"]
+        if upto > self._planned():
+            files, path = _located(self.progress)
+            files.create_dir(path.rsplit("/", 1)[0])
+            with files.open_output_stream(path) as f:
+                f.write(json.dumps({"upto": upto}).encode())
+        shares: dict[str, list[int]] = {}
+        for s in self._stretches():
+            if s.first <= upto and s.last > after:
+                shares.setdefault(s.path, []).append(s.group)
+        return [Share(path, groups, after, upto) for path, groups in shares.items()]
+
+    def read(self, partition: Share) -> Iterator[pa.RecordBatch]:
+        fragment = next(f for f in self._files().get_fragments() if f.path == partition.path)
+        of_path = ds.get_partition_keys(fragment.partition_expression)
+        for batch in fragment.subset(row_group_ids=partition.groups).to_batches():
+            place = batch.column(self.order)
+            place = place.cast(pa.timestamp("us")).cast(pa.int64()) if pa.types.is_timestamp(place.type) else place
+            batch = batch.filter(pc.and_(pc.greater(place, partition.after), pc.less_equal(place, partition.upto)))
+            columns = [batch.column(c).cast(t) if c in batch.schema.names else pa.array([of_path.get(c)] * len(batch)).cast(t)
+                       for c, t in zip(COLUMNS, TYPES)]
+            yield pa.RecordBatch.from_arrays(columns, names=COLUMNS)
+
+
+class OrderedTopic(DataSource):
+    """``spark.readStream.format("ordered_topic")``; see ``read_in_order`` for the options."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "ordered_topic"
+
+    def schema(self) -> str:
+        return RECORDS
+
+    def streamReader(self, schema) -> OrderedTopicReader:
+        return OrderedTopicReader({k.lower(): v for k, v in self.options.items()})
+
+
+def read_in_order(spark: SparkSession, path: str, progress: str, order: str = "timestamp",
+                  records_per_batch: int = RECORDS_PER_BATCH) -> DataFrame:
+    """A topic's records as a stream whose batches follow each other by ``order``.
+
+    ``order`` is ``timestamp`` or ``offset``; records of equal value share a batch. Files may be
+    added while the stream runs, if they hold later records only. ``progress`` names a file
+    that belongs to one query and must go with its checkpoint. Stop the query with
+    ``processAllAvailable`` and ``stop``: the ``availableNow`` trigger would end after one batch.
+    """
+    spark.dataSource.register(OrderedTopic)
+    return (spark.readStream.format("ordered_topic").option("order", order).option("progress", progress)
+            .option("recordsPerBatch", records_per_batch).load(path))

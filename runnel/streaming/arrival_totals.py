@@ -1,8 +1,8 @@
 """Streaming vehicle totals in which every event is judged by what arrived before it.
 
 Spark moves a stream's watermark between micro-batches, so its totals depend on how the
-topic is cut into batches. Here each micro-batch is put in order of arrival, and open
-windows and the largest event time go on to the next, so any cut gives the same totals.
+topic is cut into batches. Here batches come in order of arrival, and open windows and the
+largest event time go on to the next, so any cut gives the same totals.
 
 Each batch writes its windows and their report lines to folders of its own, then one
 record that names them. Readers see recorded batches only, and a batch that is delivered
@@ -43,7 +43,8 @@ def start(records: DataFrame, out_dir: str, place: Column | None = None, trigger
     """Start or resume the job on a stream of topic records; its whole state is in ``out_dir``.
 
     ``place`` orders records by arrival (by default timestamp, partition, offset).
-    Batches are taken to follow each other in that order. Report lines go to text files
+    Batches must follow each other in that order, as those of
+    ``topic_log.read_in_order`` and of a broker's single partition do. Report lines go to text files
     under ``out_dir/lines`` as windows close.
     """
     place = arrival.arrival_place() if place is None else place
@@ -72,7 +73,11 @@ def start(records: DataFrame, out_dir: str, place: Column | None = None, trigger
 
 def run_until_caught_up(records: DataFrame, out_dir: str, place: Column | None = None) -> DataFrame:
     """Process everything available now, then stop; returns all final totals so far."""
-    start(records, out_dir, place, trigger={"availableNow": True}).awaitTermination()
+    query = start(records, out_dir, place, trigger={"processingTime": "0 seconds"})
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
     return final_totals(records.sparkSession, out_dir)
 
 

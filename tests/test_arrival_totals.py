@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from helpers import rows_of
 from runnel.operators import arrival, traffic
 from runnel.plans import traffic as plans
+from runnel.sources import topic_log
 from runnel.streaming import arrival_totals
 
 
@@ -38,6 +39,45 @@ def test_any_cut_and_restart_gives_the_same_totals(spark, sf001):
     assert sorted(lines) == sorted(f"sensor={s}  window=[{a} .. {b}]  vehicle_total={v}" for s, a, b, v in want)
 
 
+def _write_shuffled(spark, records, folder, files):
+    """The topic in files that follow no order, neither by name nor by date."""
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    place = F.ntile(files).over(arrival.Window.orderBy(*arrival.ARRIVAL_ORDER)) * 7 % (files + 1)
+    for number in range(1, files + 1):
+        records.withColumn("cut", place).where(F.col("cut") == number).drop("cut").coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_topic_in_shuffled_files_gives_the_same_totals_in_small_batches(spark, sf001):
+    records = plans.telemetry_messages(spark, sf001)
+    want = rows_of(arrival.final_window_totals(traffic.decode_messages(records)).collect())
+    folder, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    _write_shuffled(spark, records, folder, 5)
+    batches = []
+
+    def run(upto):
+        stream = topic_log.read_in_order(spark, folder, f"{out}/read", records_per_batch=records.count() // 4)
+        query = arrival_totals.start(stream, out, trigger={"processingTime": "0 seconds"})
+        try:
+            while query.isActive and not (upto and query.lastProgress and query.lastProgress["batchId"] >= upto):
+                if upto is None:
+                    query.processAllAvailable()
+                    break
+        finally:
+            query.stop()
+        batches.append([r.batch for r in spark.read.parquet(f"{out}/records").collect()])
+
+    run(1)  # stopped after the second batch or amid the next, then resumed
+    first = rows_of(arrival_totals.final_totals(spark, out).collect())
+    run(None)
+    assert len(batches[0]) < len(batches[1]) and len(set(batches[1])) == len(batches[1]) >= 4
+    assert set(first) < set(want) and rows_of(arrival_totals.final_totals(spark, out).collect()) == want
+
+
+def test_replay_does_not_depend_on_its_batches(spark, sf001):
+    whole = rows_of(plans.traffic_replay_job(spark, sf001).collect())
+    assert rows_of(plans.traffic_replay_job(spark, sf001, records_per_batch=300).collect()) == whole
+
+
 def test_totals_match_the_watermark_of_each_event(spark, sf001):
     marked = arrival.classify_lateness(traffic.decode_messages(plans.telemetry_messages(spark, sf001))).toPandas()
     latest = marked.event_ts_ms.max()
