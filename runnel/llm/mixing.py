@@ -2,14 +2,14 @@
 
 Words are summed per source, each source gets a target by weight, and target over size
 is the repetition rate of its documents. A document is taken floor(rate) times, and once
-more when a hash of its id falls below the source's cut. The cut starts from the rate's
-fraction and is set on the source's own hash histogram, so that the words drawn meet the
-target and do not miss it by the luck of a few long documents.
+more when a draw seeded by its id falls below the rate's fraction. Where a source has many
+documents, the bound of the draw is moved slightly, to the place in the source's own
+histogram of draws at which the words taken meet the target.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runnel.session import cut_lineage, cut_lineage_counted
@@ -19,6 +19,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_REPEATS = 3
 SLICES = 2048
+# Sources whose draws fill fewer slices of the histogram keep the fraction itself as their bound.
+LEAST_SLICES = 64
 BROADCAST_SOURCES = 50_000
 
 
@@ -27,8 +29,9 @@ def with_size(docs: DataFrame) -> DataFrame:
     return docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint"))
 
 
-def _slice():
-    return F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(SLICES))
+def _draw() -> Column:
+    """A number from 0 to 1 that a document's id fixes."""
+    return F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("mix")), 11) / F.lit(float(1 << 53))
 
 
 def targets(sources: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_repeats: int = MOST_REPEATS) -> DataFrame:
@@ -68,24 +71,24 @@ def repetitions(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_repe
     group, and the documents meet one row per source.
     """
     docs = with_size(docs.drop("source_size", "target", "copies"))
-    slices = cut_lineage(docs.groupBy("source", _slice().alias("slice")).agg(F.sum("size").alias("held")))
+    slices = cut_lineage(docs.groupBy("source", F.floor(_draw() * SLICES).alias("slice")).agg(F.sum("size").alias("held")))
     plan = (targets(slices.groupBy("source").agg(F.sum("held").alias("source_size")), weights, most_repeats)
-            .withColumn("whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size")))
-                        .otherwise(F.lit(0)))
-            .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size")))
+            .withColumn("rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0)))
+            .withColumn("rest", F.col("target") - F.floor("rate") * F.col("source_size")))
     reached = F.sum("held").over(Window.partitionBy(slices["source"]).orderBy("slice"))
     misses = (slices.join(plan.select(F.col("source").alias("of"), "rest"), slices["source"].eqNullSafe(F.col("of")))
               .withColumn("miss", F.abs(reached - F.col("rest"))))
-    cuts = misses.groupBy(F.col("source").alias("of")).agg(
-        F.when(F.min("miss") < F.first("rest"), F.min_by(F.col("slice") + 1, "miss")).otherwise(F.lit(0)).alias("cut"))
+    fitted = F.when(F.min("miss") < F.first("rest"), F.min_by(F.col("slice") + 1, "miss")).otherwise(F.lit(0)) / SLICES
+    bounds = misses.groupBy(F.col("source").alias("of")).agg(F.when(F.count(F.lit(1)) >= LEAST_SLICES, fitted).alias("fitted"))
     plan, n_sources = cut_lineage_counted(
-        plan.join(cuts, plan["source"].eqNullSafe(cuts["of"]))
-        .select("of", "source_size", "target", "whole", "cut"))
+        plan.join(bounds, plan["source"].eqNullSafe(bounds["of"]))
+        .select("of", "source_size", "target", F.floor("rate").alias("whole"),
+                F.coalesce("fitted", F.col("rate") - F.floor("rate")).alias("bound")))
     if n_sources <= BROADCAST_SOURCES:
         plan = F.broadcast(plan)
-    copies = (F.col("whole") + F.when(_slice() < F.col("cut"), 1).otherwise(0)).cast("int")
+    copies = F.least(plan["whole"] + F.when(_draw() < plan["bound"], 1).otherwise(0), F.lit(most_repeats)).cast("int")
     return (docs.join(plan, docs["source"].eqNullSafe(plan["of"]))
-            .withColumn("copies", F.least(copies, F.lit(most_repeats))).drop("of", "whole", "cut"))
+            .select(*(docs[c] for c in docs.columns), plan["source_size"], plan["target"], copies.alias("copies")))
 
 
 def emit(planned: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runnel.llm.words import _IS_SPACE, _LOWER, Words, measure_texts
@@ -174,37 +174,51 @@ def close_links(prints: DataFrame, max_bits: int = MAX_BITS, shared: int = SHARE
     return found.where(F.col("b").isNotNull()).unionByName(_crowded_links(rest, max_bits))
 
 
+def _with_first(docs: DataFrame, name: str, value: Column, shingle_words: int, max_bits: int) -> DataFrame:
+    """``docs`` without its text, with ``fingerprint`` and ``name``, the smallest ``value`` in each row's group.
+
+    Copies share one fingerprint and are compared once.
+    """
+    prints = cut_lineage(fingerprints(docs.drop(name), shingle_words))
+    distinct = prints.groupBy("fingerprint").agg(F.min(value).alias("first"))
+    roots = component_roots(close_links(distinct.select("fingerprint"), max_bits), "a", "b")
+    groups = cut_lineage(distinct.join(roots.withColumnRenamed("v", "fingerprint"), "fingerprint", "left")
+                         .select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))
+    named = groups.groupBy("root").agg(F.min("first").alias(name))
+    return prints.join(groups.select("fingerprint", "root").join(named, "root").drop("root"), "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` without its text, with ``fingerprint`` and ``component_id``.
 
     Two documents are linked when their fingerprints differ in at most ``max_bits`` bits;
     ``component_id`` is the smallest ``doc_id`` reachable over links, itself included.
     Texts without words share the fingerprint 0 and so one group. Rows with a null id
-    join groups but never name one. Copies share one fingerprint and are compared once.
+    join groups but never name one.
     """
-    prints = cut_lineage(fingerprints(docs.drop("component_id"), shingle_words))
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    roots = component_roots(close_links(distinct.select("fingerprint"), max_bits), "a", "b")
-    groups = cut_lineage(distinct.join(roots.withColumnRenamed("v", "fingerprint"), "fingerprint", "left")
-                         .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")))
-    named = groups.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return prints.join(groups.join(named, "root").select("fingerprint", "component_id"), "fingerprint")
+    return _with_first(docs, "component_id", F.col("doc_id"), shingle_words, max_bits)
 
 
 def keep_first(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The document of smallest ``doc_id`` of each group of near-duplicates, with all its columns.
+    """One row of each group of near-duplicates, with all its columns: that of smallest ``doc_id``.
 
-    Rows that share an id are one document and leave one row. Rows without an id can't
-    be told apart and all stay. The few ids that go are joined, not the many that stay.
+    Rows are told apart by id and text, so an id on several texts loses none of them to
+    another's group; rows without an id come last. Of rows equal in both, one stays. The few
+    rows that go are joined, not the many that stay.
     """
-    groups = cut_lineage(near_duplicates(docs.select("doc_id", "text"), shingle_words, max_bits)
-                         .select("doc_id", "component_id").where(F.col("doc_id").isNotNull()))
-    gone = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    kept = docs.join(gone, "doc_id", "left_anti")
-    if groups.groupBy("doc_id").count().where("count > 1").isEmpty():
+    text_hash = F.xxhash64("text")
+    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    groups = cut_lineage(_with_first(docs.select("doc_id", "text", text_hash.alias("text_hash")), "first", own, shingle_words, max_bits)
+                         .select("doc_id", "text_hash", (own == F.col("first")).alias("stays")))
+
+    def among(rows: DataFrame, how: str, keys: DataFrame) -> DataFrame:
+        return rows.join(keys, rows["doc_id"].eqNullSafe(keys["doc_id"]) & (text_hash == keys["text_hash"]), how)
+
+    kept = among(docs, "left_anti", groups.where("not stays").select("doc_id", "text_hash").distinct())
+    repeated = groups.where("stays").groupBy("doc_id", "text_hash").count().where("count > 1")
+    if repeated.isEmpty():
         return kept
-    own = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return kept.withColumn("_row", own).dropDuplicates(["doc_id", "_row"]).drop("_row")
+    return among(kept, "left_anti", repeated).unionByName(among(kept, "left_semi", repeated).dropDuplicates(["doc_id", "text"]))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

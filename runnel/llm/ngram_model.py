@@ -26,7 +26,6 @@ from runnel.sources.tables import read_table
 
 ROWS_PER_CHUNK_BITS = 11
 RANGE_BYTES = 24 << 20
-MAX_RANGE_BITS = 14
 RATIO_STEPS = 8
 
 FOLDS, HELD_OUT_FOLD = 5, 1
@@ -70,51 +69,96 @@ class Model:
         return (count + 0.5) / (self.tokens + 0.5 * (self.types + 1))
 
 
-def _chunked(docs: DataFrame, learn: Column) -> DataFrame:
-    """Documents with the number of their chunk, a run of rows of one input partition."""
-    chunk = F.shiftright(F.monotonically_increasing_id(), ROWS_PER_CHUNK_BITS)
-    return docs.withColumns({"learn": learn, "chunk": chunk})
+def _packed(docs: DataFrame, learn: Column, path: str) -> DataFrame:
+    """The documents in chunks, one row each: ``(chunk, size, taught, rows)``, written to ``path``.
 
-
-def _requests(range_bits: int):
-    """For every chunk, order and key range: the chunk's distinct n-grams and their training counts."""
-    def ask(chunk: int, rows: list[pa.RecordBatch]) -> pa.RecordBatch:
-        table = pa.Table.from_batches(rows).combine_chunks()
-        grams = Grams(table.column("text").chunk(0))
-        learn = table.column("learn").to_numpy()
-        found = []
-        for order, keys in enumerate(grams.keys):
-            counts = grams.taught(order, learn)
-            ranges = (keys >> np.uint64(64 - range_bits)).astype(np.int64) if range_bits else np.zeros(len(keys), np.int64)
-            bounds = np.flatnonzero(np.diff(ranges, prepend=-1, append=-1))
-            found += [(order, int(ranges[a]), chunk, keys[a:b].tobytes(), counts[a:b].tobytes())
-                      for a, b in zip(bounds.tolist(), bounds[1:].tolist())]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], names=["n", "part", "chunk", "keys", "counts"])
+    ``rows`` holds a run of rows of one input partition, compressed, with ``learn`` as last
+    column. Every later pass reads this table, so all agree on what a chunk holds.
+    """
+    def pack(chunk: int, rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(rows)
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            out.write_table(table.combine_chunks())
+        taught = int(np.count_nonzero(table.column(table.num_columns - 1).to_numpy()))
+        return pa.RecordBatch.from_pydict({"chunk": [chunk], "size": [table.nbytes], "taught": [taught],
+                                           "rows": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
 
     def run(batches):
         chunk, rows = None, []
         for batch in batches:
-            numbers = batch.column("chunk").to_numpy()
+            numbers, batch = batch.column(0).to_numpy(), batch.select(range(1, batch.num_columns))
             bounds = np.flatnonzero(np.diff(numbers, prepend=-1, append=-1)).tolist()
             for a, b in zip(bounds, bounds[1:]):
                 if rows and numbers[a] != chunk:
-                    yield ask(chunk, rows)
+                    yield pack(chunk, rows)
                     rows = []
                 chunk = int(numbers[a])
                 rows.append(batch.slice(a, b - a))
         if rows:
-            yield ask(chunk, rows)
+            yield pack(chunk, rows)
+
+    number = F.shiftright(F.monotonically_increasing_id(), ROWS_PER_CHUNK_BITS)
+    (docs.select(number, "*", learn).mapInArrow(run, "chunk bigint, size bigint, taught bigint, rows binary")
+     .write.option("compression", "none").parquet(path))
+    return docs.sparkSession.read.parquet(path)
+
+
+def _unpacked(rows: bytes) -> tuple[pa.Table, pa.Array, np.ndarray]:
+    """A chunk's rows, their texts, and which of them to learn from."""
+    table = pa.ipc.open_stream(rows).read_all().combine_chunks()
+    texts = table.column("text").combine_chunks()
+    return table, texts, table.column(table.num_columns - 1).to_numpy()
+
+
+def _requests(range_bits: int):
+    """For every chunk, order and key range: the chunk's distinct n-grams and their training counts."""
+    def run(batches):
+        for batch in batches:
+            for chunk, rows in zip(*(c.to_pylist() for c in batch.columns)):
+                _, texts, learn = _unpacked(rows)
+                grams, found = Grams(texts), []
+                for order, keys in enumerate(grams.keys):
+                    counts = grams.taught(order, learn)
+                    ranges = (keys >> np.uint64(64 - range_bits)).astype(np.int64) if range_bits else np.zeros(len(keys), np.int64)
+                    bounds = np.flatnonzero(np.diff(ranges, prepend=-1, append=-1))
+                    found += [(order, int(ranges[a]), chunk, _shortened(keys[a:b]), _narrowed(counts[a:b]))
+                              for a, b in zip(bounds.tolist(), bounds[1:].tolist())]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], names=["n", "part", "chunk", "keys", "counts"])
     return run
 
 
+def _narrowed(values: np.ndarray) -> bytes:
+    """Whole numbers from 0 on, in as few bytes each as the largest needs; the first byte tells how many."""
+    width = max(1, (int(values.max()).bit_length() + 7) // 8)
+    return bytes([width]) + values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+
+def _widened(data: bytes) -> np.ndarray:
+    held = np.frombuffer(data, np.uint8, offset=1).reshape(-1, data[0])
+    out = np.zeros((len(held), 8), np.uint8)
+    out[:, :data[0]] = held
+    return out.view("<u8").ravel()
+
+
+def _shortened(keys: np.ndarray) -> bytes:
+    """Rising keys as the first one and the gaps between them, which need fewer bytes."""
+    return keys[:1].tobytes() + (_narrowed(np.diff(keys)) if len(keys) > 1 else b"")
+
+
+def _restored(data: bytes) -> np.ndarray:
+    first = np.frombuffer(data, np.uint64, 1)
+    return np.cumsum(np.concatenate((first, _widened(data[8:]))), dtype=np.uint64) if len(data) > 8 else first
+
+
 def _answer(table: pa.Table) -> pa.Table:
     """Total training counts of one key range, for each chunk in the order of its own keys."""
-    blobs = table.column("keys").to_pylist()
-    keys, at = np.unique(np.frombuffer(b"".join(blobs), np.uint64), return_inverse=True)
-    totals = np.bincount(at, np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint32), len(keys)).astype(np.int64)
-    ends = np.cumsum([len(b) // 8 for b in blobs])
-    answers = [totals[a].tobytes() for a in np.split(at, ends[:-1])]
-    once = np.zeros(len(blobs), np.int64)
+    asked = [_restored(b) for b in table.column("keys").to_pylist()]
+    keys, at = np.unique(np.concatenate(asked), return_inverse=True)
+    counts = np.concatenate([_widened(b) for b in table.column("counts").to_pylist()])
+    totals = np.bincount(at, counts, len(keys)).astype(np.int64)
+    answers = [_narrowed(totals[a]) for a in np.split(at, np.cumsum([len(a) for a in asked])[:-1])]
+    once = np.zeros(len(asked), np.int64)
     once[0] = 1  # range totals ride on one of its rows
     return pa.table({"n": table.column("n"), "part": table.column("part"), "chunk": table.column("chunk"),
                      "totals": pa.array(answers, pa.binary()), "tokens": once * totals.sum(), "types": once * (totals > 0).sum()})
@@ -125,7 +169,7 @@ def _counts(grams: Grams, answers: pa.Table) -> list[np.ndarray]:
     found = answers.select(["n", "part", "totals"]).sort_by([("n", "ascending"), ("part", "ascending")])
     of_order = found.column("n").to_numpy()
     blobs = found.column("totals").to_pylist()
-    counts = [np.frombuffer(b"".join(b for b, n in zip(blobs, of_order) if n == order), np.int64) for order in range(2)]
+    counts = [np.concatenate([_widened(b) for b, n in zip(blobs, of_order) if n == order]).astype(np.int64) for order in range(2)]
     if [len(c) for c in counts] != [len(k) for k in grams.keys]:
         raise RuntimeError("the documents changed while they were being scored")
     return counts
@@ -143,31 +187,36 @@ def _estimates(grams: Grams, counts: list[np.ndarray], texts: int):
     return word, pair, context
 
 
-def fit(docs: DataFrame, learn: Column) -> tuple[Model, DataFrame]:
-    """A model of the documents for which ``learn`` holds, and its counts for every chunk of ``docs``."""
+def fit(docs: DataFrame, learn: Column) -> tuple[Model, DataFrame, DataFrame]:
+    """A model of the documents for which ``learn`` holds; the chunks of ``docs``, and the model's counts for each.
+
+    The number of key ranges grows with the input, so each fits one task at any size.
+    """
     spark = docs.sparkSession
-    size, texts = docs.agg(F.sum(F.octet_length("text")), F.count_if(learn)).first()
-    range_bits = min(MAX_RANGE_BITS, max(0, int(np.ceil(np.log2(max(size or 1, 1) / RANGE_BYTES)))))
     path = shared_dir(spark, "ngram-counts")
-    (_chunked(docs, learn).mapInArrow(_requests(range_bits), "n bigint, part bigint, chunk bigint, keys binary, counts binary")
+    chunks = _packed(docs, learn, f"{path}/chunks")
+    size, texts = chunks.agg(F.coalesce(F.sum("size"), F.lit(0)), F.coalesce(F.sum("taught"), F.lit(0))).first()
+    range_bits = max(0, int(np.ceil(np.log2(max(size, 1) / RANGE_BYTES))))
+    (chunks.select("chunk", "rows").mapInArrow(_requests(range_bits), "n bigint, part bigint, chunk bigint, keys binary, counts binary")
      .groupBy("n", "part").applyInArrow(_answer, "n bigint, part bigint, chunk bigint, totals binary, tokens bigint, types bigint")
-     .write.parquet(path))
-    answers = spark.read.parquet(path)
+     .write.parquet(f"{path}/answers"))
+    answers = spark.read.parquet(f"{path}/answers")
     tokens, types = answers.where("n = 0").agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("types"), F.lit(0))).first()
     model = Model(tokens, types, texts, np.zeros(64))
 
     def histogram(key, rows: pa.Table, found: pa.Table) -> pa.Table:
         """Deleted estimates of the training tokens: how much likelier a token is after its context."""
-        grams = Grams(rows.column("text").combine_chunks())
+        _, own, learnt = _unpacked(rows.column("rows")[0].as_py())
+        grams = Grams(own)
         word, pair, context = _estimates(grams, _counts(grams, found), texts)
-        use = np.repeat(rows.column("learn").to_numpy(), grams.lengths) & (context > 1)
+        use = np.repeat(learnt, grams.lengths) & (context > 1)
         word, pair, context = word[use] - 1, pair[use] - 1, context[use] - 1
         ratio = pair / context / model.alone(word)
         level = np.where(pair > 0, np.round(RATIO_STEPS * np.log2(np.maximum(ratio, 1e-30))), -10_000).astype(np.int64)
         cells, n = np.unique(_bucket(context) * 100_000 + level + 50_000, return_counts=True)
         return pa.table({"bucket": cells // 100_000, "level": cells % 100_000 - 50_000, "n": n})
 
-    cells = (_by_chunk(_chunked(docs, learn), answers)
+    cells = (_by_chunk(chunks, answers)
              .applyInArrow(histogram, "bucket bigint, level bigint, n bigint")
              .groupBy("bucket", "level").agg(F.sum("n").alias("n")).toPandas())
     for bucket, own in cells.groupby("bucket"):
@@ -180,11 +229,12 @@ def fit(docs: DataFrame, learn: Column) -> tuple[Model, DataFrame]:
     # Without its judged token, a context may fall into the bucket below and leave its own without a weight.
     for bucket in range(2, len(model.weights)):
         model.weights[bucket] = model.weights[bucket] or model.weights[bucket - 1]
-    return model, answers
+    return model, chunks, answers
 
 
-def _by_chunk(docs: DataFrame, answers: DataFrame):
-    return docs.groupBy("chunk").cogroup(answers.groupBy("chunk"))
+def _by_chunk(chunks: DataFrame, answers: DataFrame):
+    return (chunks.select("chunk", "rows").groupBy("chunk")
+            .cogroup(answers.select("chunk", "n", "part", "totals").groupBy("chunk")))
 
 
 def score(docs: DataFrame, learn: Column) -> DataFrame:
@@ -198,21 +248,22 @@ def score(docs: DataFrame, learn: Column) -> DataFrame:
     columns = "n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     derived = docs.sparkSession.createDataFrame([], columns).schema
     docs = docs.drop(*derived.names)
-    kept = [c for c in docs.columns if c != "text"]
-    model, answers = fit(docs, learn)
+    kept = {c: place for place, c in enumerate(docs.columns) if c != "text"}
+    model, chunks, answers = fit(docs, learn)
 
     def judge(key, rows: pa.Table, found: pa.Table) -> pa.Table:
-        grams = Grams(rows.column("text").combine_chunks())
+        table, own, _ = _unpacked(rows.column("rows")[0].as_py())
+        grams = Grams(own)
         word, pair, context = _estimates(grams, _counts(grams, found), model.texts)
         base, weight = model.alone(word), model.weights[_bucket(context)]
         mixed = weight * pair / np.maximum(context, 1) + (1 - weight) * base
         total = lambda values: np.add.reduceat(values, grams.first)
         found = {"n_tokens": grams.lengths, "n_known": total((word > 0).astype(np.int64)),
-                 "train_tokens": np.full(len(rows), model.tokens, np.int64), "base_score": total(np.log10(base)),
+                 "train_tokens": np.full(len(own), model.tokens, np.int64), "base_score": total(np.log10(base)),
                  "score": total(np.log10(mixed))}
-        return pa.table({c: rows.column(c) for c in kept} | found)
+        return pa.table({c: table.column(place) for c, place in kept.items()} | found)
 
-    return (_by_chunk(_chunked(docs, learn), answers)
+    return (_by_chunk(chunks, answers)
             .applyInArrow(judge, StructType([docs.schema[c] for c in kept] + derived.fields)))
 
 

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from runnel.llm.words import Words, keep_texts, measure_texts, mix, span_hashes
 from runnel.sources.tables import read_table
 
-# The most of a text's word characters that may lie in repeated n-grams of each length.
-MAX_COVERED = {5: 0.30, 7: 0.25, 10: 0.22}
-MAX_LINE_COVERED = 0.30
-MAX_SYMBOLS_PER_WORD = 0.25
+# The most of a text's word characters that may lie in repeated n-grams of each length, and
+# in repeated lines. Of texts labelled good, about two in a thousand repeat more than this.
+MAX_COVERED = {5: 0.18, 7: 0.15, 10: 0.10}
+MAX_LINE_COVERED = 0.15
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 BASE_WINDOW = 5
@@ -83,8 +83,7 @@ def _measure(texts: pa.Array) -> dict[str, pa.Array]:
     repeat_words = words.per_text(covered[BASE_WINDOW])
     failed = (words.counts < MIN_WORDS) | (100 * repeat_words > MAX_REPEATED_PERCENT * words.counts)
     shares = np.stack([share(covered[n]) for n in MAX_COVERED], axis=1)
-    kept = (~failed & (shares <= list(MAX_COVERED.values())).all(axis=1) & (line_share <= MAX_LINE_COVERED)
-            & (symbols <= MAX_SYMBOLS_PER_WORD * words.counts))
+    kept = ~failed & (shares <= list(MAX_COVERED.values())).all(axis=1) & (line_share <= MAX_LINE_COVERED)
     coverage = pa.FixedSizeListArray.from_arrays(pa.array(shares.ravel()), len(MAX_COVERED)).cast(pa.list_(pa.float64()))
     return {"n_words": pa.array(words.counts), "word_chars": pa.array(total), "n_symbols": pa.array(symbols),
             "n_dup_lines": pa.array(dup_lines), "n_repeat_words": pa.array(repeat_words),

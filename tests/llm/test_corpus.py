@@ -27,15 +27,33 @@ def test_mixture_meets_targets(spark):
     total = sum(r["size"] for r in per_source.values())
     assert per_source["a"]["target"] == 3 * per_source["a"]["size"]  # small, so it stops at its limit
     assert sum(r["target"] for r in per_source.values()) == pytest.approx(total)
-    # What "a" can't give is shared by the weights 2 (b), 1 (c) and 5 (null).
-    level = (total - per_source["a"]["target"]) / 8
-    if 5 * level <= 3 * per_source[None]["size"]:
-        assert per_source["b"]["target"] == pytest.approx(2 * level)
+    # "a" and the null source weigh 5 and 1, "b" and "c" 2 and 1 (by code point, null last).
+    weights, fixed = {"a": 5, "b": 2, "c": 1, None: 5}, {}
+    while True:
+        level = (total - sum(fixed.values())) / sum(w for s, w in weights.items() if s not in fixed)
+        above = {s: 3 * per_source[s]["size"] for s, w in weights.items() if s not in fixed and w * level > 3 * per_source[s]["size"]}
+        if not above:
+            break
+        fixed |= above
+    for source, weight in weights.items():
+        assert per_source[source]["target"] == pytest.approx(fixed.get(source, weight * level))
     for r in per_source.values():
         assert abs(r["taken"] - r["target"]) <= 0.02 * r["target"] + 20 and r["most"] <= 3
     assert mixing.emit(planned).count() == planned.agg(F.sum("copies")).first()[0]
 
 
+def test_small_sources_are_drawn_with_the_fraction(spark):
+    rows = [(i, f"s{i:03}", "ten words " * 5) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string").withColumn("cut", F.lit(1)).withColumn("of", F.lit(2))
+    planned = mixing.repetitions(docs)
+    assert {"cut", "of"} <= set(planned.columns)
+    taken = planned.groupBy((F.col("target") / F.col("source_size")).alias("rate")).agg(
+        F.avg("copies").alias("copies"), F.countDistinct("copies").alias("different")).collect()
+    assert len(taken) == 3
+    for r in taken:  # each rate holds for 100 documents, so the mean is off by a few times 0.05 at most
+        assert abs(r["copies"] - r["rate"]) < 0.2 and r["different"] == 2
+
+
 def test_mixture_of_odd_rows(odd_docs):
     found = mixing.repetitions(odd_docs).collect()
     assert len(found) == odd_docs.count() and all(r["copies"] <= 3 for r in found)

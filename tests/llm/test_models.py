@@ -87,6 +87,20 @@ def test_word_estimates_match_plain_counts_and_context_helps(spark, odd_docs):
         assert (found[i]["n_tokens"], found[i]["n_known"]) == (len(own), sum(counts[t] > 0 for t in own))
         assert found[i]["train_tokens"] == total and found[i]["score"] <= 0
     assert all(found[i]["score"] > found[i]["base_score"] + 10 for i in range(0, 80, 4))
+    # The mixed score, from plain counts and the learnt weights.
+    learn = F.col("doc_id") % 4 != 0
+    weights = ngram_model.fit(docs, learn)[0].weights
+    pairs = Counter(p for i, own in tokens.items() if i % 4 for p in zip(["<start>", *own], own))
+    before = Counter({**counts, "<start>": sum(i % 4 != 0 for i in tokens)})
+    for i, own in tokens.items():
+        mixed = 0
+        for context, t in zip(["<start>", *own], own):
+            weight = weights[before[context].bit_length()]
+            mixed += math.log10(weight * pairs[context, t] / max(1, before[context])
+                                + (1 - weight) * (counts[t] + 0.5) / (total + 0.5 * (types + 1)))
+        assert math.isclose(found[i]["score"], mixed, rel_tol=1e-9)
+    clashing = ngram_model.score(docs.withColumn("chunk", F.lit(1)).withColumn("learn", F.lit("x")), learn)
+    assert {(r["chunk"], r["learn"]) for r in clashing.collect()} == {(1, "x")}
     odd = ngram_model.score(odd_docs, F.coalesce(F.col("doc_id") > 3, F.lit(False)))
     assert odd.count() == odd_docs.count() and "size" in odd.columns
     assert ngram_model.score(docs.limit(0), F.lit(True)).count() == 0
@@ -98,3 +112,12 @@ def test_contexts_of_every_part_are_trusted(spark):
     docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 6), "doc_id bigint, text string")
     for row in ngram_model.score(docs, F.lit(True)).collect():
         assert row["score"] > 0.7 * row["base_score"], row
+
+
+def test_numbers_and_keys_survive_their_short_form():
+    import numpy as np
+    rng = np.random.default_rng(4)
+    for n, most in ((1, 1), (5, 300), (1000, 1 << 63)):
+        values = rng.integers(0, most, n, dtype=np.uint64)
+        assert np.array_equal(ngram_model._widened(ngram_model._narrowed(values)), values)
+        assert np.array_equal(ngram_model._restored(ngram_model._shortened(np.unique(values))), np.unique(values))

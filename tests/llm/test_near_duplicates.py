@@ -68,5 +68,13 @@ def test_groups_of_odd_rows(odd_docs):
     assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 1, 4, 5, 6, 7]
 
 
+def test_an_id_on_two_texts_loses_neither(spark):
+    # Made-up texts; each stands under two ids, and they share one.
+    a, b = "the first of two texts about rivers", "another one on the price of bread"
+    rows = [(3, a), (7, a), (7, b), (9, b), (None, b), (None, "alone without an id"), (None, "alone without an id")]
+    kept = nd.keep_first(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == [(3, a), (7, b), (None, "alone without an id")]
+
+
 def test_empty_table(odd_docs):
     assert nd.near_duplicates(odd_docs.limit(0)).count() == 0
