@@ -32,7 +32,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mixture of sources takes them."""
-    return mixing.emit(mixing.repetitions(docs)).select(*docs.columns)
+    rows = docs.select("doc_id", "source", "text", F.struct("*").alias("row"))  # keeps columns named like the plan's
+    return mixing.emit(mixing.repetitions(rows)).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
