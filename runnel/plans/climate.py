@@ -9,17 +9,17 @@ exact because both are parts of the point key.
 from __future__ import annotations
 
 import logging
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runnel.operators import climate, timeseries as ts
 from runnel.session import configure, shared_dir
-from runnel.sources import store
+from runnel.sources import ordered_files, store
 from runnel.sources.store import POINT_KEY, ROLLUP_KEY, SERIES
-from runnel.sources.tables import read_table, stream_table
-from runnel.streaming import downsample
+from runnel.sources.tables import read_table, stream_table, table_path
+from runnel.streaming import downsample, hourly_state
 
 log = logging.getLogger("runnel.climate")
 
@@ -185,6 +185,26 @@ def climate_downsample_task(spark: SparkSession, tables_dir: str, out_dir: str |
     return downsample.run_until_caught_up(stream_table(spark, tables_dir, "point_writes"), out_dir)
 
 
+def series_downsample_stream(spark: SparkSession, tables_dir: str, stop_at="2024-06-10T07:30:00Z", out_dir: str | None = None,
+                             records_per_batch: int = ordered_files.RECORDS_PER_BATCH) -> DataFrame:
+    """The hourly task with keyed state, stopped at ``stop_at`` and resumed: every row that it emitted.
+
+    The first session reads the writes made before ``stop_at``, amid an hour; the second goes
+    on from there. Then the clock ends the hour of the last write.
+    """
+    configure(spark)
+    out_dir = out_dir or shared_dir(spark, "downsample_state")
+    last = point_writes(spark, tables_dir).agg(F.max(F.unix_micros("written_at"))).first()[0]
+    for before in (None,) if stop_at is None else (store.to_utc(stop_at), None):
+        writes = ordered_files.read_in_order(spark, table_path(tables_dir, "point_writes"), f"{out_dir}/_read", "written_at",
+                                             records_per_batch, before)
+        if before is None and last is not None:
+            hourly_state.run_until_caught_up(writes, out_dir)
+            hourly_state.end_hour(spark, out_dir, datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=last))
+        hourly_state.run_until_caught_up(writes, out_dir)
+    return hourly_state.rollups(spark, out_dir)
+
+
 def downsampled_store_state(spark: SparkSession, tables_dir: str, now="2024-07-01T00:00:00Z",
                             retention=RETENTION) -> DataFrame:
     """The downsampled store after the backfill and all task runs, under its retention.

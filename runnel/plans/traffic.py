@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from runnel.operators import arrival, traffic
 from runnel.session import configure, cut_lineage_counted, shared_dir
-from runnel.sources import topic, topic_log
+from runnel.sources import ordered_files, topic
 from runnel.sources.tables import read_table, table_path
 from runnel.streaming import arrival_totals
 from runnel.streaming import window_totals as streaming_totals
@@ -98,7 +98,7 @@ def stream_window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def traffic_window_totals_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                              records_per_batch: int = topic_log.RECORDS_PER_BATCH) -> DataFrame:
+                              records_per_batch: int = ordered_files.RECORDS_PER_BATCH) -> DataFrame:
     """Consume the topic as a stream until caught up; returns each closed window's final total.
 
     Events are judged by the watermark they meet on arrival. Report lines are written
@@ -106,8 +106,8 @@ def traffic_window_totals_job(spark: SparkSession, tables_dir: str, out_dir: str
     """
     configure(spark)
     out_dir = out_dir or shared_dir(spark, "window_totals")
-    records = topic_log.read_in_order(spark, table_path(tables_dir, topic.TOPIC_TABLE), f"{out_dir}/_read",
-                                      records_per_batch=records_per_batch)
+    records = ordered_files.read_in_order(spark, table_path(tables_dir, topic.TOPIC_TABLE), f"{out_dir}/_read",
+                                          "timestamp", records_per_batch)
     return arrival_totals.run_until_caught_up(records, out_dir)
 
 
@@ -118,7 +118,7 @@ def traffic_window_totals_microbatch(spark: SparkSession, tables_dir: str, batch
 
 
 def traffic_replay_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                       records_per_batch: int = topic_log.RECORDS_PER_BATCH) -> DataFrame:
+                       records_per_batch: int = ordered_files.RECORDS_PER_BATCH) -> DataFrame:
     """Publish the cleaned counts in order of event time, then consume that topic as a stream.
 
     Offsets of the published topic rise with event time over all partitions, so they give
@@ -127,7 +127,7 @@ def traffic_replay_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     out_dir = out_dir or shared_dir(spark, "traffic_replay")
     topic_path = f"{out_dir}/topic"
     traffic_publish_job(spark, tables_dir, topic_path)
-    records = topic_log.read_in_order(spark, topic_path, f"{out_dir}/_read", "offset", records_per_batch)
+    records = ordered_files.read_in_order(spark, topic_path, f"{out_dir}/_read", "offset", records_per_batch)
     return arrival_totals.run_until_caught_up(records, f"{out_dir}/totals", place=F.col("offset"))
 
 

@@ -1,15 +1,16 @@
-"""A topic kept as Parquet files, streamed in its own order and in batches of bounded size.
+"""A table kept as Parquet files, streamed in the order of a column and in batches of bounded size.
 
 Spark's file stream takes files as they come, which may be any order. This source plans each
-micro-batch as the next stretch of the topic by append time or offset, from the files' footers
-alone, and every task reads one file's share of it. So batches follow each other in order of
-arrival, however the files were written.
+micro-batch as the next stretch of the table by time or number, from the files' footers
+alone, and every task reads one file's share of it. So a topic's records or a store's writes
+come in the order in which they were made, however the files were written.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from datetime import datetime
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,10 +19,11 @@ import pyarrow.dataset as ds
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from runnel.sources.store import epoch_micros
 
-RECORDS = "topic string, partition int, offset bigint, timestamp timestamp, key string, value string"
-COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
-TYPES = [pa.string(), pa.int32(), pa.int64(), pa.timestamp("us", "UTC"), pa.string(), pa.string()]
 RECORDS_PER_BATCH = 5_000_000
 _BEGINNING = -(1 << 63)
 
@@ -41,7 +43,7 @@ def _located(path: str) -> tuple[fs.FileSystem, str]:
 
 
 def _place(value) -> int:
-    """A timestamp in microseconds, or an offset, as a whole number."""
+    """A timestamp in microseconds, or a number."""
     return value if isinstance(value, int) else pa.scalar(value, pa.timestamp("us", "UTC")).value
 
 
@@ -52,13 +54,14 @@ class Share(InputPartition):
         self.path, self.groups, self.after, self.upto = path, groups, after, upto
 
 
-class OrderedTopicReader(DataSourceStreamReader):
+class OrderedReader(DataSourceStreamReader):
     """Plans and reads batches. The end of the last planned batch is kept in a file of its own,
     because Spark doesn't tell a source where a resumed query stands when it asks for new data."""
 
-    def __init__(self, options: dict[str, str]):
-        self.path, self.order = options["path"], options.get("order", "timestamp")
-        self.size, self.progress = int(options["recordsperbatch"]), options["progress"]
+    def __init__(self, options: dict[str, str], schema: StructType):
+        self.path, self.order, self.progress = options["path"], options["order"], options["progress"]
+        self.size, self.schema = int(options["recordsperbatch"]), to_arrow_schema(schema)
+        self.last = int(options["before"]) - 1 if "before" in options else (1 << 63) - 1
         self.known: dict[str, list[Stretch]] = {}
 
     def _files(self) -> ds.Dataset:
@@ -88,14 +91,14 @@ class OrderedTopicReader(DataSourceStreamReader):
     def latestOffset(self) -> dict:
         """The end of the next batch: as far as about the wanted number of records reach."""
         after = self._planned()
-        ahead = [s for s in self._stretches() if s.last > after]
-        if not ahead:
+        ahead = [s for s in self._stretches() if s.last > after and s.first <= self.last]
+        if not ahead or after >= self.last:
             return {"upto": after}
 
         def held(upto: int) -> float:  # records spread evenly over each stretch, as far as the footers tell
             return sum(s.records * min(1.0, (upto - max(s.first, after + 1) + 1) / (s.last - max(s.first, after + 1) + 1))
                        for s in ahead if s.first <= upto)
-        low, high = max(after + 1, min(s.first for s in ahead)), max(s.last for s in ahead)
+        low, high = max(after + 1, min(s.first for s in ahead)), min(self.last, max(s.last for s in ahead))
         while low < high:
             middle = (low + high + 1) // 2
             low, high = (middle, high) if held(middle) <= self.size else (low, middle - 1)
@@ -121,34 +124,35 @@ class OrderedTopicReader(DataSourceStreamReader):
             place = batch.column(self.order)
             place = place.cast(pa.timestamp("us")).cast(pa.int64()) if pa.types.is_timestamp(place.type) else place
             batch = batch.filter(pc.and_(pc.greater(place, partition.after), pc.less_equal(place, partition.upto)))
-            columns = [batch.column(c).cast(t) if c in batch.schema.names else pa.array([of_path.get(c)] * len(batch)).cast(t)
-                       for c, t in zip(COLUMNS, TYPES)]
-            yield pa.RecordBatch.from_arrays(columns, names=COLUMNS)
+            columns = [(batch.column(f.name) if f.name in batch.schema.names
+                        else pa.array([of_path.get(f.name)] * len(batch))).cast(f.type) for f in self.schema]
+            yield pa.RecordBatch.from_arrays(columns, schema=self.schema)
 
 
-class OrderedTopic(DataSource):
-    """``spark.readStream.format("ordered_topic")``; see ``read_in_order`` for the options."""
+class OrderedFiles(DataSource):
+    """``spark.readStream.format("ordered_files")``; see ``read_in_order`` for the options."""
 
     @classmethod
     def name(cls) -> str:
-        return "ordered_topic"
-
-    def schema(self) -> str:
-        return RECORDS
+        return "ordered_files"
 
-    def streamReader(self, schema) -> OrderedTopicReader:
-        return OrderedTopicReader({k.lower(): v for k, v in self.options.items()})
+    def streamReader(self, schema: StructType) -> OrderedReader:
+        return OrderedReader({k.lower(): v for k, v in self.options.items()}, schema)
 
 
-def read_in_order(spark: SparkSession, path: str, progress: str, order: str = "timestamp",
-                  records_per_batch: int = RECORDS_PER_BATCH) -> DataFrame:
-    """A topic's records as a stream whose batches follow each other by ``order``.
+def read_in_order(spark: SparkSession, path: str, progress: str, order: str, records_per_batch: int = RECORDS_PER_BATCH,
+                  before: datetime | None = None) -> DataFrame:
+    """A table's rows as a stream whose batches follow each other by ``order``.
 
-    ``order`` is ``timestamp`` or ``offset``; records of equal value share a batch. Files may be
-    added while the stream runs, if they hold later records only. ``progress`` names a file
-    that belongs to one query and must go with its checkpoint. Stop the query with
-    ``processAllAvailable`` and ``stop``: the ``availableNow`` trigger would end after one batch.
+    ``order`` names a column of timestamps or whole numbers without nulls, of which the files
+    keep statistics; rows of equal value share a batch. Files may be added while the stream runs,
+    if they hold later rows only. ``progress`` names a file that belongs to one query and must go
+    with its checkpoint. Rows whose time is ``before`` or later are left for a later run. Stop the
+    query with ``processAllAvailable`` and ``stop``: the ``availableNow`` trigger would end after one batch.
     """
-    spark.dataSource.register(OrderedTopic)
-    return (spark.readStream.format("ordered_topic").option("order", order).option("progress", progress)
-            .option("recordsPerBatch", records_per_batch).load(path))
+    spark.dataSource.register(OrderedFiles)
+    reader = spark.readStream.format("ordered_files").schema(spark.read.parquet(path).schema).options(
+        order=order, progress=progress, recordsPerBatch=records_per_batch)
+    if before is not None:
+        reader = reader.option("before", epoch_micros(before))
+    return reader.load(path)

@@ -44,7 +44,7 @@ def start(records: DataFrame, out_dir: str, place: Column | None = None, trigger
 
     ``place`` orders records by arrival (by default timestamp, partition, offset).
     Batches must follow each other in that order, as those of
-    ``topic_log.read_in_order`` and of a broker's single partition do. Report lines go to text files
+    ``ordered_files.read_in_order`` and of a broker's single partition do. Report lines go to text files
     under ``out_dir/lines`` as windows close.
     """
     place = arrival.arrival_place() if place is None else place

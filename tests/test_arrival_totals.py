@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from helpers import rows_of
 from runnel.operators import arrival, traffic
 from runnel.plans import traffic as plans
-from runnel.sources import topic_log
+from runnel.sources import ordered_files
 from runnel.streaming import arrival_totals
 
 
@@ -55,7 +55,7 @@ def test_topic_in_shuffled_files_gives_the_same_totals_in_small_batches(spark, s
     batches = []
 
     def run(upto):
-        stream = topic_log.read_in_order(spark, folder, f"{out}/read", records_per_batch=records.count() // 4)
+        stream = ordered_files.read_in_order(spark, folder, f"{out}/read", "timestamp", records.count() // 4)
         query = arrival_totals.start(stream, out, trigger={"processingTime": "0 seconds"})
         try:
             while query.isActive and not (upto and query.lastProgress and query.lastProgress["batchId"] >= upto):
