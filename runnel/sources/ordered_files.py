@@ -16,6 +16,7 @@ from typing import NamedTuple
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.dataset as ds
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
@@ -71,12 +72,18 @@ class OrderedReader(DataSourceStreamReader):
     def _stretches(self) -> list[Stretch]:
         for fragment in self._files().get_fragments():
             if fragment.path not in self.known:
-                found = [(group, group.statistics.get(self.order)) for group in fragment.row_groups if group.num_rows]
-                if any(held is None for _, held in found):
-                    raise ValueError(f"{fragment.path} keeps no statistics of {self.order}")
-                self.known[fragment.path] = [Stretch(fragment.path, group.id, _place(held["min"]), _place(held["max"]), group.num_rows)
-                                             for group, held in found]
-        return [stretch for own in self.known.values() for stretch in own]
+                self.known[fragment.path] = [self._stretch(fragment.path, number, fragment.metadata.row_group(number))
+                                             for number in range(fragment.metadata.num_row_groups)]
+        return [stretch for own in self.known.values() for stretch in own if stretch.records]
+
+    def _stretch(self, path: str, number: int, group: pq.RowGroupMetaData) -> Stretch:
+        if not group.num_rows:
+            return Stretch(path, number, 0, 0, 0)
+        column = next(c for c in map(group.column, range(group.num_columns)) if c.path_in_schema == self.order)
+        if column.physical_type == "INT96" or not column.is_stats_set or not column.statistics.has_min_max:
+            raise ValueError(f"{path} keeps no statistics of {self.order}; Spark writes them for numbers and, with "
+                             "spark.sql.parquet.outputTimestampType set to TIMESTAMP_MICROS, for timestamps")
+        return Stretch(path, number, _place(column.statistics.min), _place(column.statistics.max), group.num_rows)
 
     def _planned(self) -> int:
         files, path = _located(self.progress)

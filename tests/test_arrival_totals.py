@@ -41,10 +41,13 @@ def test_any_cut_and_restart_gives_the_same_totals(spark, sf001):
 
 def _write_shuffled(spark, records, folder, files):
     """The topic in files that follow no order, neither by name nor by date."""
-    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     place = F.ntile(files).over(arrival.Window.orderBy(*arrival.ARRIVAL_ORDER)) * 7 % (files + 1)
-    for number in range(1, files + 1):
-        records.withColumn("cut", place).where(F.col("cut") == number).drop("cut").coalesce(1).write.mode("append").parquet(folder)
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    try:
+        for number in range(1, files + 1):
+            records.withColumn("cut", place).where(F.col("cut") == number).drop("cut").coalesce(1).write.mode("append").parquet(folder)
+    finally:
+        spark.conf.unset("spark.sql.parquet.outputTimestampType")
 
 
 def test_topic_in_shuffled_files_gives_the_same_totals_in_small_batches(spark, sf001):
