@@ -31,7 +31,9 @@ SLACK = "1 second"
 _AFTER_HOUR = timedelta(seconds=2)
 
 _POINT = np.dtype([("time", "i8"), ("written", "i8"), ("id", "i8"), ("value", "f8")])
-_ROWS = ", ".join(f"{c} string" for c in SERIES) + ", hour_ms bigint, value double"
+# A series goes to Python as one text, which costs each group less than six columns.
+_TAGS = ", ".join(f"{c} string" for c in SERIES)
+_ROWS = "series string, hour_ms bigint, value double"
 
 
 def _average(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -39,7 +41,7 @@ def _average(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
     if state.hasTimedOut:
         points = np.frombuffer(state.get[0], _POINT)
         state.remove()
-        yield pd.DataFrame([(*key, points["value"].mean())], columns=[*SERIES, "hour_ms", "value"])
+        yield pd.DataFrame([(*key, points["value"].mean())], columns=["series", "hour_ms", "value"])
         return
     held = [np.frombuffer(state.get[0], _POINT)] if state.exists else []
     for batch in batches:
@@ -60,18 +62,15 @@ def hourly_means(writes: DataFrame, clock: DataFrame, measurement: str = "climat
     points in the hour before h; every point counts with its last write. A null tag is a tag.
     """
     hour_ms = F.floor(F.unix_millis("time") / HOUR_MS) * HOUR_MS + HOUR_MS
-    seen = writes.select(*SERIES, "written_at", F.unix_micros("time").alias("time"), F.unix_micros("written_at").alias("written"),
+    seen = writes.select(F.to_json(F.struct(*SERIES)).alias("series"), "written_at", F.unix_micros("time").alias("time"), F.unix_micros("written_at").alias("written"),
                          F.col("write_id").alias("id"), "value", hour_ms.alias("hour_ms"),
                          ((F.col("measurement") == measurement) & (F.unix_micros("written_at") < hour_ms * 1000)).alias("counts"))
-    ticks = clock.select(*(F.lit(None).cast("string").alias(c) for c in SERIES), "written_at",
-                         *(F.lit(None).cast(t).alias(c) for c, t in (("time", "bigint"), ("written", "bigint"), ("id", "bigint"),
-                                                                     ("value", "double"), ("hour_ms", "bigint"))),
-                         F.lit(False).alias("counts"))
+    ticks = clock.select("written_at", F.lit(False).alias("counts"))
     # The watermark sees every row, also those that no run can use.
-    timed = seen.unionByName(ticks).withWatermark("written_at", SLACK).where("counts").drop("counts")
-    means = timed.groupBy(*SERIES, "hour_ms").applyInPandasWithState(
+    timed = seen.unionByName(ticks, allowMissingColumns=True).withWatermark("written_at", SLACK).where("counts").drop("counts")
+    means = timed.groupBy("series", "hour_ms").applyInPandasWithState(
         _average, _ROWS, "points binary", "append", GroupStateTimeout.EventTimeTimeout)
-    return means.select(*SERIES, F.lit("hourly_mean").alias("rollup"), F.timestamp_millis("hour_ms").alias("time"), "value")
+    return means.withColumn("tags", F.from_json("series", _TAGS)).select("tags.*", F.lit("hourly_mean").alias("rollup"), F.timestamp_millis("hour_ms").alias("time"), "value")
 
 
 def _clock(spark: SparkSession, out_dir: str) -> DataFrame:
