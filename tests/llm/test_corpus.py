@@ -1,5 +1,6 @@
 """Mixing, tokens, packing, chat formatting, neighbour search and the pipeline."""
 
+import hashlib
 import os
 
 import numpy as np
@@ -142,6 +143,14 @@ def test_conversations_read_back(spark):
     assert "".join(first["formatted"][s["start"]:s["end"]] for s in first["turns"]) == first["formatted"]
     digests = {r["conv_id"]: r for r in chat.conversation_digests(rows).collect()}
     assert (digests[3]["n_turns"], digests[3]["loss_chars"], digests[2]["n_turns"]) == (2, 8, 2)
+    for conv_id in (1, 3):
+        turns = [(role, text or "") for conv, _, role, text in TURNS if conv == conv_id]
+        learnt = "".join(text for role, text in turns if role == "assistant")
+        digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+        row = digests[conv_id]
+        assert row["turns_sha256"] == digest("".join(f"{role}\n{text}\n" for role, text in turns))
+        assert (row["loss_chars"], row["loss_sha256"]) == (len(learnt), digest(learnt))
+        assert row["formatted_chars"] == len(formatted[conv_id]["formatted"])
     assert chat.conversation_digests(rows.limit(0)).count() == 0
 
 
@@ -186,3 +195,20 @@ def test_pipeline_on_the_tables(spark, sf001):
     stages = dict(corpus_pipeline.STAGES)
     for name in list(stages)[:-1]:
         assert stages[name](spark, docs, sf001).columns == docs.columns
+
+
+def test_stages_keep_the_right_documents(spark, sf001):
+    plain = {i: " ".join(f"word{i}x{k}" for k in range(60)) for i in range(1, 9)}
+    menu = "\n".join(["home about contact login"] * 30)
+    rows = [(i, text, "web") for i, text in plain.items()]
+    rows += [(20, plain[3], "web"), (2, menu, "web"), (30, plain[5] + " end", "books"), (31, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string").withColumns(
+        {"size": F.lit("own"), "copy": F.lit("own"), "copies": F.lit("own")})  # named like the stages' own columns
+    stages = dict(corpus_pipeline.STAGES)
+    varied = stages["quality_rules"](spark, docs, sf001)
+    assert sorted(r["doc_id"] for r in varied.collect()) == [*range(1, 9), 20, 30]
+    unique = stages["near_duplicates"](spark, varied, sf001)
+    assert {r["doc_id"]: r["text"] for r in unique.collect()} == plain
+    mixed = stages["source_mixing"](spark, unique, sf001).collect()
+    assert {(r["doc_id"], r["text"]) for r in mixed} <= set(plain.items())
+    assert {(r["size"], r["copy"], r["copies"]) for r in mixed} == {("own", "own", "own")}
