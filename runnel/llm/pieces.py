@@ -24,7 +24,7 @@ from runnel.sources.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"  # how pieces write a space
-CACHED_CHARACTERS = 1_000_000
+CACHED_CHARACTERS = 1_500_000
 CHUNK_BYTES = 1 << 20
 
 ENCODED = "ids array<int>, starts array<int>, ends array<int>"
