@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from runnel.operators import cocitation, graph, paths
+from runnel.operators import arrival, cocitation, graph, growing_components, paths
 from runnel.session import configure, cut_lineage_counted, shared_dir
 from runnel.sources.edge_lists import integer_pairs, parse_edge_lines_strict
 from runnel.sources.reports import write_csv_report
@@ -203,6 +203,31 @@ def citation_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return paths.connected_components(paths.undirected(edges), graph.citation_vertices(edges))
 
 
+def citations_in_batches(spark: SparkSession, tables_dir: str, first: int) -> DataFrame:
+    """``(citing, cited, batch)`` of the export in line order: ``first`` citations, then each time as many as before."""
+    pairs = integer_pairs(edge_list_strict_scan(spark, tables_dir), keep=("line_no",))
+    doublings = F.floor(F.col("number") / F.lit(first))  # its binary digits tell how often the first batch was doubled
+    return (arrival.numbered(pairs, ("line_no", "citing", "cited"))
+            .select("citing", "cited", F.when(doublings == 0, 1).otherwise(F.length(F.bin(doublings)) + 1).cast("int").alias("batch")))
+
+
+def citation_components_update_job(spark: SparkSession, tables_dir: str, first: int = 100, store_dir: str | None = None) -> DataFrame:
+    """Components kept up to date while citations arrive: which patents every batch adds or moves.
+
+    The export comes in growing batches, the new citation batch last. The components are
+    stored in ``store_dir``; a later run with the same folder completes what is missing.
+    """
+    store_dir = store_dir or shared_dir(spark, "citation_components")
+    arriving = shared_dir(spark, "citation_arrivals")
+    citations_in_batches(spark, tables_dir, first).write.partitionBy("batch").parquet(arriving)
+    export = spark.read.schema("citing bigint, cited bigint, batch int").parquet(arriving)
+    last = export.agg(F.max("batch")).first()[0] or 0
+    for batch in range(1, last + 1):
+        growing_components.add_batch(spark, store_dir, batch, export.where(F.col("batch") == batch))
+    growing_components.add_batch(spark, store_dir, last + 1, edge_csv_scan(spark, tables_dir))
+    return growing_components.changes(spark, store_dir)
+
+
 def citation_analysis_job(spark: SparkSession, tables_dir: str, target: int | None = None,
                           path_to: int | None = None, max_hops: int = MAX_HOPS) -> DataFrame:
     """The analysis run as one report: helper top five, the neighbours of a target

@@ -40,10 +40,13 @@ def parse_edge_lines_strict(lines: DataFrame, line_col: str = "line", id_col: st
             .select("line_no", F.col("p")[0].alias("citing"), F.col("p")[1].alias("cited")))
 
 
-def integer_pairs(pairs: DataFrame, left: str = "citing", right: str = "cited") -> DataFrame:
-    """Keep rows whose two cells are signed 64-bit integers (trimmed), as bigint columns."""
+def integer_pairs(pairs: DataFrame, left: str = "citing", right: str = "cited", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Keep rows whose two cells are signed 64-bit integers (trimmed), as bigint columns.
+
+    Of the other columns, only those named in ``keep`` stay.
+    """
     a, b = int64_text(F.col(left)), int64_text(F.col(right))
-    return (evaluate_once(pairs.select(a.alias(left), b.alias(right)))
+    return (evaluate_once(pairs.select(*keep, a.alias(left), b.alias(right)))
             .where(F.col(left).isNotNull() & F.col(right).isNotNull()))
 
 
