@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runnel.operators import graph, reachability, structure
 from runnel.session import configure, shared_dir
+from runnel.sources import ordered_files
 from runnel.sources.edge_lists import parse_edge_lines
 from runnel.sources.reports import write_csv_report
-from runnel.sources.tables import read_table
+from runnel.sources.tables import read_table, table_path
+from runnel.streaming import hub_growth
 
 log = logging.getLogger("runnel.web")
 
@@ -99,6 +101,22 @@ def web_bow_tie_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reachability.bow_tie(web_links(spark, tables_dir))
 
 
+def web_hub_growth_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                          records_per_batch: int = ordered_files.RECORDS_PER_BATCH) -> DataFrame:
+    """Hubs as they emerge while the link list streams in: a report at every doubling of its edges, and one on all of them.
+
+    Each report lists the destinations that draw at least 0.1% of the edges so far. A later call
+    with the same ``out_dir`` goes on where the last one stopped.
+    """
+    configure(spark)
+    out_dir = out_dir or shared_dir(spark, "hub_growth")
+    lines = ordered_files.read_in_order(spark, table_path(tables_dir, "web_links"), f"{out_dir}/_read", "line_no", records_per_batch)
+    hub_growth.run_until_caught_up(lines, out_dir)
+    written = hub_growth.reports(spark, out_dir)
+    latest = hub_growth.latest_report(spark, out_dir)
+    return written.unionByName(latest.join(written, "edges_read", "left_anti"))
+
+
 def web_indegree_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None, k: int = TOP_K) -> DataFrame:
     """The batch in-degree job: writes the degree distribution and the ranked top-k as
     headed CSV reports (replacing earlier ones), logs the edge count and the hub share,
