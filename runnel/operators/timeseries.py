@@ -204,3 +204,23 @@ def all_hourly_runs(writes: DataFrame, measurement: str = "climate") -> DataFram
     """Every run of the hourly task over a write log, computed at once: runs happen
     up to the first whole hour at or after the last write."""
     return hourly_runs(writes, upto=last_run_hour(writes), measurement=measurement)
+
+
+def late_hours(writes: DataFrame, stored: DataFrame, measurement: str = "climate") -> DataFrame:
+    """Hours of each series that got writes after their run, ``(series, time, stored_value, value, late_writes)``.
+
+    ``stored`` holds the hourly means as they stand. ``value`` is the mean over the points'
+    latest writes, late ones included. The three sides meet in one aggregate, in which missing tags are equal.
+    """
+    hour = F.date_trunc("hour", "time") + F.expr("INTERVAL 1 HOUR")
+    own = writes.where(F.col("measurement") == measurement)
+    none, no_count = F.lit(None).cast("double"), F.lit(0).cast("bigint")
+    late = (own.select(*SERIES, hour.alias("time"), "written_at").where(F.col("written_at") >= F.col("time"))
+            .groupBy(*SERIES, "time").agg(F.count(F.lit(1)).alias("late_writes")))
+    means = latest_points(own).groupBy(*SERIES, hour.alias("time")).agg(F.avg("value").alias("value"))
+    sides = (late.select(*SERIES, "time", none.alias("stored_value"), none.alias("value"), "late_writes")
+             .unionByName(means.select(*SERIES, "time", none.alias("stored_value"), "value", no_count.alias("late_writes")))
+             .unionByName(stored.select(*SERIES, "time", F.col("value").alias("stored_value"), none.alias("value"), no_count.alias("late_writes"))))
+    return (sides.groupBy(*SERIES, "time").agg(F.max("stored_value").alias("stored_value"), F.max("value").alias("value"),
+                                               F.sum("late_writes").alias("late_writes"))
+            .where("late_writes > 0"))

@@ -244,6 +244,32 @@ def hourly_forecast(events: DataFrame, cutoff: str, days: int = 7, weight: float
                     F.col("total").try_cast("bigint").alias("actual"), "baseline", learned.alias("forecast")))
 
 
+MOVEMENT = ["intersection", "direction", "movement"]
+
+
+def turning_movements(events: DataFrame) -> DataFrame:
+    """``(level, intersection, direction, movement, events, volume, share)``: traffic by approach and movement, with subtotals.
+
+    Names are compared trimmed and in lower case. Events are added up once, by movement; the
+    subtotals and every row's ``share`` of the row that contains it come from that small table.
+    """
+    names = [F.coalesce(F.lower(strip_ws(F.col(c))), F.lit("")).alias(name)
+             for c, name in zip(("intersection_name", "direction", "movement"), MOVEMENT)]
+    movements = (events.select(*names, F.col("volume").cast("decimal(38,0)").alias("volume")).groupBy(*MOVEMENT)
+                 .agg(F.count(F.lit(1)).alias("events"), F.sum("volume").alias("volume")))
+    rows = (movements.rollup(*MOVEMENT)
+            .agg(F.sum("events").alias("events"), F.sum("volume").alias("volume"), F.grouping_id().cast("int").alias("summed")))
+    # ``summed`` has one bit for every name that is summed over: 0, 1, 3 and 7.
+    whole = rows.select(F.col("summed").alias("of"), *[F.col(c).alias(f"of_{c}") for c in MOVEMENT[:2]], F.col("volume").alias("of_volume"))
+    contains = ((F.col("of") == F.col("summed") * 2 + 1)
+                & F.col("of_intersection").eqNullSafe(F.when(F.col("summed") < 3, F.col("intersection")))
+                & F.col("of_direction").eqNullSafe(F.when(F.col("summed") < 1, F.col("direction"))))
+    level = F.when(F.col("summed") == 0, "movement").when(F.col("summed") == 1, "approach").when(F.col("summed") == 3, "intersection")
+    return rows.join(whole, contains, "left").select(
+        F.coalesce(level, F.lit("all")).alias("level"), *MOVEMENT, "events", F.col("volume").try_cast("bigint").alias("volume"),
+        F.when(F.col("of_volume") != 0, F.col("volume").cast("double") / F.col("of_volume").cast("double")).alias("share"))
+
+
 def report_lines(totals: DataFrame) -> DataFrame:
     """``(sensor_id, window_start_ms, line)`` in the printed report format."""
     line = F.format_string("sensor=%s  window=[%d .. %d]  vehicle_total=%d",

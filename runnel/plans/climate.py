@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runnel.operators import climate, timeseries as ts
-from runnel.session import configure, shared_dir
-from runnel.sources import ordered_files, store
+from runnel.session import configure, cut_lineage, shared_dir
+from runnel.sources import history, ordered_files, store
 from runnel.sources.store import POINT_KEY, ROLLUP_KEY, SERIES
 from runnel.sources.tables import read_table, stream_table, table_path
 from runnel.streaming import downsample, hourly_state
@@ -220,6 +220,40 @@ def downsampled_store_state(spark: SparkSession, tables_dir: str, now="2024-07-0
     return store.read_store(spark, kept_path, key=ROLLUP_KEY).select(*ROLLUP_KEY, "value")
 
 
+def repair_rollups(spark: SparkSession, writes: DataFrame, store_path: str, written_at) -> DataFrame:
+    """Put the hourly means of a downsampled store right where writes came after their hour's run.
+
+    Means that differ by rounding alone stay, so a rerun changes nothing. Returns every such hour
+    with its mean before and after the repair.
+    """
+    stored = store.read_store(spark, store_path, key=ROLLUP_KEY).where(F.col("rollup") == "hourly_mean")
+    late = cut_lineage(ts.late_hours(writes, stored))
+    right = F.abs(F.col("stored_value") - F.col("value")) <= 1e-12 * F.abs("value")
+    wrong = late.where(~F.coalesce(right, F.lit(False)))
+    write_rollups(spark, wrong.select(*SERIES, F.lit("hourly_mean").alias("rollup"), "time", "value"), store_path, written_at)
+    return late
+
+
+def climate_rollup_repair_job(spark: SparkSession, tables_dir: str, store_path: str | None = None,
+                              now="2024-07-01T00:00:00Z") -> DataFrame:
+    """Repair the hourly means that late and corrected writes made wrong, since the hourly task never looks back.
+
+    Without ``store_path``, the task's own rows are first put into a new store.
+    """
+    writes = point_writes(spark, tables_dir)
+    if store_path is None:
+        store_path = shared_dir(spark, "downsampled_store")
+        write_rollups(spark, hourly_task_rows(spark, tables_dir), store_path, now)
+    return repair_rollups(spark, writes, store_path, now).select(*SERIES, "time", "stored_value", "value", "late_writes")
+
+
+def climate_store_history_job(spark: SparkSession, tables_dir: str, history_path: str | None = None) -> DataFrame:
+    """Every value a point ever had with the time it was valid; ``history.as_of`` reads any past state from it."""
+    history_path = history_path or shared_dir(spark, "point_history")
+    history.merge_writes(spark, history_path, point_writes(spark, tables_dir))
+    return history.versions(spark, history_path)
+
+
 # --- climate sheets ------------------------------------------------------------
 
 
@@ -418,6 +452,23 @@ SELECT * FROM (
   SELECT {_S}, CAST(NULL AS VARCHAR) AS rollup, time, value FROM backfill
   UNION ALL SELECT {_S}, rollup, time, value FROM task)
 WHERE time >= TIMESTAMPTZ '2024-07-01 00:00:00+00' - INTERVAL 30 DAY"""
+CLIMATE_ROLLUP_REPAIR_SQL = _STORE_SQL + _TASK_SQL + f"""
+, means AS (SELECT {_S}, date_trunc('hour', time) + INTERVAL 1 HOUR AS time, avg(value) AS value
+            FROM store WHERE measurement = 'climate' GROUP BY ALL)
+, late AS (SELECT {_S}, date_trunc('hour', time) + INTERVAL 1 HOUR AS time, count(*) AS late_writes FROM point_writes
+           WHERE measurement = 'climate' AND written_at >= date_trunc('hour', time) + INTERVAL 1 HOUR GROUP BY ALL)
+SELECT {_KEY}, max(stored_value) AS stored_value, max(value) AS value, CAST(max(late_writes) AS BIGINT) AS late_writes FROM (
+  SELECT {_KEY}, NULL AS stored_value, NULL AS value, late_writes FROM late
+  UNION ALL SELECT {_KEY}, NULL, value, NULL FROM means UNION ALL SELECT {_KEY}, value, NULL, NULL FROM task)
+GROUP BY {_KEY} HAVING max(late_writes) > 0"""
+CLIMATE_STORE_HISTORY_SQL = f"""
+WITH counted AS (
+  SELECT * FROM point_writes QUALIFY row_number() OVER (PARTITION BY {_KEY}, written_at ORDER BY write_id DESC) = 1)
+, starts AS (
+  SELECT * FROM counted QUALIFY row_number() OVER (PARTITION BY {_KEY} ORDER BY written_at) = 1
+    OR lag(value) OVER (PARTITION BY {_KEY} ORDER BY written_at) IS DISTINCT FROM value)
+SELECT {_KEY}, CAST(row_number() OVER w AS INTEGER) AS version, value, written_at AS valid_from, lead(written_at) OVER w AS valid_to
+FROM starts WINDOW w AS (PARTITION BY {_KEY} ORDER BY written_at)"""
 
 # Sheets. White space is trimmed with the same character set as the Spark rules.
 _WS = r"[ \t\r\n\f\v]"

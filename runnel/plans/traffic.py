@@ -77,6 +77,11 @@ def traffic_forecast_job(spark: SparkSession, tables_dir: str, cutoff="2024-06-2
     return traffic.hourly_forecast(sensor_events(spark, tables_dir), cutoff)
 
 
+def traffic_turning_movement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turning movements at every intersection with subtotals, the usual basis for signal timing."""
+    return traffic.turning_movements(normalize_telemetry(spark, tables_dir))
+
+
 def telemetry_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     return read_table(spark, tables_dir, "telemetry_messages")
@@ -242,6 +247,14 @@ TRAFFIC_TOTALS_FROM_COUNTS_SQL = _EVENTS_SQL + """
 SELECT sensor_id, event_ts_ms - event_ts_ms % 600000 AS window_start_ms,
        event_ts_ms - event_ts_ms % 600000 + 600000 AS window_end_ms, CAST(sum(volume) AS BIGINT) AS vehicle_total
 FROM events GROUP BY ALL"""
+TRAFFIC_TURNING_MOVEMENT_SQL = _EVENTS_SQL + f"""
+, named AS (SELECT lower({_strip('intersection_name')}) AS i, lower({_strip('direction')}) AS d,
+                   lower({_strip('movement')}) AS m, volume FROM events)
+, rows AS (SELECT grouping(i, d, m) AS g, i, d, m, count(*) AS events, CAST(sum(volume) AS BIGINT) AS volume
+           FROM named GROUP BY ROLLUP (i, d, m) HAVING count(*) > 0)
+SELECT CASE r.g WHEN 0 THEN 'movement' WHEN 1 THEN 'approach' WHEN 3 THEN 'intersection' ELSE 'all' END AS level,
+       r.i AS intersection, r.d AS direction, r.m AS movement, r.events, r.volume, r.volume / nullif(w.volume, 0) AS share
+FROM rows r LEFT JOIN rows w ON w.g = 2 * r.g + 1 AND (r.g = 3 OR w.i = r.i) AND (r.g > 0 OR w.d = r.d)"""
 TRAFFIC_REJECT_REPORT_SQL = _EVENTS_SQL.replace(", events AS (", ", unused AS (") + """
 SELECT record_id, sensor_raw, time_raw, volume_raw, CASE WHEN ts IS NULL THEN 'bad_time' ELSE 'bad_volume' END AS reason
 FROM parsed WHERE ts IS NULL OR vol IS NULL"""
