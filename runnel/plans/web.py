@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runnel.operators import graph, reachability, structure
+from runnel.operators import click_distance, graph, reachability, structure
 from runnel.session import configure, shared_dir
 from runnel.sources import ordered_files
 from runnel.sources.edge_lists import parse_edge_lines
@@ -101,6 +101,11 @@ def web_bow_tie_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reachability.bow_tie(web_links(spark, tables_dir))
 
 
+def web_click_distance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many clicks apart the pages are: the share of connected page pairs within one click, two clicks and so on."""
+    return click_distance.connected_pairs(web_links(spark, tables_dir))
+
+
 def web_hub_growth_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                           records_per_batch: int = ordered_files.RECORDS_PER_BATCH) -> DataFrame:
     """Hubs as they emerge while the link list streams in: a report at every doubling of its edges, and one on all of them.
