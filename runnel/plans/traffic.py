@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from runnel.operators import arrival, traffic
 from runnel.session import configure, cut_lineage_counted, shared_dir
 from runnel.sources import ordered_files, topic
-from runnel.sources.tables import read_table, table_path
-from runnel.streaming import arrival_totals
+from runnel.sources.store import parse_duration
+from runnel.sources.tables import read_table, stream_table, table_path
+from runnel.streaming import arrival_totals, silences
 from runnel.streaming import window_totals as streaming_totals
 
 log = logging.getLogger("runnel.traffic")
@@ -136,6 +137,20 @@ def traffic_replay_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     return arrival_totals.run_until_caught_up(records, f"{out_dir}/totals", place=F.col("offset"))
 
 
+def sensor_silence_stream(spark: SparkSession, tables_dir: str, silence="6h", out_dir: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Watch the topic for sensors that stopped sending: every silence longer than ``silence``, with its start and end.
+
+    Reads what is there and stops; a later call with the same ``out_dir`` goes on from there.
+    """
+    configure(spark)
+    out_dir = out_dir or shared_dir(spark, "sensor_silences")
+    silence_ms = int(parse_duration(silence).total_seconds() * 1000)
+    records = stream_table(spark, tables_dir, topic.TOPIC_TABLE, max_files_per_trigger)
+    silences.start(records, out_dir, silence_ms, trigger={"availableNow": True}).awaitTermination()
+    return silences.silences(spark, out_dir, silence_ms)
+
+
 def stream_late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events the watermarked stream drops because their window had closed."""
     events = traffic.decode_messages(telemetry_messages(spark, tables_dir))
@@ -298,3 +313,7 @@ STREAM_WINDOW_TOTALS_SQL = _DECODED_SQL + """
 SELECT sensor_id, event_ts_ms - event_ts_ms % 600000 AS window_start_ms,
        event_ts_ms - event_ts_ms % 600000 + 600000 AS window_end_ms, CAST(sum(volume) AS BIGINT) AS vehicle_total
 FROM good GROUP BY ALL"""
+SENSOR_SILENCE_SQL = _DECODED_SQL + """
+, gaps AS (SELECT sensor_id, event_ts_ms AS silent_from_ms,
+                  lead(event_ts_ms) OVER (PARTITION BY sensor_id ORDER BY event_ts_ms) AS silent_to_ms FROM good)
+SELECT * FROM gaps WHERE CAST(coalesce(silent_to_ms, (SELECT max(event_ts_ms) FROM good)) AS HUGEINT) - silent_from_ms > 21600000"""
