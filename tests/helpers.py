@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
+import random
 
 import duckdb
 
+from runnel.session import ensure_checkpoint_dir
+
 TABLES = ["web_links", "traffic_counts", "telemetry_messages", "point_writes", "climate_monthly_stats",
           "climate_monthly_bare", "climate_daily", "citation_lines", "citation_batch", "patent_nodes"]
 
@@ -50,3 +54,19 @@ def assert_matches_sql(df, sql: str, tables_dir: str, rel: float = 1e-9):
     assert len(got) == len(want), (len(got), len(want))
     bad = [(g, w) for g, w in zip(got, want) if len(g) != len(w) or not all(_same(x, y, rel) for x, y in zip(g, w))]
     assert not bad, f"{len(bad)} rows differ, e.g. Spark {bad[0][0]} vs SQL {bad[0][1]}"
+
+
+def checkpointed_mb(spark, run) -> float:
+    """MB that the checkpoint folder grows by while ``run`` is called."""
+    def held():
+        top = ensure_checkpoint_dir(spark).removeprefix("file:")
+        return sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(top) for f in files)
+    before = held()
+    run()
+    return (held() - before) / 1e6
+
+
+def links_into_a_core(pages: int, core: int, seed: int = 1) -> list[tuple[int, int]]:
+    """``core`` pages that link among themselves, and many more ``pages`` that only link to them."""
+    draw = random.Random(seed)
+    return [(v, draw.randrange(core)) for v in range(core + pages) for _ in range(3)]

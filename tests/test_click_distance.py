@@ -4,6 +4,7 @@ import collections
 import itertools
 import random
 
+from helpers import checkpointed_mb, links_into_a_core
 from runnel.operators import click_distance
 from runnel.plans import web
 
@@ -41,3 +42,12 @@ def test_small_graphs(spark):
 
 def test_link_list(spark, sf01):
     check(web.web_click_distance_job(spark, sf01), [tuple(r) for r in web.web_links(spark, sf01).collect()])
+
+
+def test_pages_that_nothing_links_to_keep_no_sketch(spark):
+    pairs = links_into_a_core(pages=4000, core=400)
+    for way in (pairs, [(b, a) for a, b in pairs]):
+        edges = spark.createDataFrame(way, "src bigint, dst bigint")
+        found = []
+        assert checkpointed_mb(spark, lambda: found.append(click_distance.connected_pairs(edges))) < 20
+        check(found[0], way)
