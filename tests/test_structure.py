@@ -6,6 +6,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
+from helpers import checkpointed_mb, links_into_a_core
 from runnel.operators import climate, structure, traffic
 from runnel.plans import traffic as traffic_plans
 from runnel.plans import web
@@ -96,3 +97,11 @@ def test_projection_changes(spark):
             row("2030-2039", "6 "), row("baseline", "50"), row("2040", "n/a"), row("2040", "9", kind="Wind")]
     got = climate.projection_changes(spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names))).collect()
     assert [tuple(r) for r in got] == [("Nome", "rain_fall", "rcp", 2034, 1, 2.5, 5.5, 3.0)]
+
+
+def test_rounds_of_pagerank_keep_one_score_for_all_pages_that_nothing_links_to(spark):
+    pairs = links_into_a_core(pages=20_000, core=50)
+    edges = spark.createDataFrame(pairs, "src bigint, dst bigint")
+    found = []
+    assert checkpointed_mb(spark, lambda: found.extend(structure.pagerank(edges).collect())) < 4
+    assert len({r.score for r in found if r.vertex >= 50}) == 1 and abs(sum(r.score for r in found) - 1) < 1e-3
