@@ -1,8 +1,9 @@
 """The hourly downsampling task with keyed state: each write is read once, whatever the run time.
 
-A group is one series in one hour. Its state holds the last value of every point so far, and a
-timer set to the end of the hour. Once a write made after that has arrived, all writes
-that the hour's run may see are in; the timer fires, the mean is emitted and the state goes.
+Series are dealt out over a fixed number of groups, so a batch takes as many calls at most, however
+many series and hours it has. A group's state holds the last value of every point whose hour goes
+on, and a timer set to the end of the first such hour. Once a write made after that has arrived,
+all writes that the hour's run may see are in; its means are emitted and its points go.
 Spark keeps state, timers and the place in the log in one checkpoint, and its file sink
 takes every batch once, so a stop at any moment neither skips nor repeats an hour.
 
@@ -16,6 +17,7 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,29 +32,53 @@ HOUR_MS = 3_600_000
 SLACK = "1 second"
 _AFTER_HOUR = timedelta(seconds=2)
 
-_POINT = np.dtype([("time", "i8"), ("written", "i8"), ("id", "i8"), ("value", "f8")])
-# A series goes to Python as one text, which costs each group less than six columns.
+# Part of the checkpoint: another number needs a new one.
+GROUPS = 512
+
+# A series goes to Python as one text, which costs less than six columns.
 _TAGS = ", ".join(f"{c} string" for c in SERIES)
 _ROWS = "series string, hour_ms bigint, value double"
+_POINT = pa.schema([("series", pa.string()), ("hour_ms", pa.int64()), ("time", pa.int64()),
+                    ("written", pa.int64()), ("id", pa.int64()), ("value", pa.float64())])
+
+
+def _packed(points: pd.DataFrame) -> bytes:
+    table = pa.Table.from_pandas(points, _POINT, preserve_index=False)
+    table = table.set_column(0, "series", table["series"].combine_chunks().dictionary_encode())
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as out:
+        out.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(packed: bytes) -> pd.DataFrame:
+    table = pa.ipc.open_stream(packed).read_all()
+    return table.set_column(0, "series", table["series"].cast(pa.string())).to_pandas()
+
+
+def _means(points: pd.DataFrame) -> pd.DataFrame:
+    """The mean of every series' hour; one value that is not a number makes the mean none."""
+    points = points.sort_values(["series", "hour_ms", "time"])
+    starts = np.flatnonzero(~points.duplicated(["series", "hour_ms"]).to_numpy())
+    means = points.iloc[starts][["series", "hour_ms"]]
+    return means.assign(value=np.add.reduceat(points["value"].to_numpy(), starts) / np.diff(np.append(starts, len(points))))
 
 
 def _average(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Adds writes to a series' hour, or emits its mean when the hour is over."""
-    if state.hasTimedOut:
-        points = np.frombuffer(state.get[0], _POINT)
+    """Adds writes to a group's points and emits the means of the hours that are over."""
+    held = [_unpacked(state.get[0])] if state.exists else []
+    if not state.hasTimedOut:
+        held += [batch[_POINT.names] for batch in batches]
+    points = pd.concat(held, ignore_index=True).sort_values(["written", "id"]).drop_duplicates(["series", "time"], keep="last")
+    over = points["hour_ms"] <= state.getCurrentWatermarkMs()
+    ended, open_still = points[over], points[~over]
+    if len(open_still):
+        state.update((_packed(open_still),))
+        state.setTimeoutTimestamp(int(open_still["hour_ms"].min()))
+    elif state.exists:
         state.remove()
-        yield pd.DataFrame([(*key, points["value"].mean())], columns=["series", "hour_ms", "value"])
-        return
-    held = [np.frombuffer(state.get[0], _POINT)] if state.exists else []
-    for batch in batches:
-        rows = np.empty(len(batch), _POINT)
-        for name in _POINT.names:
-            rows[name] = batch[name].to_numpy()
-        held.append(rows)
-    points = np.sort(np.concatenate(held), order=["time", "written", "id"])
-    last = np.append(points["time"][1:] != points["time"][:-1], True)
-    state.update((points[last].tobytes(),))
-    state.setTimeoutTimestamp(int(key[-1]))
+    if len(ended):
+        yield _means(ended)
 
 
 def hourly_means(writes: DataFrame, clock: DataFrame, measurement: str = "climate") -> DataFrame:
@@ -63,12 +89,14 @@ def hourly_means(writes: DataFrame, clock: DataFrame, measurement: str = "climat
     """
     hour_ms = F.floor(F.unix_millis("time") / HOUR_MS) * HOUR_MS + HOUR_MS
     seen = writes.select(F.to_json(F.struct(*SERIES)).alias("series"), "written_at", F.unix_micros("time").alias("time"), F.unix_micros("written_at").alias("written"),
-                         F.col("write_id").alias("id"), "value", hour_ms.alias("hour_ms"),
-                         ((F.col("measurement") == measurement) & (F.unix_micros("written_at") < hour_ms * 1000)).alias("counts"))
-    ticks = clock.select("written_at", F.lit(False).alias("counts"))
-    # The watermark sees every row, also those that no run can use.
-    timed = seen.unionByName(ticks, allowMissingColumns=True).withWatermark("written_at", SLACK).where("counts").drop("counts")
-    means = timed.groupBy("series", "hour_ms").applyInPandasWithState(
+                         F.col("write_id").alias("id"), "value", hour_ms.alias("hour_ms"), (F.col("measurement") == measurement).alias("measured"))
+    timed = seen.unionByName(clock.select("written_at"), allowMissingColumns=True).withWatermark("written_at", SLACK)
+    # The watermark must see every row, also those that no run can use. One condition that
+    # reads written_at stays behind it; parts that don't would be moved ahead.
+    counts = F.coalesce(F.col("measured") & (F.unix_micros("written_at") < F.col("hour_ms") * 1000), F.lit(False))
+    timed = timed.where(counts).drop("measured")
+    dealt = timed.withColumn("group", F.pmod(F.xxhash64("series"), F.lit(GROUPS)))
+    means = dealt.groupBy("group").applyInPandasWithState(
         _average, _ROWS, "points binary", "append", GroupStateTimeout.EventTimeTimeout)
     return means.withColumn("tags", F.from_json("series", _TAGS)).select("tags.*", F.lit("hourly_mean").alias("rollup"), F.timestamp_millis("hour_ms").alias("time"), "value")
 
