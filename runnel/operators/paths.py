@@ -69,15 +69,18 @@ def materialize_adjacency(adjacency, hot_degree: int | None = None) -> Adjacency
     return Adjacency(adjacency, hot_degree)
 
 
-def _step(frontier: DataFrame, adjacency: Adjacency, keep_path: bool) -> DataFrame:
-    """Neighbours of a frontier ``(source, v[, path])``, one row per (source, neighbour)."""
-    hop = adjacency.step(frontier)
-    if not keep_path:
-        return hop.select("source", F.col("dst").alias("v")).distinct()
+def _step(frontier: DataFrame, adjacency: Adjacency) -> DataFrame:
+    """Neighbours of a frontier ``(source, v)``, one row per (source, neighbour)."""
+    return adjacency.step(frontier).select("source", F.col("dst").alias("v")).distinct()
+
+
+def _step_with_paths(frontier: DataFrame, adjacency: Adjacency, forward: bool) -> DataFrame:
+    """``_step`` with the smallest ``path`` from the source to the neighbour, or back to the source unless ``forward``."""
     # All paths to one level have equal length, so the smallest path to a vertex
-    # extends the smallest path to one of its predecessors.
-    return (hop.select("source", F.col("dst").alias("v"), F.array_append("path", F.col("dst")).alias("path"))
-            .groupBy("source", "v").agg(F.min("path").alias("path")))
+    # extends the smallest path to one of its predecessors, at either end.
+    best = (adjacency.step(frontier).groupBy("source", F.col("dst").alias("v")).agg(F.min("path").alias("path")))
+    longer = F.array_append("path", F.col("v")) if forward else F.concat(F.array("v"), "path")
+    return best.select("source", "v", longer.alias("path"))
 
 
 def shortest_paths(adjacency, pairs: DataFrame, max_hops: int = 15, hot_degree: int | None = None) -> DataFrame:
@@ -85,7 +88,9 @@ def shortest_paths(adjacency, pairs: DataFrame, max_hops: int = 15, hot_degree:
 
     ``linkage_chain`` lists the vertices from a to b of the lexicographically
     smallest among the shortest paths. Pairs with an absent endpoint, or no path of
-    at most ``max_hops`` edges, give no row. Sources whose targets are all found
+    at most ``max_hops`` edges, give no row. The search goes out from both ends, each time
+    from those whose frontiers are smaller together, until they meet: two searches of half the
+    distance see far fewer vertices than one of the whole. Ends whose pairs are all found
     leave the frontier.
     """
     adjacency = materialize_adjacency(adjacency, hot_degree)
@@ -96,32 +101,33 @@ def shortest_paths(adjacency, pairs: DataFrame, max_hops: int = 15, hot_degree:
             .join(vertices.withColumnRenamed("v", "a"), "a", "left_semi")
             .join(vertices.withColumnRenamed("v", "b"), "b", "left_semi"))
     todo = cut_lineage(todo)
-    frontier = cut_lineage(todo.select(F.col("a").alias("source")).distinct()
-                           .select("source", F.col("source").alias("v"), F.array("source").alias("path")))
-    previous = frontier.limit(0)
-    found = []
+    frontier, previous, size = {}, {}, {}
+    for end in ("a", "b"):
+        frontier[end], size[end] = cut_lineage_counted(todo.select(F.col(end).alias("source")).distinct()
+                                                       .select("source", F.col("source").alias("v"), F.array("source").alias("path")))
+        previous[end] = frontier[end].limit(0)
+    result = spark.createDataFrame([], "a bigint, b bigint, linkage_chain array<bigint>, hops int")
     for hops in range(1, max_hops + 1):
-        step = _step(frontier, adjacency, keep_path=True)
-        step, reached = cut_lineage_counted(
-            step.join(frontier.select("source", "v"), ["source", "v"], "left_anti")
-            .join(previous.select("source", "v"), ["source", "v"], "left_anti"))
-        if reached == 0:
+        end = "a" if size["a"] <= size["b"] else "b"
+        still_open = frontier[end].join(todo.select(F.col(end).alias("source")).distinct(), "source", "left_semi")
+        step, size[end] = cut_lineage_counted(
+            _step_with_paths(still_open, adjacency, forward=end == "a")
+            .join(frontier[end].select("source", "v"), ["source", "v"], "left_anti")
+            .join(previous[end].select("source", "v"), ["source", "v"], "left_anti"))
+        if size[end] == 0:
             break
-        # Hits are few (at most one per pair); they stay lazy over the checkpointed inputs.
-        hit = (step.join(todo, (step["source"] == todo["a"]) & (step["v"] == todo["b"]))
-               .select("a", "b", F.col("path").alias("linkage_chain"), F.lit(hops).alias("hops")))
-        found.append(hit)
-        todo, still_open = cut_lineage_counted(todo.join(hit.select("a", "b"), ["a", "b"], "left_anti"))
-        if still_open == 0:
-            break
-        open_sources = todo.select(F.col("a").alias("source")).distinct()
-        previous, frontier = frontier, step.join(open_sources, "source", "left_semi")
+        previous[end], frontier[end] = frontier[end], step
+        from_a = todo.join(frontier["a"].withColumnRenamed("source", "a"), "a")
+        to_b = frontier["b"].select(F.col("source").alias("b"), "v", F.col("path").alias("rest"))
+        chain = F.concat("path", F.slice("rest", F.lit(2), F.size("rest")))
+        hit, met = cut_lineage_counted(from_a.join(to_b, ["b", "v"]).groupBy("a", "b").agg(F.min(chain).alias("linkage_chain")))
         log.info("hop %d done", hops)
-    schema = "a bigint, b bigint, linkage_chain array<bigint>, hops int"
-    result = spark.createDataFrame([], schema)
-    for part in found:
-        result = result.unionByName(part.select(
-            "a", "b", "linkage_chain", F.col("hops").cast("int").alias("hops")))
+        if met == 0:
+            continue
+        result = result.unionByName(hit.select("a", "b", "linkage_chain", F.lit(hops).alias("hops")))
+        todo, left = cut_lineage_counted(todo.join(hit, ["a", "b"], "left_anti"))
+        if left == 0:
+            break
     return result
 
 
@@ -155,7 +161,7 @@ def hop_distances(adjacency, source: int, max_hops: int = 15, hot_degree: int |
     for hops in range(1, max_hops + 1):
         if size == 0:
             break
-        step = (_step(frontier, adjacency, keep_path=False)
+        step = (_step(frontier, adjacency)
                 .join(frontier, ["source", "v"], "left_anti")
                 .join(previous, ["source", "v"], "left_anti"))
         previous = frontier
@@ -181,6 +187,8 @@ def component_roots(links: DataFrame, left: str = "src", right: str = "dst") ->
     high, low = F.greatest(left, right).alias("v"), F.least(left, right).alias("root")
     edges = cut_lineage(links.select(high, low).where(F.col("v") != F.col("root")).distinct())
     mark = _edge_mark(edges)
+    if not mark[0]:
+        return edges
     while True:
         lowest = edges.groupBy(F.col("v").alias("root")).agg(F.min("root").alias("next"))
         edges = cut_lineage(edges.join(lowest, "root", "left")

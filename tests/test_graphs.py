@@ -1,3 +1,4 @@
+import random
 import collections
 import os
 
@@ -7,7 +8,7 @@ from runnel.operators import graph, paths
 from runnel.plans import citations, web
 from runnel.sources.edge_lists import parse_edge_lines, parse_edge_lines_strict
 
-from helpers import assert_matches_sql
+from helpers import assert_matches_sql, checkpointed_mb
 
 EDGES = [(1, 2), (1, 2), (1, 3), (2, 4), (3, 4), (5, 4), (4, 4), (8, 9)]
 
@@ -185,3 +186,10 @@ def test_indegree_job_matches_sql(spark, sf01):
 def test_citation_queries_match_sql(spark, data_root, name, sql, scale):
     tables = os.path.join(data_root, scale)
     assert_matches_sql(getattr(citations, name)(spark, tables), getattr(citations, sql), tables)
+
+
+def test_path_search_meets_halfway(spark):
+    draw = random.Random(2)
+    edges = spark.createDataFrame([(v, draw.randrange(20_000)) for v in range(20_000) for _ in range(2)], "citing bigint, cited bigint")
+    pairs = spark.createDataFrame([(v, v + 10_000) for v in range(20)], "a bigint, b bigint")
+    assert checkpointed_mb(spark, lambda: paths.shortest_paths(paths.undirected(edges), pairs).collect()) < 4
