@@ -35,13 +35,16 @@ def current(logged: DataFrame) -> DataFrame:
 def changed_by(labels: DataFrame, edges: DataFrame) -> DataFrame:
     """``(patent, component, former_component)`` of what new ``(citing, cited)`` edges add to ``labels`` or move.
 
-    Known ends are tied to their components, so the search finds the components that the edges
-    join without seeing their other members. Only members of components that get another
-    name are then looked up.
+    Known ends are replaced by their components, so the search handles only new vertices and the
+    components that the edges join, without seeing other members or edges within a component. Only
+    members of components that get another name are then looked up.
     """
     ends = cut_lineage(endpoints(edges, "citing", "cited", "patent").distinct().join(labels, "patent", "left"))
-    ties = ends.where(F.col("component").isNotNull()).select(F.col("patent").alias("citing"), F.col("component").alias("cited"))
-    roots = component_roots(edges.select("citing", "cited").unionByName(ties), "citing", "cited")
+    name = F.coalesce("component", "patent")
+    joined = (edges.select("citing", "cited").where(F.col("citing") != F.col("cited")).distinct()
+              .join(ends.select(F.col("patent").alias("citing"), name.alias("src")), "citing")
+              .join(ends.select(F.col("patent").alias("cited"), name.alias("dst")), "cited"))
+    roots = component_roots(joined.select("src", "dst"))
     added = (ends.where(F.col("component").isNull()).select("patent")
              .join(roots.withColumnRenamed("v", "patent"), "patent", "left")
              .select("patent", F.coalesce("root", "patent").alias("component"), F.lit(None).cast("bigint").alias("former_component")))

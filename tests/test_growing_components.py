@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from helpers import checkpointed_mb
 from runnel.operators import growing_components
 from runnel.plans import citations
 from runnel.sources.edge_lists import integer_pairs
@@ -71,3 +72,10 @@ def test_job_equals_a_run_from_scratch(spark, sf001):
         cut *= 2
     found = {tuple(r) for r in citations.citation_components_update_job(spark, sf001).collect()}
     assert found == expected([*parts, batches[1]])
+
+
+def test_edges_within_a_component_are_not_searched(spark):
+    draw = random.Random(2)
+    edges = spark.createDataFrame([(v, draw.randrange(20_000)) for v in range(20_000) for _ in range(2)], "citing bigint, cited bigint")
+    labels = spark.range(20_000).selectExpr("id AS patent", "0L AS component")
+    assert checkpointed_mb(spark, lambda: growing_components.changed_by(labels, edges).collect()) < 0.5
