@@ -129,6 +129,17 @@ def cyclic_components(edges: DataFrame) -> DataFrame:
         edges = _within_sides(edges, side)
 
 
+def _with_ends(side: DataFrame, links: DataFrame, leaves: DataFrame, enters: DataFrame) -> DataFrame:
+    """``side`` with the vertices that have links on one side only, placed by what they link to or are linked from."""
+    ahead = (links.join(leaves.select(F.col("v").alias("dst")), "dst", "left_anti")
+             .join(side.where(F.col("side") != BEHIND).select(F.col("v").alias("src")), "src", "left_semi")
+             .select(F.col("dst").alias("v"), F.lit(AHEAD).alias("side")))
+    behind = (links.join(enters.select(F.col("v").alias("src")), "src", "left_anti")
+              .join(side.where(F.col("side") != AHEAD).select(F.col("v").alias("dst")), "dst", "left_semi")
+              .select(F.col("src").alias("v"), F.lit(BEHIND).alias("side")))
+    return side.unionByName(ahead.unionByName(behind).distinct().join(side, "v", "left_anti"))
+
+
 def bow_tie(edges: DataFrame) -> DataFrame:
     """``(vertex, component, component_size, region)`` of every endpoint of ``(src, dst)``.
 
@@ -139,20 +150,26 @@ def bow_tie(edges: DataFrame) -> DataFrame:
     """
     vertices = cut_lineage(endpoints(edges, name="v").distinct())
     links = cut_lineage(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
+    leaves = cut_lineage(links.groupBy(F.col("src").alias("v")).agg(F.count(F.lit(1)).alias("leaves")))
+    enters = cut_lineage(links.groupBy(F.col("dst").alias("v")).agg(F.count(F.lit(1)).alias("enters")))
+    # Only vertices with links on both sides lie amid paths or on cycles; the others are placed at the end.
+    inner = cut_lineage(links.join(enters.select(F.col("v").alias("src")), "src", "left_semi")
+                        .join(leaves.select(F.col("v").alias("dst")), "dst", "left_semi").select("src", "dst"))
     # Most link graphs have one large core, and their best linked vertex lies in it.
-    ends = links.select(F.inline(F.array(F.struct(F.col("src").alias("v"), F.lit(1).alias("leaves"), F.lit(0).alias("enters")),
-                                         F.struct(F.col("dst").alias("v"), F.lit(0).alias("leaves"), F.lit(1).alias("enters")))))
-    hub = (ends.groupBy("v").agg(F.least(F.sum("leaves"), F.sum("enters")).alias("links"))
+    none = F.lit(0)
+    hub = (leaves.join(enters, "v", "full").select("v", F.least(F.coalesce("leaves", none), F.coalesce("enters", none)).alias("links"))
            .orderBy(F.desc("links"), "v").select("v").limit(1))
-    side = sides(links, hub)
+    side = sides(inner, hub)
     core = side.where(F.col("side") == BOTH).select("v")
     name = core.agg(F.min("v")).first()[0]
-    cyclic = cyclic_components(_within_sides(links, side)).unionByName(core.withColumn("component", F.lit(name).cast("bigint")))
+    cyclic = cyclic_components(_within_sides(inner, side)).unionByName(core.withColumn("component", F.lit(name).cast("bigint")))
     labels = cut_lineage(vertices.join(cyclic, "v", "left").select("v", F.coalesce("component", "v").alias("component")))
     sizes = cut_lineage(labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size")))
     largest = sizes.orderBy(F.desc("component_size"), "component").first()
     if largest and largest["component"] != name:
-        side = sides(links, labels.where(F.col("v") == largest["component"]).select("v"))
+        # A single vertex may have links on one side only.
+        side = sides(inner if largest["component_size"] > 1 else links, labels.where(F.col("v") == largest["component"]).select("v"))
+    side = _with_ends(side, links, leaves, enters)
     core_name = F.lit(largest["component"] if largest else None).cast("bigint")
     region = (F.when(F.col("component") == core_name, "core").when(F.col("side") == BEHIND, "in")
               .when(F.col("side") == AHEAD, "out").otherwise("other"))

@@ -1,6 +1,6 @@
-import random
 import collections
 import os
+import random
 
 import pytest
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from runnel.operators import cocitation, paths, reachability
 from runnel.plans import citations, web
-from helpers import assert_matches_sql
+from helpers import assert_matches_sql, checkpointed_mb, links_into_a_core
 
 
 def _edges(spark, pairs):
@@ -133,3 +133,10 @@ def test_long_lists_are_paired_in_blocks(spark):
         want |= {(item, related, -n, rank) for rank, (n, related) in enumerate(shared[:10], 1)}
     for block in (7, 1000):
         assert {tuple(r) for r in cocitation.cited_together(edges, block=block).collect()} == want
+
+
+def test_pages_with_links_on_one_side_are_placed_once(spark):
+    edges = spark.createDataFrame(links_into_a_core(pages=20_000, core=50), "src bigint, dst bigint")
+    found = []
+    assert checkpointed_mb(spark, lambda: found.extend(reachability.bow_tie(edges).collect())) < 2
+    assert {r.region for r in found if r.vertex >= 50} == {"in"} and len(found) == 20_050
